@@ -63,7 +63,7 @@ def filename_date(name) -> Column:
     name = F.col(name) if isinstance(name, str) else name
     piece = F.substring(name, -12, 8)
     return F.when((F.length(name) >= 12) & piece.rlike("^[0-9]{8}$"),
-                  F.try_to_date(piece, F.lit("yyyyMMdd")))
+                  F.try_to_date(piece, "yyyyMMdd"))
 
 
 def stamp_filename(name, day_text: str) -> Column:

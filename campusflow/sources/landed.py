@@ -120,14 +120,14 @@ def json_lines(files: DataFrame, record_type: str) -> DataFrame:
 def csv_lines(files: DataFrame) -> DataFrame:
     """Header and numbered data lines of each file; blank lines are skipped.
 
-    Columns: file_id, file_name, modified_at, header, line_no (1-based), line.
+    Columns: file_id, file_name, header, line_no (1-based), line.
     """
     lines = F.split(F.col("content"), _LINE_BREAK)
-    return (files.select("file_id", "file_name", "modified_at",
+    return (files.select("file_id", "file_name",
                          F.element_at(lines, 1).alias("header"),
                          F.posexplode(lines).alias("line_no", "line"))
             .filter((F.col("line_no") > 0) & (F.trim("line") != ""))
-            .select("file_id", "file_name", "modified_at",
+            .select("file_id", "file_name",
                     F.regexp_replace("header", "\r$", "").alias("header"),
                     "line_no", "line"))
 
@@ -162,11 +162,13 @@ def header_layout(files: DataFrame) -> tuple[list[str], int]:
 
 
 def csv_rows(files: DataFrame, columns: list[str] | None = None, width: int | None = None,
-             keep: tuple[str, ...] = ("file_id", "file_name")) -> DataFrame:
+             keep: tuple[str, ...] = ("file_id", "file_name"), line_no: bool = True) -> DataFrame:
     """Data lines of CSV files with values aligned to their own file's header by name.
 
     A column a file lacks is NULL; values stay text as written. Without
-    ``columns`` the union of header names is discovered first.
+    ``columns`` the union of header names is discovered first. Header names
+    are case-sensitive, so ``id`` and ``ID`` are two columns; the projection
+    here is the last step and nothing downstream needs to look them up by name.
     """
     if columns is None or width is None:
         found, found_width = header_layout(files)
@@ -178,5 +180,5 @@ def csv_rows(files: DataFrame, columns: list[str] | None = None, width: int | No
     values = parse_fields(F.col("line"), width)
     entries = F.filter(F.arrays_zip(keys.alias("k"), values.alias("v")), lambda e: e["k"].isNotNull())
     row = F.map_from_entries(entries)
-    return lines.select(*keep, "line_no", row.alias("_row")).select(
-        *keep, "line_no", *[F.col("_row")[c].alias(c) for c in columns])
+    front = [*keep, "line_no"] if line_no else [*keep]
+    return lines.select(*front, *[row[c].alias(c) for c in columns])
