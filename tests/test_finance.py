@@ -17,6 +17,8 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, query, sql):
-    assert_same(query(spark, sf001), sf001, sql)
+def test_matches_reference_sql(spark, data_dir, sf, name, query, sql):
+    root = f"{data_dir}/{sf}"
+    assert_same(query(spark, root), root, sql)
