@@ -52,8 +52,11 @@ def mappable(trans: DataFrame) -> DataFrame:
     return trans.filter(reject_reason("acct_cde").isNull())
 
 
-def journal_lines(trans: DataFrame) -> DataFrame:
-    """Journal-line form of transactions, in the finance system's column names."""
+def journal_lines(trans: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Journal-line form of transactions, in the finance system's column names.
+
+    ``extra`` source columns are carried along after the journal columns.
+    """
     debit, credit = debit_credit("trans_amt")
     acct = F.col("acct_cde")
     return trans.select(
@@ -73,6 +76,7 @@ def journal_lines(trans: DataFrame) -> DataFrame:
         F.substring(acct, 16, 4).alias("journalItemLine_department"),
         restriction(acct).alias("journalItemLine_restriction"),
         F.substring(acct, 11, 2).alias("journalItemLine_functions"),
+        *extra,
     )
 
 
