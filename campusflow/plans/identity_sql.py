@@ -156,3 +156,7 @@ SELECT kind, count(*) AS attempted, count(*) FILTER (WHERE outcome = 'ok') AS su
        count(*) FILTER (WHERE outcome = 'failed') AS failed
 FROM o GROUP BY kind
 """
+
+CARD_SYNC_STREAM = f"""
+SELECT id_num, credential_id, new_prox_id AS prox_id FROM ({CARD_SYNC_PROX_ID})
+"""
