@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from campusflow.functions.dates import filename_date
 
-# A line break outside double quotes: quoted fields may hold commas, doubled
-# quotes and line breaks.
-_LINE_BREAK = r'\r?\n(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One CSV record: a run of unquoted text up to a line feed, or a double-quoted
+# field that may hold commas, doubled quotes and line breaks. The quantifiers are
+# possessive, so matching never backtracks and stays linear in the file size.
+_RECORD = r'(?:[^"\n]++|"(?:[^"]++|"")*+"?)++'
 
 
 def in_folder(files: DataFrame, folder: str) -> DataFrame:
@@ -117,39 +118,70 @@ def json_lines(files: DataFrame, record_type: str) -> DataFrame:
 
 # ---------------------------------------------------------------- CSV text
 
+_CSV_OPTIONS = {"escape": '"', "quote": '"', "sep": ","}
+
+
+def csv_records(content: Column) -> Column:
+    """The non-blank records of a CSV text in order, without a trailing CR."""
+    records = F.transform(F.regexp_extract_all(content, F.lit(_RECORD), 0),
+                          lambda r: F.regexp_replace(r, "\r$", ""))
+    return F.filter(records, lambda r: F.trim(r) != "")
+
+
+def _header_and_body(files: DataFrame, keep: tuple[str, ...] | list[str]) -> DataFrame:
+    """Per file: ``keep`` columns, the header record and the data records.
+
+    Splitting happens once per file, in its own projection, so nothing
+    downstream re-reads the whole text for each of its lines.
+    """
+    recs = csv_records(F.col("content"))
+    return (files.select(*keep, recs.alias("_recs"))
+            .select(*keep, F.element_at("_recs", 1).alias("header"),
+                    F.slice("_recs", 2, F.greatest(F.size("_recs") - 1, F.lit(0))).alias("_body")))
+
+
 def csv_lines(files: DataFrame) -> DataFrame:
     """Header and numbered data lines of each file; blank lines are skipped.
 
     Columns: file_id, file_name, header, line_no (1-based), line.
     """
-    lines = F.split(F.col("content"), _LINE_BREAK)
-    return (files.select("file_id", "file_name",
-                         F.element_at(lines, 1).alias("header"),
-                         F.posexplode(lines).alias("line_no", "line"))
-            .filter((F.col("line_no") > 0) & (F.trim("line") != ""))
-            .select("file_id", "file_name",
-                    F.regexp_replace("header", "\r$", "").alias("header"),
-                    "line_no", "line"))
+    return (_header_and_body(files, ("file_id", "file_name"))
+            .select("file_id", "file_name", "header", F.posexplode("_body").alias("line_no", "line"))
+            .withColumn("line_no", F.col("line_no") + 1))
 
 
-_CSV_OPTIONS = {"escape": '"', "quote": '"', "sep": ","}
+def _schema(width: int) -> str:
+    return ", ".join(f"c{i} string" for i in range(width))
 
 
 def parse_fields(line: Column, width: int) -> Column:
     """The first ``width`` fields of a CSV line as an array of strings."""
-    schema = ", ".join(f"c{i} string" for i in range(width))
-    parsed = F.from_csv(line, schema, _CSV_OPTIONS)
+    parsed = F.from_csv(line, _schema(width), _CSV_OPTIONS)
     return F.array(*[parsed[f"c{i}"] for i in range(width)])
 
 
+def _parsed_lines(files: DataFrame, width: int, keep: tuple[str, ...] | list[str]) -> DataFrame:
+    """One row per data line: ``keep``, the file's header names, line_no and the parsed fields.
+
+    Each line is parsed exactly once, inside the generator, so a filter placed
+    on the output can never push a second parse below it.
+    """
+    schema = _schema(width)
+    per_file = _header_and_body(files, keep).select(
+        *keep, parse_fields(F.col("header"), width).alias("_names"),
+        F.transform("_body", lambda line: F.from_csv(line, schema, _CSV_OPTIONS)).alias("_parsed"))
+    return (per_file.select(*keep, "_names", F.posexplode("_parsed").alias("line_no", "_v"))
+            .select(*keep, "_names", (F.col("line_no") + 1).alias("line_no"),
+                    F.array(*[F.col("_v")[f"c{i}"] for i in range(width)]).alias("_values")))
+
+
 def header_layout(files: DataFrame) -> tuple[list[str], int]:
     """Column names over all files' headers in first-seen order, and the widest header.
 
     The result is schema, not data: its size is bounded by the number of
     distinct column names, like any schema inference.
     """
-    header = F.regexp_replace(F.element_at(F.split("content", r"\r?\n"), 1), "\r$", "")
-    heads = files.select("file_id", header.alias("header")).distinct()
+    heads = _header_and_body(files, ("file_id",)).select("file_id", "header")
     width_row = heads.select(F.max(F.size(F.split("header", ",", -1))).alias("w")).first()
     width = int(width_row["w"] or 0)
     if width == 0:
@@ -169,16 +201,22 @@ def csv_rows(files: DataFrame, columns: list[str] | None = None, width: int | No
     ``columns`` the union of header names is discovered first. Header names
     are case-sensitive, so ``id`` and ``ID`` are two columns; the projection
     here is the last step and nothing downstream needs to look them up by name.
+    Each wanted column's position is looked up once per file and picked from
+    every line by index.
     """
     if columns is None or width is None:
         found, found_width = header_layout(files)
         columns = columns if columns is not None else found
         width = width or found_width
     width = max(width or 0, len(columns), 1)
-    lines = csv_lines(files)
-    keys = parse_fields(F.col("header"), width)
-    values = parse_fields(F.col("line"), width)
-    entries = F.filter(F.arrays_zip(keys.alias("k"), values.alias("v")), lambda e: e["k"].isNotNull())
-    row = F.map_from_entries(entries)
+    lines = _parsed_lines(files, width, keep)
     front = [*keep, "line_no"] if line_no else [*keep]
-    return lines.select(*front, *[row[c].alias(c) for c in columns])
+    return lines.select(*front, *[F.get(F.col("_values"), F.array_position("_names", c) - 1).alias(c)
+                                  for c in columns])
+
+
+def csv_row_maps(files: DataFrame, width: int, keep: tuple[str, ...] = ("file_id",)) -> DataFrame:
+    """Data lines as ``map<header name, value>``, for storing rows of differing layouts together."""
+    entries = F.filter(F.arrays_zip(F.col("_names").alias("k"), F.col("_values").alias("v")),
+                       lambda e: e["k"].isNotNull() & (e["k"] != ""))
+    return _parsed_lines(files, width, keep).select(*keep, "line_no", F.map_from_entries(entries).alias("row"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from campusflow.operators.ledger import committed_children
 from campusflow.plans.files import payroll_files
 from campusflow.session import work_dir
-from campusflow.sources.landed import csv_lines, parse_fields
+from campusflow.sources.landed import csv_records, csv_row_maps, parse_fields
 from campusflow.streaming.sources import table_stream
 
 FILE_KEY = ["folder", "file_name", "modified_at"]
@@ -38,21 +38,16 @@ def payroll_batch_writer(spark: SparkSession, state_root: str):
         if done:
             seen = spark.read.parquet(*[f"{paths['consumed']}/batch_id={d}" for d in done]).select(*FILE_KEY)
             drops = drops.join(seen, FILE_KEY, "left_anti")
-        drops = drops.select("file_id", "file_name", "folder", "modified_at", "content")
-        width_row = drops.select(F.max(F.size(F.split(
-            F.element_at(F.split("content", r"\r?\n"), 1), ",", -1))).alias("w")).first()
+        drops = drops.select("file_id", "file_name", "folder", "modified_at", "content").persist()
+        header = F.element_at(csv_records(F.col("content")), 1)
+        width_row = drops.select(F.max(F.size(F.split(header, ",", -1))).alias("w")).first()
         width = int(width_row["w"] or 1)
-        lines = csv_lines(drops)
-        keys = parse_fields(F.col("header"), width)
-        values = parse_fields(F.col("line"), width)
-        entries = F.filter(F.arrays_zip(keys.alias("k"), values.alias("v")), lambda e: e["k"].isNotNull())
-        (lines.select("file_id", "line_no", F.map_from_entries(entries).alias("row"))
-         .write.mode("overwrite").parquet(f"{paths['rows']}/{bid}"))
-        heads = drops.select("file_id", F.posexplode(parse_fields(
-            F.regexp_replace(F.element_at(F.split("content", r"\r?\n"), 1), "\r$", ""), width)).alias("pos", "name"))
+        csv_row_maps(drops, width).write.mode("overwrite").parquet(f"{paths['rows']}/{bid}")
+        heads = drops.select("file_id", F.posexplode(parse_fields(header, width)).alias("pos", "name"))
         (heads.filter(F.col("name").isNotNull() & (F.col("name") != ""))
          .write.mode("overwrite").parquet(f"{paths['layout']}/{bid}"))
         drops.select(*FILE_KEY).write.mode("overwrite").parquet(f"{paths['consumed']}/{bid}")
+        drops.unpersist()
 
     return write
 
