@@ -132,7 +132,10 @@ def _header_and_body(files: DataFrame, keep: tuple[str, ...] | list[str]) -> Dat
     """Per file: ``keep`` columns, the header record and the data records.
 
     Splitting happens once per file, in its own projection, so nothing
-    downstream re-reads the whole text for each of its lines.
+    downstream re-reads the whole text for each of its lines. Callers explode
+    the body with the ``_outer`` generators and drop the empty row themselves:
+    a plain explode lets the optimizer add a ``size(body) > 0`` scan filter,
+    which would split every file a second time.
     """
     recs = csv_records(F.col("content"))
     return (files.select(*keep, recs.alias("_recs"))
@@ -146,7 +149,8 @@ def csv_lines(files: DataFrame) -> DataFrame:
     Columns: file_id, file_name, header, line_no (1-based), line.
     """
     return (_header_and_body(files, ("file_id", "file_name"))
-            .select("file_id", "file_name", "header", F.posexplode("_body").alias("line_no", "line"))
+            .select("file_id", "file_name", "header", F.posexplode_outer("_body").alias("line_no", "line"))
+            .filter(F.col("line_no").isNotNull())
             .withColumn("line_no", F.col("line_no") + 1))
 
 
@@ -170,7 +174,8 @@ def _parsed_lines(files: DataFrame, width: int, keep: tuple[str, ...] | list[str
     per_file = _header_and_body(files, keep).select(
         *keep, parse_fields(F.col("header"), width).alias("_names"),
         F.transform("_body", lambda line: F.from_csv(line, schema, _CSV_OPTIONS)).alias("_parsed"))
-    return (per_file.select(*keep, "_names", F.posexplode("_parsed").alias("line_no", "_v"))
+    return (per_file.select(*keep, "_names", F.posexplode_outer("_parsed").alias("line_no", "_v"))
+            .filter(F.col("line_no").isNotNull())
             .select(*keep, "_names", (F.col("line_no") + 1).alias("line_no"),
                     F.array(*[F.col("_v")[f"c{i}"] for i in range(width)]).alias("_values")))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -29,3 +30,28 @@ def jdbc_scan(spark: SparkSession, url: str, table_or_query: str,
                   .option("upperBound", str(upper_bound))
                   .option("numPartitions", str(num_partitions)))
     return reader.load()
+
+
+# The student-information tables the integration jobs read.
+SOURCE_TABLES = ("trans_hist", "name_master", "section_master", "course_hist")
+
+
+def table_summary(name: str, df: DataFrame) -> DataFrame:
+    """One row for a table: its name, column names in order, column count and row count."""
+    return df.agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(name).alias("table_name"), F.lit(",".join(df.columns)).alias("columns"),
+        F.lit(len(df.columns)).alias("column_count"), "row_count")
+
+
+def source_table_read(spark: SparkSession, root: str, tables=SOURCE_TABLES) -> DataFrame:
+    """Read each source table and report its column names and row count.
+
+    The per-table counts are unioned into one plan, so a single job scans all
+    tables at once, each split over many tasks. A live database is read the
+    same way by passing ``jdbc_scan`` results to :func:`table_summary`.
+    """
+    parts = [table_summary(name, read_table(spark, root, name)) for name in tables]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
