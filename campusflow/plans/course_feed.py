@@ -295,12 +295,21 @@ def enrollment_orphans(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("id_num").alias("students")))
 
 
-def enrollment_envelopes(spark: SparkSession, root: str) -> DataFrame:
-    """Per person, earliest start and latest end over non-transfer course rows."""
-    course_hist, section_master = _tables(spark, root, "course_hist", "section_master")
+def envelopes_of(course_hist: DataFrame, section_master: DataFrame) -> DataFrame:
+    """Per person, earliest start and latest end over non-transfer course rows.
+
+    Dropped and withdrawn rows count, and so do gaps between courses. One
+    aggregate gives both ends, partially aggregated before the shuffle.
+    """
     rows = (with_code_keys(course_hist.filter(code_key("trm_cde") != "TR")).select("id_num", *KEYS)
             .join(with_code_keys(section_master).select(*KEYS, "appid", "first_begin_dte", "last_end_dte"),
                   KEYS, "inner"))
     return rows.groupBy("id_num").agg(F.min("first_begin_dte").alias("first_start"),
                                       F.max("last_end_dte").alias("last_end"),
                                       F.count_distinct("appid").alias("sections"))
+
+
+def enrollment_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    """Per person, earliest start and latest end over non-transfer course rows."""
+    course_hist, section_master = _tables(spark, root, "course_hist", "section_master")
+    return envelopes_of(course_hist, section_master)
