@@ -12,7 +12,7 @@ so the work spreads over the cluster as the number of files grows:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.functions.dates import filename_date
@@ -23,6 +23,34 @@ from campusflow.functions.dates import filename_date
 _RECORD = r'(?:[^"\n]++|"(?:[^"]++|"")*+"?)++'
 
 
+def files_at(spark: SparkSession, path: str, pattern: str | None = None) -> DataFrame:
+    """Files under ``path`` as landed-file rows, read with the ``binaryFile`` source.
+
+    Gives the same columns as ``landed_files`` (file_id, folder, file_name,
+    modified_at, size_bytes, content), so every reader here works on a real
+    drop folder as well as on the table. ``folder`` is the file's directory
+    relative to ``path``; ``file_id`` is a hash of the full path. Text is
+    decoded as UTF-8. ``pattern`` is a glob on file names, such as ``*.csv``.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    base = path.rstrip("/")
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    root = fs.makeQualified(jvm_path).toString().rstrip("/")
+    raw = reader.load(base)
+    full = F.col("path")
+    parent = F.regexp_extract(full, r"^(.*)/[^/]*$", 1)
+    folder = (F.when(parent.startswith(root + "/"), F.substring(parent, len(root) + 2, 1 << 30))
+              .otherwise(F.lit("")))
+    return raw.select(F.xxhash64(full).alias("file_id"), folder.alias("folder"),
+                      F.regexp_extract(full, r"([^/]*)$", 1).alias("file_name"),
+                      F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+                      F.col("length").alias("size_bytes"),
+                      F.decode("content", "UTF-8").alias("content"))
+
+
 def in_folder(files: DataFrame, folder: str) -> DataFrame:
     return files.filter(F.col("folder") == folder)
 

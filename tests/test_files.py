@@ -10,7 +10,7 @@ import pytest
 from campusflow.functions.dates import filename_date, stamp_filename
 from campusflow.plans import files as fl
 from campusflow.plans import files_sql as sql
-from campusflow.sources.landed import csv_rows
+from campusflow.sources.landed import csv_rows, files_at, in_folder
 from tests.compare import assert_same
 
 CASES = [
@@ -142,3 +142,23 @@ def test_payroll_transfer_rerun_adds_nothing(spark, sf001, tmp_path):
     assert second["merged"] is None
     actions = {r["action"] for r in first["archive_plan"].collect()}
     assert actions <= {"archive", "discard"}
+
+
+def test_files_at_reads_a_drop_folder(spark, tmp_path):
+    # Made-up payroll drops with different column orders, a blank line and a quoted comma.
+    inbox = tmp_path / "payroll" / "incoming"
+    inbox.mkdir(parents=True)
+    a = b'employee_id,amount\r\n0000000042,"1,200.00"\r\n\r\n'
+    b = b"amount,employee_id,department\n5.00,0000000007,Arts\n"
+    (inbox / "a_20240301.csv").write_bytes(a)
+    (inbox / "b.csv").write_bytes(b)
+    (tmp_path / "notes.txt").write_bytes(b"not a drop\n")
+    files = files_at(spark, str(tmp_path))
+    got = {(r["folder"], r["file_name"], r["size_bytes"]) for r in files.collect()}
+    assert got == {("payroll/incoming", "a_20240301.csv", len(a)), ("payroll/incoming", "b.csv", len(b)),
+                   ("", "notes.txt", 11)}
+    rows = csv_rows(in_folder(files, "payroll/incoming"), keep=(), line_no=False)
+    assert sorted(rows.columns) == ["amount", "department", "employee_id"]
+    got_rows = sorted((r["employee_id"], r["amount"], r["department"]) for r in rows.collect())
+    assert got_rows == [("0000000007", "5.00", "Arts"), ("0000000042", "1,200.00", None)]
+    assert files_at(spark, str(tmp_path), "*.csv").count() == 2
