@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campusflow.sources.sinks import csv_sink
 from campusflow.sources.tables import read_table
 
 CONTACT_GROUP = "All Staff"
@@ -29,6 +30,12 @@ def contact_list(spark: SparkSession, root: str, group: str = CONTACT_GROUP) ->
             .orderBy(F.asc_nulls_last("name")))
 
 
+def write_contact_list(spark: SparkSession, root: str, out_path: str, group: str = CONTACT_GROUP) -> str:
+    """Write the contact list as one CSV folder with the file's column labels, sorted by name."""
+    return csv_sink(contact_list(spark, root, group), out_path,
+                    order_by=[F.asc_nulls_last("name")], headers=CONTACT_HEADERS)
+
+
 def group_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Members and enabled members per normalised group name."""
     users = read_table(spark, root, "directory_users")

@@ -14,10 +14,16 @@ from pyspark.sql import functions as F
 
 from campusflow.functions.text import code_key
 from campusflow.operators.relational import string_agg
+from campusflow.sources.sinks import csv_sink
 from campusflow.sources.tables import read_table
 
 HOUSING_SESSION = "2024FA"
 
+# Column labels of the housing report file.
+HOUSING_HEADERS = {"id_number": "ID Number", "first_name": "First Name", "last_name": "Last Name",
+                   "email_address": "Email Address", "class_code": "Class Code", "location": "Location",
+                   "session_code": "Session Code", "room": "Room", "meal_plan": "Meal Plan", "sports": "Sports"}
+
 
 def session_key(yr="yr_cde", trm="trm_cde"):
     return F.concat(code_key(yr), code_key(trm))
@@ -46,6 +52,12 @@ def build_housing_report(people: DataFrame, roster: DataFrame, terms: DataFrame,
             .distinct().orderBy(F.asc_nulls_first("last_name")))
 
 
+def write_housing_report(spark: SparkSession, root: str, out_path: str, session: str = HOUSING_SESSION) -> str:
+    """Write the housing report as CSV with the report's column labels, ordered by last name."""
+    return csv_sink(housing_report(spark, root, session), out_path,
+                    order_by=[F.asc_nulls_first("last_name")], headers=HOUSING_HEADERS)
+
+
 def housing_report(spark: SparkSession, root: str, session: str = HOUSING_SESSION) -> DataFrame:
     """Active undergraduates housed in a session, with room, meal plan and sports."""
     return build_housing_report(read_table(spark, root, "name_master"),

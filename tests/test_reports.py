@@ -24,3 +24,22 @@ CASES = [
 def test_matches_reference_sql(spark, data_dir, sf, name, query, ref):
     root = f"{data_dir}/{sf}"
     assert_same(query(spark, root), root, ref)
+
+
+def test_report_files_have_labelled_headers(spark, data_dir, tmp_path):
+    from campusflow.sources.sinks import read_csv_output
+    root = f"{data_dir}/sf0.01"
+    path = directory.write_contact_list(spark, root, str(tmp_path / "contacts"))
+    back = read_csv_output(spark, path)
+    assert back.columns == ["Name", "Title", "Department", "Office Location", "Email", "Phone Number"]
+    want = directory.contact_list(spark, root)
+    assert back.count() == want.count()
+    def key(x):
+        return (x is None, x or "")
+    names = sorted((r["Name"] for r in back.collect()), key=key)
+    assert names == sorted((r["name"] for r in want.collect()), key=key)
+    path = housing.write_housing_report(spark, root, str(tmp_path / "housing"))
+    back = read_csv_output(spark, path)
+    assert back.columns == ["ID Number", "First Name", "Last Name", "Email Address", "Class Code", "Location",
+                            "Session Code", "Room", "Meal Plan", "Sports"]
+    assert back.count() == housing.housing_report(spark, root).count()
