@@ -232,6 +232,11 @@ def card_revoke(spark: SparkSession, root: str, domain: str = STUDENT_DOMAIN) ->
             .select("credential_id", "user_id", "email"))
 
 
+def card_revoke_requests(spark: SparkSession, root: str, domain: str = STUDENT_DOMAIN) -> DataFrame:
+    """The delete requests with a stable request key, ready to write."""
+    return request_outbox(card_revoke(spark, root, domain), "DELETE", ["user_id", "credential_id"])
+
+
 # ------------------------------------------------------------- identities
 
 def person_by_email(people: DataFrame) -> DataFrame:
@@ -259,6 +264,11 @@ def external_id_backfill(spark: SparkSession, root: str, field_value: str = FIEL
     )).alias("r")).select("user_id", "r.kind", "r.request_order", "r.body")
 
 
+def external_id_backfill_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The backfill's update requests with a stable request key, ready to write."""
+    return request_outbox(external_id_backfill(spark, root), "PATCH", ["user_id", "kind", "body"])
+
+
 def external_id_unmatched(spark: SparkSession, root: str) -> DataFrame:
     """Backfill candidates whose email matches no person."""
     cands = backfill_candidates(_landed(spark, root))

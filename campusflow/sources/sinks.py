@@ -79,6 +79,12 @@ def request_outbox(requests: DataFrame, method: str, key_cols: list[str]) -> Dat
         "request_key", F.substring(F.sha2(F.concat_ws("\u0001", *parts), 256), 1, 16))
 
 
+def write_outbox(requests: DataFrame, path: str) -> str:
+    """Store a request table under ``path`` (which must not exist yet) for a sender to work through."""
+    requests.write.mode("errorifexists").parquet(path)
+    return path
+
+
 def run_stamp(as_of) -> str:
     ts = as_timestamp(as_of)
     return ts.strftime("%Y%m%d%H%M%S")

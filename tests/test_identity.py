@@ -41,3 +41,18 @@ def test_provision_body_shape(spark, sf001):
         assert list(body["card"]) == ["fields", "cardFormatId", "isOutputEnabled"]
         assert body["card"]["fields"] == {"cardId": r["card_id"], "facilityCode": "12"}
         assert r["body"] == json.dumps(body, separators=(",", ":"), ensure_ascii=False)
+
+
+def test_request_tables_have_stable_unique_keys(spark, sf001, tmp_path):
+    from campusflow.sources.sinks import write_outbox
+    for build in (idn.card_provision_requests, idn.card_revoke_requests, idn.external_id_backfill_requests):
+        first = build(spark, sf001)
+        rows = first.select("request_key", "method").collect()
+        keys = [r["request_key"] for r in rows]
+        assert len(keys) == len(set(keys)) and all(k and len(k) == 16 for k in keys)
+        again = {r["request_key"] for r in build(spark, sf001).select("request_key").collect()}
+        assert again == set(keys)
+    path = write_outbox(idn.card_revoke_requests(spark, sf001), str(tmp_path / "revoke"))
+    stored = spark.read.parquet(path)
+    assert stored.count() == idn.card_revoke(spark, sf001).count()
+    assert {r["method"] for r in stored.select("method").distinct().collect()} <= {"DELETE"}
