@@ -11,22 +11,29 @@ from pyspark.sql import SparkSession
 WORK_DIR_CONF = "campusflow.work.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "campusflow", extra: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE, ANSI, no web UI."""
+    """A session with the settings the jobs assume: UTC, AQE, ANSI, no web UI.
+
+    ``shuffle_partitions`` is the initial shuffle width. Left unset, the
+    cluster's own setting applies; on a large cluster it should be high
+    (thousands): adaptive execution coalesces small partitions after each
+    shuffle, but it splits oversized partitions only on the sides of skewed joins.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
