@@ -71,8 +71,8 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def table_versions(spark: SparkSession, table_root: str) -> list[int]:
-    """Committed versions (folders ``v=N`` with a ``_SUCCESS`` marker), ascending."""
+def table_versions(spark: SparkSession, table_root: str, committed: bool = True) -> list[int]:
+    """Versions (folders ``v=N``) ascending; by default only those with a ``_SUCCESS`` marker."""
     p, fs = _fs(spark, table_root)
     if not fs.exists(p):
         return []
@@ -80,7 +80,8 @@ def table_versions(spark: SparkSession, table_root: str) -> list[int]:
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if name.startswith("v=") and name[2:].isdigit():
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if not committed or fs.exists(marker):
                 out.append(int(name[2:]))
     return sorted(out)
 
@@ -93,8 +94,12 @@ def read_latest(spark: SparkSession, table_root: str) -> DataFrame:
 
 
 def write_next_version(spark: SparkSession, df: DataFrame, table_root: str) -> str:
-    """Write ``df`` as version N+1; earlier versions stay readable and untouched."""
-    versions = table_versions(spark, table_root)
+    """Write ``df`` as the next version; earlier versions stay readable and untouched.
+
+    The number follows every existing folder, committed or not, so the folder
+    of a write that crashed is skipped rather than overwritten.
+    """
+    versions = table_versions(spark, table_root, committed=False)
     path = f"{table_root.rstrip('/')}/v={(versions[-1] + 1) if versions else 0}"
     df.write.mode("errorifexists").parquet(path)
     return path

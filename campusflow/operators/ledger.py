@@ -8,12 +8,17 @@ are then derived from the committed batch files. Every run first finishes
 any committed batch that has no ledger rows yet, so a crash between the two
 writes never loses or repeats an export. One writer runs at a time.
 
+Every write goes to a fresh ``attempt=<uuid>`` folder below its batch folder
+and counts once Spark has put its ``_SUCCESS`` marker there; readers take the
+first committed attempt. A crashed attempt is simply ignored, so a retry never
+has to delete or overwrite anything.
+
 State layout under ``state_root``::
 
-    batches/batch_id=<id>/    journal lines of a run (Parquet)
-    ledger/batch_id=<id>/     tranid, job_time, trandate, import_time
-    rejects/batch_id=<id>/    eligible rows whose account code cannot be mapped
-    exports/student_charges_<id>_<yyyyMMdd>.csv/   the CSV sent onwards, dated by run
+    batches/batch_id=<id>/attempt=<uuid>/    journal lines of a run (Parquet)
+    ledger/batch_id=<id>/attempt=<uuid>/     tranid, job_time, trandate, import_time
+    rejects/batch_id=<id>/attempt=<uuid>/    eligible rows whose account code cannot be mapped
+    exports/student_charges_<id>_<yyyyMMdd>.csv/attempt=<uuid>/   the CSV sent onwards, dated by run
 """
 
 from __future__ import annotations
@@ -44,19 +49,49 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def committed_children(spark: SparkSession, path: str, prefix: str) -> list[str]:
-    """Names ``<prefix><value>`` of sub-folders that carry a ``_SUCCESS`` marker."""
+def new_attempt(path: str) -> str:
+    """A fresh attempt folder below ``path`` for one write."""
+    return f"{path.rstrip('/')}/attempt={uuid.uuid4().hex}"
+
+
+def write_attempt(df: DataFrame, path: str) -> str:
+    """Write ``df`` as Parquet into a new attempt folder below ``path``; returns that folder."""
+    target = new_attempt(path)
+    df.write.mode("errorifexists").parquet(target)
+    return target
+
+
+def committed_attempt(spark: SparkSession, path: str) -> str | None:
+    """The first attempt folder below ``path`` that carries a ``_SUCCESS`` marker, if any."""
     jvm, p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(p)
+                   if st.isDirectory() and st.getPath().getName().startswith("attempt="))
+    for name in names:
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{name}/_SUCCESS")):
+            return f"{path.rstrip('/')}/{name}"
+    return None
+
+
+def committed_children(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Values of sub-folders ``<prefix><value>`` that hold a committed attempt."""
+    _, p, fs = _fs(spark, path)
     if not fs.exists(p):
         return []
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+        if name.startswith(prefix) and committed_attempt(spark, f"{path.rstrip('/')}/{name}"):
             out.append(name[len(prefix):])
     return sorted(out)
 
 
+def read_committed(spark: SparkSession, path: str, prefix: str, values: list[str]) -> DataFrame:
+    """The committed attempts of ``<path>/<prefix><value>`` for each value, read as one table."""
+    return spark.read.parquet(*[committed_attempt(spark, f"{path.rstrip('/')}/{prefix}{v}") for v in values])
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     _, p, fs = _fs(spark, path)
     return sorted(st.getPath().getName() for st in fs.listStatus(p)) if fs.exists(p) else []
@@ -77,11 +112,14 @@ class ChargeExport:
     def path(self, kind: str, batch_id: str | None = None) -> str:
         return f"{self.root}/{kind}" + (f"/batch_id={batch_id}" if batch_id else "")
 
+    def read(self, kind: str, batch_ids: list[str]) -> DataFrame:
+        return read_committed(self.spark, self.path(kind), "batch_id=", batch_ids)
+
     def own_ledger(self) -> DataFrame | None:
         ids = committed_children(self.spark, self.path("ledger"), "batch_id=")
         if not ids:
             return None
-        return self.spark.read.parquet(*[self.path("ledger", b) for b in ids]).select(*LEDGER_COLUMNS)
+        return self.read("ledger", ids).select(*LEDGER_COLUMNS)
 
     def ledger(self, start_ledger: DataFrame) -> DataFrame:
         own = self.own_ledger()
@@ -89,19 +127,34 @@ class ChargeExport:
         return base if own is None else base.unionByName(own)
 
     def batch_as_of(self, batch_id: str):
-        meta = self.spark.read.parquet(self.path("batches", batch_id)).select("run_as_of").limit(1).collect()
+        meta = self.read("batches", [batch_id]).select("run_as_of").limit(1).collect()
         return meta[0]["run_as_of"] if meta else None
 
-    def recover(self) -> list[str]:
-        """Write ledger rows for committed batches that lack them; returns their ids."""
+    def export_folder(self, batch_id: str, as_of) -> str:
+        return f"{self.root}/exports/student_charges_{batch_id}_{as_timestamp(as_of):%Y%m%d}.csv"
+
+    def write_export(self, batch: DataFrame, batch_id: str, as_of) -> str:
+        return csv_sink(batch.select(*JOURNAL_COLUMNS), new_attempt(self.export_folder(batch_id, as_of)),
+                        order_by=["JOB_TIME", "tranid"])
+
+    def recover(self, write_csv: bool = True) -> list[str]:
+        """Finish committed batches that lack ledger rows; returns their ids.
+
+        Their export file is written again first when its earlier attempt did
+        not finish, then the ledger rows are derived from the batch.
+        """
         batches = set(committed_children(self.spark, self.path("batches"), "batch_id="))
         logged = set(committed_children(self.spark, self.path("ledger"), "batch_id="))
         done = []
         for b in sorted(batches - logged):
-            batch = self.spark.read.parquet(self.path("batches", b))
+            batch = self.read("batches", [b])
+            if write_csv:
+                as_of = self.batch_as_of(b)
+                if as_of is not None and committed_attempt(self.spark, self.export_folder(b, as_of)) is None:
+                    self.write_export(batch, b, as_of)
             rows = batch.select(F.col("tranid"), F.col("JOB_TIME").alias("job_time"),
                                 F.col("trans_dte").alias("trandate"), F.col("run_as_of").alias("import_time"))
-            rows.write.mode("overwrite").parquet(self.path("ledger", b))
+            write_attempt(rows, self.path("ledger", b))
             done.append(b)
         return done
 
@@ -112,7 +165,7 @@ class ChargeExport:
         ``stop_after_batch`` ends the run between the two writes, the way a
         crash would, so recovery can be exercised.
         """
-        recovered = self.recover()
+        recovered = self.recover(write_csv)
         ts = as_timestamp(as_of)
         batch_id = batch_id or f"{ts:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
         ledger = self.ledger(start_ledger)
@@ -121,28 +174,25 @@ class ChargeExport:
                    .filter(F.col("reason").isNotNull()))
         new = unexported(mappable(candidates), ledger)
         lines = journal_lines(new, extra=("trans_dte",))
-        (lines.withColumn("run_as_of", ts_lit(ts))
-         .write.mode("errorifexists").parquet(self.path("batches", batch_id)))
-        rejects.write.mode("errorifexists").parquet(self.path("rejects", batch_id))
-        batch = self.spark.read.parquet(self.path("batches", batch_id))
+        batch_path = write_attempt(lines.withColumn("run_as_of", ts_lit(ts)), self.path("batches", batch_id))
+        write_attempt(rejects, self.path("rejects", batch_id))
+        batch = self.spark.read.parquet(batch_path)
         export_path = None
         if write_csv:
-            export_path = f"{self.root}/exports/student_charges_{batch_id}_{ts:%Y%m%d}.csv"
-            csv_sink(batch.select(*JOURNAL_COLUMNS), export_path, order_by=["JOB_TIME", "tranid"])
+            export_path = self.write_export(batch, batch_id, ts)
         if stop_after_batch:
-            return {"batch_id": batch_id, "batch": self.path("batches", batch_id), "ledger": None,
+            return {"batch_id": batch_id, "batch": batch_path, "ledger": None,
                     "export": export_path, "recovered": recovered}
-        ledger_rows(batch, ts).write.mode("errorifexists").parquet(self.path("ledger", batch_id))
-        return {"batch_id": batch_id, "batch": self.path("batches", batch_id),
-                "ledger": self.path("ledger", batch_id), "export": export_path, "recovered": recovered,
-                "rows": batch.count()}
+        ledger_path = write_attempt(ledger_rows(batch, ts), self.path("ledger", batch_id))
+        return {"batch_id": batch_id, "batch": batch_path, "ledger": ledger_path, "export": export_path,
+                "recovered": recovered, "rows": batch.count()}
 
     def exported(self) -> DataFrame | None:
         """All journal lines exported by this state folder's committed batches."""
         ids = committed_children(self.spark, self.path("batches"), "batch_id=")
         if not ids:
             return None
-        return self.spark.read.parquet(*[self.path("batches", b) for b in ids]).select(*JOURNAL_COLUMNS)
+        return self.read("batches", ids).select(*JOURNAL_COLUMNS)
 
     def retention(self, as_of, days: int = EXPORT_RETENTION_DAYS) -> DataFrame:
         """Export files labelled expired or kept by the date in their names."""

@@ -103,6 +103,16 @@ def file_manifest(spark: SparkSession, root: str, prefix: str = "") -> DataFrame
     return manifest_of(_landed(spark, root), prefix)
 
 
+def write_merged_csv(spark: SparkSession, merged: DataFrame, path: str) -> str:
+    """Write merged payroll rows as CSV; header names that differ only by case stay apart."""
+    previous = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        return csv_sink(merged, path)
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", previous)
+
+
 def run_payroll_transfer(spark: SparkSession, files: DataFrame, out_root: str, as_of=PAYROLL_AS_OF) -> dict:
     """Merge drops not merged before into one CSV dated ``as_of`` under ``out_root``.
 
@@ -125,12 +135,7 @@ def run_payroll_transfer(spark: SparkSession, files: DataFrame, out_root: str, a
         while _exists(spark, merged_path if n == 0 else f"{merged_path}_{n}"):
             n += 1
         merged_path = merged_path if n == 0 else f"{merged_path}_{n}"
-        previous = spark.conf.get("spark.sql.caseSensitive")
-        spark.conf.set("spark.sql.caseSensitive", "true")  # header names differ only by case
-        try:
-            csv_sink(merge_drops(drops), merged_path)
-        finally:
-            spark.conf.set("spark.sql.caseSensitive", previous)
+        write_merged_csv(spark, merge_drops(drops), merged_path)
         (drops.select("folder", "file_name", "modified_at", F.lit(day).alias("run_date"))
          .write.mode("append").partitionBy("run_date").parquet(consumed_path))
         result["merged"] = merged_path

@@ -4,8 +4,9 @@ The state is one row per person: the winning credential (highest credential
 id, then the latest copy of its page) and its card number. Each micro-batch
 computes the candidates in its pages and merges them into the state, keeping
 whichever wins; the merged state is written as a new version named by the
-micro-batch id, so a replayed micro-batch finds its version and does nothing,
-and an older credential never overwrites a newer one.
+micro-batch id (in a fresh attempt folder, counted once committed), so a
+replayed micro-batch finds its version and does nothing, a crashed attempt is
+ignored, and an older credential never overwrites a newer one.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.operators.ledger import committed_children
+from campusflow.operators.ledger import committed_children, read_committed, write_attempt
 from campusflow.plans.identity import FACILITY
 from campusflow.session import work_dir
 from campusflow.sources.landed import CREDENTIAL_RECORD, in_folder, page_records
@@ -50,10 +51,9 @@ def card_batch_writer(spark: SparkSession, state_root: str, people: DataFrame, f
         if f"{epoch:012d}" in versions:
             return
         prior = [v for v in versions if v < f"{epoch:012d}"]
-        state = (spark.read.parquet(f"{state_root}/v={prior[-1]}") if prior
+        state = (read_committed(spark, state_root, "v=", prior[-1:]) if prior
                  else spark.createDataFrame([], STATE_TYPE))
-        merge_state(state, candidates(batch, people, facility)).write.mode("overwrite") \
-            .parquet(f"{state_root}/v={epoch:012d}")
+        write_attempt(merge_state(state, candidates(batch, people, facility)), f"{state_root}/v={epoch:012d}")
 
     return write
 
@@ -62,7 +62,7 @@ def current_cards(spark: SparkSession, state_root: str) -> DataFrame:
     versions = committed_children(spark, state_root, "v=")
     if not versions:
         return spark.createDataFrame([], "id_num bigint, credential_id bigint, prox_id string")
-    return spark.read.parquet(f"{state_root}/v={versions[-1]}").select("id_num", "credential_id", "prox_id")
+    return read_committed(spark, state_root, "v=", versions[-1:]).select("id_num", "credential_id", "prox_id")
 
 
 def run_card_stream(spark: SparkSession, stream: DataFrame, people: DataFrame, state_root: str,

@@ -5,16 +5,24 @@ consumed (by folder, name and modification time), and stores its rows as
 ``map<header name, value>`` under a folder named by the micro-batch id, with
 the column layout it saw. Keeping rows as maps means column names that differ
 only in case never collide in storage; the merged view rebuilds the columns
-in first-seen order.
+in first-seen order. Each micro-batch also writes its own merged CSV, named
+with the run date and the micro-batch id.
+
+Every write lands in a fresh attempt folder and counts once committed, and the
+list of consumed files is written last, so a micro-batch replayed after a
+restart either finds itself done or starts over without touching an earlier
+attempt.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from campusflow.operators.ledger import committed_children
-from campusflow.plans.files import payroll_files
+from campusflow.functions.dates import as_date
+from campusflow.operators.ledger import committed_children, new_attempt, read_committed, write_attempt
+from campusflow.plans.files import PAYROLL_AS_OF, merge_drops, payroll_files, write_merged_csv
 from campusflow.session import work_dir
 from campusflow.sources.landed import csv_records, csv_row_maps, parse_fields
 from campusflow.streaming.sources import table_stream
@@ -23,30 +31,32 @@ FILE_KEY = ["folder", "file_name", "modified_at"]
 
 
 def _paths(root: str):
-    return {k: f"{root.rstrip('/')}/{k}" for k in ("rows", "layout", "consumed")}
+    return {k: f"{root.rstrip('/')}/{k}" for k in ("rows", "layout", "consumed", "merged")}
 
 
-def payroll_batch_writer(spark: SparkSession, state_root: str):
+def payroll_batch_writer(spark: SparkSession, state_root: str, as_of=PAYROLL_AS_OF):
     paths = _paths(state_root)
+    day = as_date(as_of).strftime("%Y%m%d")
 
     def write(batch: DataFrame, epoch: int) -> None:
         bid = f"batch_id={epoch:012d}"
-        if f"{epoch:012d}" in committed_children(spark, paths["consumed"], "batch_id="):
+        done = committed_children(spark, paths["consumed"], "batch_id=")
+        if f"{epoch:012d}" in done:
             return
         drops = payroll_files(batch)
-        done = committed_children(spark, paths["consumed"], "batch_id=")
         if done:
-            seen = spark.read.parquet(*[f"{paths['consumed']}/batch_id={d}" for d in done]).select(*FILE_KEY)
+            seen = read_committed(spark, paths["consumed"], "batch_id=", done).select(*FILE_KEY)
             drops = drops.join(seen, FILE_KEY, "left_anti")
         drops = drops.select("file_id", "file_name", "folder", "modified_at", "content").persist()
         header = F.element_at(csv_records(F.col("content")), 1)
         width_row = drops.select(F.max(F.size(F.split(header, ",", -1))).alias("w")).first()
         width = int(width_row["w"] or 1)
-        csv_row_maps(drops, width).write.mode("overwrite").parquet(f"{paths['rows']}/{bid}")
+        write_attempt(csv_row_maps(drops, width), f"{paths['rows']}/{bid}")
         heads = drops.select("file_id", F.posexplode(parse_fields(header, width)).alias("pos", "name"))
-        (heads.filter(F.col("name").isNotNull() & (F.col("name") != ""))
-         .write.mode("overwrite").parquet(f"{paths['layout']}/{bid}"))
-        drops.select(*FILE_KEY).write.mode("overwrite").parquet(f"{paths['consumed']}/{bid}")
+        write_attempt(heads.filter(F.col("name").isNotNull() & (F.col("name") != "")), f"{paths['layout']}/{bid}")
+        if drops.limit(1).count():
+            write_merged_csv(spark, merge_drops(drops), new_attempt(f"{paths['merged']}/payroll_{day}_{epoch:012d}"))
+        write_attempt(drops.select(*FILE_KEY), f"{paths['consumed']}/{bid}")
         drops.unpersist()
 
     return write
@@ -56,15 +66,18 @@ def merged_rows(spark: SparkSession, state_root: str) -> DataFrame:
     """All consumed rows with columns aligned by header name, first-seen order."""
     paths = _paths(state_root)
     done = committed_children(spark, paths["consumed"], "batch_id=")
-    rows = spark.read.parquet(*[f"{paths['rows']}/batch_id={d}" for d in done])
-    layout = spark.read.parquet(*[f"{paths['layout']}/batch_id={d}" for d in done])
+    if not done:
+        return spark.createDataFrame([], StructType([]))
+    rows = read_committed(spark, paths["rows"], "batch_id=", done)
+    layout = read_committed(spark, paths["layout"], "batch_id=", done)
     names = [r["name"] for r in layout.groupBy("name").agg(F.min(F.struct("file_id", "pos")).alias("f"))
              .orderBy("f").select("name").collect()]
     return rows.select(*[F.col("row")[n].alias(n) for n in names])
 
 
-def run_payroll_stream(spark: SparkSession, stream: DataFrame, state_root: str, checkpoint: str):
-    query = (stream.writeStream.foreachBatch(payroll_batch_writer(spark, state_root))
+def run_payroll_stream(spark: SparkSession, stream: DataFrame, state_root: str, checkpoint: str,
+                       as_of=PAYROLL_AS_OF):
+    query = (stream.writeStream.foreachBatch(payroll_batch_writer(spark, state_root, as_of))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return query

@@ -1,13 +1,17 @@
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from campusflow.operators.ledger import ChargeExport
+from campusflow.operators.changes import read_latest, table_versions, write_next_version
+from campusflow.operators.ledger import (ChargeExport, committed_attempt, committed_children, read_committed,
+                                         write_attempt)
 from campusflow.plans import files as fl
 from campusflow.plans import finance, identity
 from campusflow.streaming.cards import current_cards, run_card_stream
 from campusflow.streaming.charges import exported_lines, run_charge_stream
 from campusflow.streaming.payroll import merged_rows, run_payroll_stream
+from campusflow.sources.sinks import read_csv_output
 from campusflow.streaming.sources import part_stream
 
 AS_OF = finance.FINANCE_AS_OF
@@ -80,6 +84,39 @@ def test_payroll_stream_consumes_each_file_once(spark, sf001, tmp_path):
     want = fl.merge_drops(fl.payroll_files(files))
     assert got.columns == want.columns
     assert _bag(got) == _bag(want)
+    # Each micro-batch with new files wrote its own merged CSV, named by run date and batch.
+    merged = sorted(os.listdir(os.path.join(state, "merged")))
+    assert merged and all(n.startswith("payroll_20241012_") for n in merged)
+    written = 0
+    for name in merged:
+        attempt = committed_attempt(spark, os.path.join(state, "merged", name))
+        written += read_csv_output(spark, attempt).count()
+    assert written == want.count()
+
+
+def test_crashed_attempts_are_ignored(spark, tmp_path):
+    # A made-up crash: an attempt folder holding a partial file and no _SUCCESS marker.
+    root = str(tmp_path / "state")
+    done = write_attempt(spark.range(3), f"{root}/batch_id=1")
+    broken = tmp_path / "state" / "batch_id=2" / "attempt=0"
+    broken.mkdir(parents=True)
+    (broken / "part-00000.parquet").write_bytes(b"not parquet")
+    assert committed_children(spark, root, "batch_id=") == ["1"]
+    assert committed_attempt(spark, f"{root}/batch_id=1") == done
+    again = write_attempt(spark.range(2), f"{root}/batch_id=2")
+    assert committed_children(spark, root, "batch_id=") == ["1", "2"]
+    assert read_committed(spark, root, "batch_id=", ["2"]).count() == 2
+    assert again != str(broken)
+
+
+def test_next_version_skips_a_crashed_one(spark, tmp_path):
+    table = str(tmp_path / "table")
+    write_next_version(spark, spark.range(1), table)
+    (tmp_path / "table" / "v=1").mkdir()
+    path = write_next_version(spark, spark.range(5), table)
+    assert path.endswith("/v=2")
+    assert table_versions(spark, table) == [0, 2]
+    assert read_latest(spark, table).count() == 5
 
 
 def test_card_stream_order_does_not_matter(spark, sf001, tmp_path):
