@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from campusflow.functions.json_fields import classify_status, json_build
 from campusflow.functions.text import code_key, email_key
+from campusflow.operators.changes import write_next_version
 from campusflow.operators.relational import outcome_counts, page_slice
 from campusflow.sources.landed import (access_credentials, access_users, csv_rows, in_folder,
                                        json_lines, malformed_pages)
@@ -175,6 +176,23 @@ def run_card_sync(spark: SparkSession, root: str, facility: str = FACILITY) -> d
     }
 
 
+def write_card_sync(spark: SparkSession, root: str, out_root: str, facility: str = FACILITY) -> dict:
+    """Run the sync and store its results under ``out_root``.
+
+    The directory snapshot and the people table each get a new version (the
+    versions being read stay untouched); the misses are written as a report.
+    Returns the written paths and the attempted-update counts.
+    """
+    run = run_card_sync(spark, root, facility)
+    base = out_root.rstrip("/")
+    return {
+        "directory_users": write_next_version(spark, run["directory_next"], f"{base}/directory_users"),
+        "name_master": write_next_version(spark, run["people_next"], f"{base}/name_master"),
+        "directory_misses": write_next_version(spark, run["directory_misses"], f"{base}/directory_misses"),
+        "attempted": {r["target"]: r["attempted"] for r in run["attempted"].collect()},
+    }
+
+
 def blank_external_ids(spark: SparkSession, root: str, facility: str = FACILITY) -> DataFrame:
     """Facility credentials whose account has no usable external id."""
     creds = facility_credentials(_landed(spark, root), facility)

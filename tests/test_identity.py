@@ -56,3 +56,18 @@ def test_request_tables_have_stable_unique_keys(spark, sf001, tmp_path):
     stored = spark.read.parquet(path)
     assert stored.count() == idn.card_revoke(spark, sf001).count()
     assert {r["method"] for r in stored.select("method").distinct().collect()} <= {"DELETE"}
+
+
+def test_card_sync_writes_next_versions_without_new_rows(spark, sf001, tmp_path):
+    out = str(tmp_path / "sync")
+    first = idn.write_card_sync(spark, sf001, out)
+    second = idn.write_card_sync(spark, sf001, out)
+    assert first["name_master"].endswith("/v=0") and second["name_master"].endswith("/v=1")
+    people = spark.read.parquet(f"{sf001}/name_master.parquet")
+    written = spark.read.parquet(first["name_master"])
+    assert written.count() == people.count()
+    assert written.select("id_num").distinct().count() == people.select("id_num").distinct().count()
+    directory = spark.read.parquet(f"{sf001}/directory_users.parquet")
+    assert spark.read.parquet(first["directory_users"]).count() == directory.count()
+    assert set(first["attempted"]) <= {"directory_pager", "prox_id"}
+    assert first["attempted"] == second["attempted"]
