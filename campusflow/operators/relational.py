@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 
 def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
@@ -21,11 +22,19 @@ def string_agg(df: DataFrame, keys: list[str], values: Column, sep: str = ", ")
     """Sorted list of non-NULL values per key joined by ``sep``; NULL when none.
 
     Duplicates are kept. ``values`` may be an array column, flattened first.
+    Values are first counted per (key, value), which Spark pre-aggregates in
+    each task before the shuffle; the list then gathered for one key holds each
+    distinct value once with its count, however many rows the key has.
     """
-    collected = F.flatten(F.collect_list(F.coalesce(values, F.array().cast("array<string>"))))
-    items = F.array_sort(F.filter(collected, lambda x: x.isNotNull()))
-    return df.groupBy(*keys).agg(
-        F.when(F.size(items) > 0, F.array_join(items, sep)).alias("sports"))
+    is_array = isinstance(df.select(values.alias("_v")).schema["_v"].dataType, ArrayType)
+    value = F.explode_outer(values) if is_array else values
+    counted = (df.select(*keys, value.alias("_v"))
+               .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n")))
+    pairs = (counted.groupBy(*keys)
+             .agg(F.array_sort(F.collect_list(F.when(F.col("_v").isNotNull(), F.struct("_v", "_n"))))
+                  .alias("_p")))
+    items = F.flatten(F.transform("_p", lambda p: F.array_repeat(p["_v"], p["_n"].cast("int"))))
+    return pairs.select(*keys, F.when(F.size("_p") > 0, F.array_join(items, sep)).alias("sports"))
 
 
 def date_envelope(df: DataFrame, key: str, begin: str, end: str) -> DataFrame:
