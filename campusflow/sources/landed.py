@@ -29,8 +29,10 @@ def files_at(spark: SparkSession, path: str, pattern: str | None = None) -> Data
     Gives the same columns as ``landed_files`` (file_id, folder, file_name,
     modified_at, size_bytes, content), so every reader here works on a real
     drop folder as well as on the table. ``folder`` is the file's directory
-    relative to ``path``; ``file_id`` is a hash of the full path. Text is
-    decoded as UTF-8. ``pattern`` is a glob on file names, such as ``*.csv``.
+    relative to ``path``; ``file_id`` is a hash of the full path. Bytes are
+    read as UTF-8 text without validation, so one file in another encoding
+    shows replacement characters instead of failing the whole read.
+    ``pattern`` is a glob on file names, such as ``*.csv``.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if pattern:
@@ -48,7 +50,7 @@ def files_at(spark: SparkSession, path: str, pattern: str | None = None) -> Data
                       F.regexp_extract(full, r"([^/]*)$", 1).alias("file_name"),
                       F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
                       F.col("length").alias("size_bytes"),
-                      F.decode("content", "UTF-8").alias("content"))
+                      F.col("content").cast("string").alias("content"))
 
 
 def in_folder(files: DataFrame, folder: str) -> DataFrame:

@@ -162,3 +162,7 @@ def test_files_at_reads_a_drop_folder(spark, tmp_path):
     got_rows = sorted((r["employee_id"], r["amount"], r["department"]) for r in rows.collect())
     assert got_rows == [("0000000007", "5.00", "Arts"), ("0000000042", "1,200.00", None)]
     assert files_at(spark, str(tmp_path), "*.csv").count() == 2
+    # A made-up Latin-1 drop: its text is read, not rejected with the whole folder.
+    (inbox / "c.csv").write_bytes("employee_id,department\n0000000009,Caf\xe9\n".encode("latin-1"))
+    latin = csv_rows(in_folder(files_at(spark, str(tmp_path)), "payroll/incoming"), keep=(), line_no=False)
+    assert latin.count() == 3
