@@ -26,3 +26,9 @@ CASES = [
 def test_matches_reference_sql(spark, data_dir, sf, name, query, ref):
     root = f"{data_dir}/{sf}"
     assert_same(query(spark, root), root, ref)
+
+
+def test_bundle_files_hold_each_extract(spark, sf001):
+    counts = {r["extract"]: r["row_count"] for r in cf.course_feed_bundle(spark, sf001).collect()}
+    want = {name: df.count() for name, df in cf.course_feed_extracts(spark, sf001, cf.COURSE_FEED_AS_OF).items()}
+    assert counts == want

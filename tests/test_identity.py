@@ -1,5 +1,9 @@
+import csv
+import io
 import json
+from collections import Counter
 
+import duckdb
 import pytest
 
 from campusflow.plans import identity as idn
@@ -71,3 +75,60 @@ def test_card_sync_writes_next_versions_without_new_rows(spark, sf001, tmp_path)
     assert spark.read.parquet(first["directory_users"]).count() == directory.count()
     assert set(first["attempted"]) <= {"directory_pager", "prox_id"}
     assert first["attempted"] == second["attempted"]
+
+
+def _landed(root, folder):
+    con = duckdb.connect()
+    return con.execute(f"SELECT file_id, file_name, modified_at, content FROM '{root}/landed_files.parquet' "
+                       "WHERE folder = ? ORDER BY file_id", [folder]).fetchall()
+
+
+def _brute_card_rows(root):
+    rows = []
+    for _, name, _, content in _landed(root, "cards/incoming"):
+        for rec in csv.DictReader(io.StringIO(content, newline="")):
+            rows.append((name, rec["email"], rec["Card ID"], rec["Card Type"]))
+    return rows
+
+
+def _brute_users(root):
+    best = {}
+    for fid, _, modified, content in _landed(root, "api/users"):
+        try:
+            page = json.loads(content)
+        except ValueError:
+            continue
+        for pos, rec in enumerate(page.get("data") or []):
+            if rec is None:
+                continue
+            order = (modified, fid, pos)
+            if rec["id"] not in best or order > best[rec["id"]][0]:
+                best[rec["id"]] = (order, rec)
+    return [rec for _, rec in best.values()]
+
+
+def _key(email):
+    k = (email or "").strip().lower()
+    return k or None
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_card_file_rows_match_python_csv(spark, data_dir, sf):
+    root = f"{data_dir}/{sf}"
+    got = Counter(tuple(r) for r in idn.card_file_rows(spark, root).collect())
+    assert got == Counter(_brute_card_rows(root))
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_card_provision_pairs_match_python(spark, data_dir, sf):
+    root = f"{data_dir}/{sf}"
+    accounts = {}
+    for rec in _brute_users(root):
+        email = (rec.get("identity") or {}).get("email")
+        status = (rec.get("status") or "").rstrip().upper()
+        if status == "A" and (email or "").strip().lower().endswith(idn.STUDENT_DOMAIN) and _key(email):
+            accounts.setdefault(_key(email), []).append(rec["id"])
+    want = Counter((uid, card) for _, email, card, _ in _brute_card_rows(root)
+                   for uid in accounts.get(_key(email), []))
+    got = Counter((r["user_id"], r["card_id"]) for r in idn.card_provision(spark, root).collect())
+    assert got == want
