@@ -10,6 +10,7 @@ it did not create in the same run.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,13 +60,21 @@ def dated_folder(root: str, prefix: str, as_of) -> str:
 
 
 def extract_bundle(extracts: dict, root: str, headers: dict | None = None,
-                   order_by: dict | None = None) -> dict:
-    """Write each named extract to ``<root>/<name>``; returns name -> path."""
-    paths = {}
-    for name, df in extracts.items():
-        paths[name] = csv_sink(df, f"{root.rstrip('/')}/{name}",
-                               (order_by or {}).get(name), (headers or {}).get(name))
-    return paths
+                   order_by: dict | None = None, parallel: int | None = None) -> dict:
+    """Write each named extract to ``<root>/<name>``; returns name -> path.
+
+    The extracts are independent Spark jobs. They are submitted together from
+    ``parallel`` driver threads (all at once by default), so the scheduler runs
+    their stages side by side instead of leaving executors idle while one small
+    extract finishes. Any failure is raised once all submitted writes end.
+    """
+    def write(item):
+        name, df = item
+        return name, csv_sink(df, f"{root.rstrip('/')}/{name}",
+                              (order_by or {}).get(name), (headers or {}).get(name))
+
+    with ThreadPoolExecutor(max_workers=parallel or max(1, len(extracts))) as pool:
+        return dict(pool.map(write, extracts.items()))
 
 
 def request_outbox(requests: DataFrame, method: str, key_cols: list[str]) -> DataFrame:
