@@ -74,6 +74,17 @@ def page_slice(df: DataFrame, order: list, offset: int, limit: int) -> DataFrame
     return out.limit(limit)
 
 
+def page_after(df: DataFrame, key: str, after, limit: int) -> DataFrame:
+    """The first ``limit`` rows by ``key`` among keys greater than ``after`` (from the start when None).
+
+    Keyset paging: each task keeps only its ``limit`` smallest keys, so a page
+    costs the same however deep it is, whereas an offset carries every skipped
+    row to the final task. ``key`` must be unique.
+    """
+    rows = df if after is None else df.filter(F.col(key) > F.lit(after))
+    return rows.orderBy(F.col(key)).limit(limit)
+
+
 def union_by_name(*dfs: DataFrame) -> DataFrame:
     """Bag union aligned by column name; missing columns become NULL."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)

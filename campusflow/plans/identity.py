@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from campusflow.functions.json_fields import classify_status, json_build
 from campusflow.functions.text import code_key, email_key
 from campusflow.operators.changes import write_next_version
-from campusflow.operators.relational import outcome_counts, page_slice
+from campusflow.operators.relational import outcome_counts, page_after, page_slice
 from campusflow.sources.landed import (access_credentials, access_users, csv_rows, in_folder,
                                        json_lines, malformed_pages)
 from campusflow.sources.sinks import request_outbox
@@ -58,11 +58,21 @@ def access_credentials_scan(spark: SparkSession, root: str) -> DataFrame:
     return access_credentials(_landed(spark, root))
 
 
+def _unlinked_users(spark: SparkSession, root: str) -> DataFrame:
+    users = access_users(_landed(spark, root))
+    return (users.filter((F.col("status") == "A") & F.col("external_id").isNull())
+            .select("user_id", "email", "status"))
+
+
 def access_users_page(spark: SparkSession, root: str, offset: int = 0, limit: int = PAGE_SIZE) -> DataFrame:
     """One page of active users without an external id, by user id."""
-    users = access_users(_landed(spark, root))
-    todo = users.filter((F.col("status") == "A") & F.col("external_id").isNull())
-    return page_slice(todo.select("user_id", "email", "status"), [F.col("user_id")], offset, limit)
+    return page_slice(_unlinked_users(spark, root), [F.col("user_id")], offset, limit)
+
+
+def access_users_page_after(spark: SparkSession, root: str, after_user_id: int | None = None,
+                            limit: int = PAGE_SIZE) -> DataFrame:
+    """The next page after the last user id seen, for walking every page at equal cost."""
+    return page_after(_unlinked_users(spark, root), "user_id", after_user_id, limit)
 
 
 # ----------------------------------------------------------------- cards

@@ -132,3 +132,20 @@ def test_card_provision_pairs_match_python(spark, data_dir, sf):
                    for uid in accounts.get(_key(email), []))
     got = Counter((r["user_id"], r["card_id"]) for r in idn.card_provision(spark, root).collect())
     assert got == want
+
+
+def test_keyset_pages_walk_the_same_rows_as_offsets(spark, sf001):
+    limit, after, walked = 7, None, []
+    while True:
+        page = [tuple(r) for r in idn.access_users_page_after(spark, sf001, after, limit).collect()]
+        walked.extend(page)
+        if len(page) < limit:
+            break
+        after = page[-1][0]
+    users = idn.access_users_scan(spark, sf001)
+    total = users.filter("status = 'A' AND external_id IS NULL").count()
+    assert len(walked) == total > limit
+    everything = [tuple(r) for r in idn.access_users_page(spark, sf001, 0, total).collect()]
+    assert walked == everything
+    second = [tuple(r) for r in idn.access_users_page(spark, sf001, limit, limit).collect()]
+    assert second == walked[limit:2 * limit]
