@@ -172,7 +172,7 @@ class ChargeExport:
         candidates = eligible(trans, as_of)
         rejects = (candidates.select("appid", "acct_cde", reject_reason("acct_cde").alias("reason"))
                    .filter(F.col("reason").isNotNull()))
-        new = unexported(mappable(candidates), ledger)
+        new = unexported(mappable(candidates), ledger, bound_ledger=True)
         lines = journal_lines(new, extra=("trans_dte",))
         batch_path = write_attempt(lines.withColumn("run_as_of", ts_lit(ts)), self.path("batches", batch_id))
         write_attempt(rejects, self.path("rejects", batch_id))

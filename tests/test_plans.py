@@ -31,6 +31,7 @@ def test_charge_export_pushes_the_window_and_prunes_columns(spark, sf001):
     assert "billing_period_id" not in trans
     ledger = _scan(plan, "charge_log")
     assert "ReadSchema: struct<tranid:bigint>" in ledger
+    assert "GreaterThanOrEqual(tranid," in ledger and "LessThanOrEqual(tranid," in ledger
 
 
 def test_csv_drops_are_split_once_per_file(spark, sf001):
