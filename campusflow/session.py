@@ -11,17 +11,19 @@ from pyspark.sql import SparkSession
 WORK_DIR_CONF = "campusflow.work.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
+def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "campusflow", extra: dict | None = None) -> SparkSession:
     """A session with the settings the jobs assume: UTC, AQE, ANSI, no web UI.
 
+    ``master`` None leaves the master to ``spark-submit`` or the cluster.
     ``shuffle_partitions`` is the initial shuffle width. Left unset, the
     cluster's own setting applies; on a large cluster it should be high
     (thousands): adaptive execution coalesces small partitions after each
     shuffle, but it splits oversized partitions only on the sides of skewed joins.
     """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
+        builder
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
