@@ -1,12 +1,14 @@
 """Card numbers kept current as credential pages arrive, in any order.
 
-The state is one row per person: the winning credential (highest credential
-id, then the latest copy of its page) and its card number. Each micro-batch
-computes the candidates in its pages and merges them into the state, keeping
-whichever wins; the merged state is written as a new version named by the
-micro-batch id (in a fresh attempt folder, counted once committed), so a
-replayed micro-batch finds its version and does nothing, a crashed attempt is
-ignored, and an older credential never overwrites a newer one.
+The winner per person (highest credential id, then the latest copy of its
+page) is a streaming aggregation: Spark's state store keeps one winner per
+person across micro-batches, so a micro-batch costs what its own pages cost,
+not the size of the whole state. In update mode each micro-batch hands over
+only the people whose winner changed; those rows are stored under a folder
+named by the micro-batch id, in a fresh attempt folder that counts once
+committed, so a replayed micro-batch finds its rows and does nothing. The
+current cards are the best stored row per person, so an older credential
+never overwrites a newer one.
 """
 
 from __future__ import annotations
@@ -21,9 +23,6 @@ from campusflow.sources.landed import CREDENTIAL_RECORD, in_folder, page_records
 from campusflow.sources.tables import read_table
 from campusflow.streaming.sources import table_stream
 
-STATE_TYPE = "id_num bigint, credential_id bigint, prox_id string, modified_at timestamp_ntz, file_id bigint, pos int"
-
-
 def candidates(pages: DataFrame, people: DataFrame, facility: str) -> DataFrame:
     """Per person in ``people``, the best credential copy found in these pages."""
     recs = page_records(in_folder(pages, "api/credentials"), CREDENTIAL_RECORD)
@@ -37,23 +36,22 @@ def candidates(pages: DataFrame, people: DataFrame, facility: str) -> DataFrame:
     return usable.join(people.select("id_num"), "id_num", "left_semi")
 
 
-def merge_state(state: DataFrame, incoming: DataFrame) -> DataFrame:
-    order = F.struct("credential_id", "modified_at", "file_id", "pos")
-    both = state.unionByName(incoming)
-    return (both.groupBy("id_num")
-            .agg(F.max_by(F.struct("credential_id", "prox_id", "modified_at", "file_id", "pos"), order).alias("w"))
+WINNER = ["credential_id", "prox_id", "modified_at", "file_id", "pos"]
+ORDER = ["credential_id", "modified_at", "file_id", "pos"]
+
+
+def best_per_person(rows: DataFrame) -> DataFrame:
+    """One row per person: the greatest credential by (credential id, page time, file, position)."""
+    return (rows.groupBy("id_num")
+            .agg(F.max_by(F.struct(*WINNER), F.struct(*ORDER)).alias("w"))
             .select("id_num", "w.*"))
 
 
-def card_batch_writer(spark: SparkSession, state_root: str, people: DataFrame, facility: str):
-    def write(batch: DataFrame, epoch: int) -> None:
-        versions = committed_children(spark, state_root, "v=")
-        if f"{epoch:012d}" in versions:
+def card_batch_writer(spark: SparkSession, state_root: str):
+    def write(changed: DataFrame, epoch: int) -> None:
+        if f"{epoch:012d}" in committed_children(spark, state_root, "v="):
             return
-        prior = [v for v in versions if v < f"{epoch:012d}"]
-        state = (read_committed(spark, state_root, "v=", prior[-1:]) if prior
-                 else spark.createDataFrame([], STATE_TYPE))
-        write_attempt(merge_state(state, candidates(batch, people, facility)), f"{state_root}/v={epoch:012d}")
+        write_attempt(changed, f"{state_root}/v={epoch:012d}")
 
     return write
 
@@ -62,12 +60,14 @@ def current_cards(spark: SparkSession, state_root: str) -> DataFrame:
     versions = committed_children(spark, state_root, "v=")
     if not versions:
         return spark.createDataFrame([], "id_num bigint, credential_id bigint, prox_id string")
-    return read_committed(spark, state_root, "v=", versions[-1:]).select("id_num", "credential_id", "prox_id")
+    changes = read_committed(spark, state_root, "v=", versions)
+    return best_per_person(changes).select("id_num", "credential_id", "prox_id")
 
 
 def run_card_stream(spark: SparkSession, stream: DataFrame, people: DataFrame, state_root: str,
                     checkpoint: str, facility: str = FACILITY):
-    query = (stream.writeStream.foreachBatch(card_batch_writer(spark, state_root, people, facility))
+    winners = best_per_person(candidates(stream, people, facility))
+    query = (winners.writeStream.outputMode("update").foreachBatch(card_batch_writer(spark, state_root))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return query
