@@ -1,7 +1,9 @@
 """Payroll drops consumed as they land, each file exactly once.
 
-Each micro-batch takes the payroll files that arrived, skips any file already
-consumed (by folder, name and modification time), and stores its rows as
+Each micro-batch takes the payroll files that arrived, minus any file already
+consumed (by folder, name and modification time: a streaming deduplication
+whose keys live in Spark's state store, so no micro-batch re-reads what
+earlier ones consumed), and stores its rows as
 ``map<header name, value>`` under a folder named by the micro-batch id, with
 the column layout it saw. Keeping rows as maps means column names that differ
 only in case never collide in storage; the merged view rebuilds the columns
@@ -40,14 +42,9 @@ def payroll_batch_writer(spark: SparkSession, state_root: str, as_of=PAYROLL_AS_
 
     def write(batch: DataFrame, epoch: int) -> None:
         bid = f"batch_id={epoch:012d}"
-        done = committed_children(spark, paths["consumed"], "batch_id=")
-        if f"{epoch:012d}" in done:
+        if f"{epoch:012d}" in committed_children(spark, paths["consumed"], "batch_id="):
             return
-        drops = payroll_files(batch)
-        if done:
-            seen = read_committed(spark, paths["consumed"], "batch_id=", done).select(*FILE_KEY)
-            drops = drops.join(seen, FILE_KEY, "left_anti")
-        drops = drops.select("file_id", "file_name", "folder", "modified_at", "content").persist()
+        drops = batch.select("file_id", "file_name", "folder", "modified_at", "content").persist()
         header = F.element_at(csv_records(F.col("content")), 1)
         width_row = drops.select(F.max(F.size(F.split(header, ",", -1))).alias("w")).first()
         width = int(width_row["w"] or 1)
@@ -77,7 +74,8 @@ def merged_rows(spark: SparkSession, state_root: str) -> DataFrame:
 
 def run_payroll_stream(spark: SparkSession, stream: DataFrame, state_root: str, checkpoint: str,
                        as_of=PAYROLL_AS_OF):
-    query = (stream.writeStream.foreachBatch(payroll_batch_writer(spark, state_root, as_of))
+    drops = payroll_files(stream).dropDuplicates(FILE_KEY)
+    query = (drops.writeStream.foreachBatch(payroll_batch_writer(spark, state_root, as_of))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return query
