@@ -166,3 +166,19 @@ def test_files_at_reads_a_drop_folder(spark, tmp_path):
     (inbox / "c.csv").write_bytes("employee_id,department\n0000000009,Caf\xe9\n".encode("latin-1"))
     latin = csv_rows(in_folder(files_at(spark, str(tmp_path)), "payroll/incoming"), keep=(), line_no=False)
     assert latin.count() == 3
+
+
+def test_folder_drops_merge_like_the_table(spark, sf001, tmp_path):
+    table = spark.read.parquet(f"{sf001}/landed_files.parquet")
+    drops = fl.payroll_files(table).select("folder", "file_name", "content").collect()
+    for r in drops:
+        target = tmp_path / r["folder"] / r["file_name"]
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(r["content"].encode("utf-8"))
+    from_folder = fl.merge_drops(fl.payroll_files(files_at(spark, str(tmp_path))))
+    from_table = fl.merge_drops(fl.payroll_files(table))
+    assert sorted(from_folder.columns) == sorted(from_table.columns)
+
+    def bag(df):
+        return Counter(tuple(sorted(r.asDict().items())) for r in df.collect())
+    assert bag(from_folder) == bag(from_table)
