@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "campusflow.work.dir"
 
@@ -71,7 +70,15 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     never overwrites or deletes another run's files.
     """
     root = spark.conf.get(WORK_DIR_CONF, None) or checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/{purpose}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/{purpose}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared folder and read back.
+
+    The rows survive the loss of any executor, and plans built on them do not
+    repeat the work behind them.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
