@@ -8,9 +8,18 @@ table leaves the executors; its size is bounded by ``NAMED`` categories per colu
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from campusflow.llm.spans import slices, word_counts
+from campusflow.session import stored
 
 NAMED = 100
 OTHER = "(other)"
@@ -19,11 +28,11 @@ TEMPER = {"source": 0.7, "lang": 0.7, "topic": 0.7}
 KEPT = 0.6
 
 
-def text_topic(text: Column) -> Column:
-    """A coarse topic from what a text contains: legal notices, contact details, tables or prose."""
-    return (F.when(F.regexp_like(text, F.lit(r"(?i)licen[cs]ed? under|copyright|all rights reserved")), "legal")
-            .when(F.regexp_like(text, F.lit(r"[A-Za-z0-9]@[A-Za-z0-9]")), "contact")
-            .when(text.contains(" | "), "table").otherwise("prose"))
+def text_topics(texts: pa.Array) -> pa.Array:
+    """A coarse topic from what each text contains: legal notices, contact details, tables or prose."""
+    has = lambda *marks: reduce(pc.or_, [pc.match_substring(texts, m) for m in marks])
+    return pc.case_when(pc.make_struct(has("icensed under", "opyright", "ights reserved"), pc.match_substring_regex(texts, "[A-Za-z0-9]@[A-Za-z0-9]"), has(" | ")),
+                        "legal", "contact", "table", "prose")
 
 
 def tempered(totals: dict[str, float], power: float) -> dict[str, float]:
@@ -71,10 +80,15 @@ def keep_rates(cells: np.ndarray, fitted: np.ndarray, kept: float) -> np.ndarray
 
 def _placed(docs: DataFrame) -> DataFrame:
     """One column ``doc`` with the whole row, and the columns that the mixing works on."""
-    text = F.coalesce("text", F.lit(""))
-    return docs.select(
-        F.struct("*").alias("doc"), F.coalesce("source", F.lit(MISSING)).alias("source"), F.coalesce("lang", F.lit(MISSING)).alias("lang"),
-        text_topic(text).alias("topic"), F.regexp_count(text, F.lit(r"[^ \t-\r]+")).cast("long").alias("n_tokens"))
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text = pc.struct_field(batch.column("doc"), "text").fill_null("")
+            yield pa.record_batch({"doc": batch.column("doc"), "source": batch.column("source"), "lang": batch.column("lang"), "topic": text_topics(text),
+                                   "n_tokens": np.concatenate([np.zeros(0, np.int64), *(word_counts(x.column("text")) for x in slices([pa.record_batch({"text": text})]))])})
+
+    rows = docs.select(F.struct("*").alias("doc"), F.coalesce("source", F.lit(MISSING)).alias("source"), F.coalesce("lang", F.lit(MISSING)).alias("lang"))
+    schema = StructType([*rows.schema, StructField("topic", StringType()), StructField("n_tokens", LongType())])
+    return rows.mapInArrow(place, schema)
 
 
 def mixed_to_targets(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, kept: float = KEPT, seed: int = 0) -> DataFrame:
@@ -90,7 +104,7 @@ def mixed_to_targets(docs: DataFrame, targets: dict[str, dict[str, float]] | Non
     lang, topic, n_tokens, probability and sampled.
     """
     placed = _placed(docs)
-    cells = placed.groupBy("source", "lang", "topic").agg(F.sum("n_tokens").alias("n"))
+    cells = stored(_placed(docs.select("text", "source", "lang")).groupBy("source", "lang", "topic").agg(F.sum("n_tokens").alias("n")), "mixing-cells")
     shares: dict[str, dict[str, float]] = {}
     for name, power in TEMPER.items():
         present = cells.groupBy(name).agg(F.sum("n").alias("n"))

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 U64 = np.uint64
 BASE = 0x9E3779B97F4A7C15 | 1
@@ -117,6 +117,11 @@ def find_spans(texts: pa.Array, separators: np.ndarray, lower: bool = False, bre
     return Spans(data, where, start, end, row, first)
 
 
+def word_counts(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> np.ndarray:
+    """Number of words of each text."""
+    return find_spans(texts, separators).counts.astype(np.int64)
+
+
 def _power(base: int, n: int) -> np.ndarray:
     have = _powers[base]
     if len(have) < n:
