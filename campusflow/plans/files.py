@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from campusflow.functions.dates import as_date, filename_date, stamp_filename
 from campusflow.functions.text import collapse_spaces
 from campusflow.operators.relational import top_k
+from campusflow.session import case_sensitive
 from campusflow.sources.landed import (csv_lines, csv_rows, file_manifest as manifest_of, in_folder,
                                        under_prefix, visible_files)
 from campusflow.sources.sinks import csv_sink
@@ -51,7 +52,7 @@ def merge_drops(drops: DataFrame) -> DataFrame:
 
 def payroll_consolidate(spark: SparkSession, root: str) -> DataFrame:
     """Every payroll drop merged into one dataset, columns aligned by header name."""
-    return merge_drops(payroll_files(_landed(spark, root)))
+    return merge_drops(payroll_files(_landed(case_sensitive(spark), root)))
 
 
 def payroll_header_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -157,7 +158,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def billing_rows(files: DataFrame, corrections: dict | None = None) -> DataFrame:
     """Cleaned billing lines: normalised insurer and patient, decimal amounts, reject reason."""
     corrections = INSURER_CORRECTIONS if corrections is None else corrections
-    rows = csv_rows(in_folder(files, "billing"), columns=["patient_name", "insurer", "billed", "paid"], width=4)
+    rows = csv_rows(in_folder(files, "billing"), columns=["patient_name", "insurer", "billed", "paid"])
     raw_insurer = F.lower(F.regexp_replace(F.col("insurer"), r"\s", ""))
     insurer = raw_insurer
     if corrections:
@@ -168,7 +169,7 @@ def billing_rows(files: DataFrame, corrections: dict | None = None) -> DataFrame
         return F.trim(F.col(c)).try_cast("decimal(19,2)")
 
     reason = (F.when(F.col("insurer").isNull() | (F.trim("insurer") == ""), F.lit("blank_insurer"))
-              .when(F.col("patient_name").isNull() & F.col("billed").isNull() & F.col("paid").isNull(),
+              .when(F.concat_ws("", F.trim("patient_name"), F.trim("billed"), F.trim("paid")) == "",
                     F.lit("unparsable_line")))
     return rows.select("file_id", "line_no", insurer.alias("insurer"),
                        F.lower(collapse_spaces("patient_name")).alias("patient"),
@@ -186,9 +187,9 @@ def build_billing_report(files: DataFrame, corrections: dict | None = None) -> D
                         .cast("decimal(38,2)")))
 
 
-def billing_report(spark: SparkSession, root: str) -> DataFrame:
-    """Billed, paid and owed per normalised insurer."""
-    return build_billing_report(_landed(spark, root))
+def billing_report(spark: SparkSession, root: str, corrections: dict | None = None) -> DataFrame:
+    """Billed, paid and owed per normalised insurer; ``corrections`` maps spellings to insurers."""
+    return build_billing_report(_landed(spark, root), corrections)
 
 
 def billing_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -196,9 +197,10 @@ def billing_rejects(spark: SparkSession, root: str) -> DataFrame:
     return billing_rows(_landed(spark, root)).filter(F.col("reason").isNotNull())
 
 
-def billing_top_insurers(spark: SparkSession, root: str, k: int = TOP_INSURERS) -> DataFrame:
+def billing_top_insurers(spark: SparkSession, root: str, k: int = TOP_INSURERS,
+                         corrections: dict | None = None) -> DataFrame:
     """The k insurers owed the most, ranked."""
-    report = build_billing_report(_landed(spark, root))
+    report = build_billing_report(_landed(spark, root), corrections)
     ranked = top_k(report, k, [F.col("owed").desc(), F.col("insurer").asc()])
     return ranked.select(F.col("rank").cast("int").alias("rank"), "insurer", "owed")
 

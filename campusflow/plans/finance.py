@@ -160,8 +160,9 @@ def aged_out_unexported(spark: SparkSession, root: str, as_of=FINANCE_AS_OF) ->
     """Eligible-looking transactions never logged and now past the look-back."""
     trans = read_table(spark, root, "trans_hist")
     old = distinct_by_key(export_rules(before_period(trans, "trans_dte", as_of)), "appid")
-    late = F.floor((F.unix_micros(F.col("job_time").cast("timestamp"))
-                    - F.unix_micros(F.col("trans_dte").cast("timestamp"))) / F.lit(86_400_000_000))
+    # Subtracted without a zone, so that a change to summer time never shortens a day.
+    zoneless = F.col("job_time").cast("timestamp_ntz") - F.col("trans_dte").cast("timestamp_ntz")
+    late = F.date_part(F.lit("DAY"), zoneless)
     return (unexported(old, read_table(spark, root, "charge_log"))
             .select("appid", "id_num", "trans_dte", "job_time", late.cast("int").alias("days_late")))
 

@@ -83,15 +83,18 @@ def _periods(spark, root):
     return read_table(spark, root, "grade_periods").select(*COLUMNS)
 
 
-def grade_period_gaps(spark: SparkSession, root: str) -> DataFrame:
+def grade_period_gaps(spark: SparkSession, root: str, yr: str = GAP_YEAR, trm: str = GAP_TERM,
+                      subterm: str = GAP_SUBTERM, kind: int = GAP_KIND) -> DataFrame:
     """Sections of the term and subterm that have periods but lack the kind."""
-    return build_gaps(read_table(spark, root, "section_master"), _periods(spark, root),
-                      GAP_YEAR, GAP_TERM, GAP_SUBTERM, GAP_KIND)
+    return build_gaps(read_table(spark, root, "section_master"), _periods(spark, root), str(yr), trm, subterm, kind)
 
 
-def grade_period_backfill(spark: SparkSession, root: str) -> DataFrame:
+def grade_period_backfill(spark: SparkSession, root: str, yr: str = GAP_YEAR, trm: str = GAP_TERM,
+                          subterm: str = GAP_SUBTERM, kind: int = GAP_KIND, open_date=DEFAULT_OPEN,
+                          close_date=DEFAULT_CLOSE, change_user: str = CHANGE_USER, as_of=GRADING_AS_OF) -> DataFrame:
     """Rows to append: a default period of the missing kind for each gap section."""
-    return build_backfill(read_table(spark, root, "section_master"), _periods(spark, root))
+    return build_backfill(read_table(spark, root, "section_master"), _periods(spark, root), str(yr), trm, subterm,
+                          kind, open_date, close_date, change_user, as_of)
 
 
 def grade_period_add_one(spark: SparkSession, root: str, appid: int = FIX_SECTION, kind: int = FIX_KIND,

@@ -220,7 +220,7 @@ def latest_card_per_email(spark: SparkSession, root: str, facility: str = FACILI
 def card_file_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows of landed card CSV files, card numbers kept as text."""
     files = in_folder(_landed(spark, root), "cards/incoming")
-    rows = csv_rows(files, columns=["email", "Card ID", "Card Type"], width=3,
+    rows = csv_rows(files, columns=["email", "Card ID", "Card Type"],
                     keep=("file_id", "file_name"))
     return rows.select("file_name", "email", F.col("Card ID").alias("card_id"),
                        F.col("Card Type").alias("card_type"))

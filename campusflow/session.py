@@ -73,6 +73,19 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}/{uuid.uuid4().hex}"
 
 
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A session with the caller's settings that keeps columns apart whose names differ by case only.
+
+    The caller's own session, which other queries may be using, is left as it is.
+    """
+    other = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.sql.") and spark.conf.isModifiable(key):
+            other.conf.set(key, value)
+    other.conf.set("spark.sql.caseSensitive", "true")
+    return other
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once as Parquet under the shared folder and read back.
 

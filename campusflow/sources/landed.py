@@ -232,7 +232,7 @@ def csv_rows(files: DataFrame, columns: list[str] | None = None, width: int | No
              keep: tuple[str, ...] = ("file_id", "file_name"), line_no: bool = True) -> DataFrame:
     """Data lines of CSV files with values aligned to their own file's header by name.
 
-    A column a file lacks is NULL; values stay text as written. Without
+    A column a file lacks is NULL; values stay text as written, empty ones too. Without
     ``columns`` the union of header names is discovered first. Header names
     are case-sensitive, so ``id`` and ``ID`` are two columns; the projection
     here is the last step and nothing downstream needs to look them up by name.
@@ -246,12 +246,16 @@ def csv_rows(files: DataFrame, columns: list[str] | None = None, width: int | No
     width = max(width or 0, len(columns), 1)
     lines = _parsed_lines(files, width, keep)
     front = [*keep, "line_no"] if line_no else [*keep]
-    return lines.select(*front, *[F.get(F.col("_values"), F.array_position("_names", c) - 1).alias(c)
-                                  for c in columns])
+    def value(name):
+        at = F.array_position("_names", name)
+        return F.when(at > 0, F.coalesce(F.get(F.col("_values"), at - 1), F.lit("")))
+
+    return lines.select(*front, *[value(c).alias(c) for c in columns])
 
 
 def csv_row_maps(files: DataFrame, width: int, keep: tuple[str, ...] = ("file_id",)) -> DataFrame:
     """Data lines as ``map<header name, value>``, for storing rows of differing layouts together."""
     entries = F.filter(F.arrays_zip(F.col("_names").alias("k"), F.col("_values").alias("v")),
                        lambda e: e["k"].isNotNull() & (e["k"] != ""))
+    entries = F.transform(entries, lambda e: F.struct(e["k"].alias("k"), F.coalesce(e["v"], F.lit("")).alias("v")))
     return _parsed_lines(files, width, keep).select(*keep, "line_no", F.map_from_entries(entries).alias("row"))

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from campusflow.functions.dates import as_date
 from campusflow.operators.ledger import committed_children, new_attempt, read_committed, write_attempt
 from campusflow.plans.files import PAYROLL_AS_OF, merge_drops, payroll_files, write_merged_csv
-from campusflow.session import work_dir
+from campusflow.session import case_sensitive, work_dir
 from campusflow.sources.landed import csv_records, csv_row_maps, parse_fields
 from campusflow.streaming.sources import table_stream
 
@@ -61,6 +61,7 @@ def payroll_batch_writer(spark: SparkSession, state_root: str, as_of=PAYROLL_AS_
 
 def merged_rows(spark: SparkSession, state_root: str) -> DataFrame:
     """All consumed rows with columns aligned by header name, first-seen order."""
+    spark = case_sensitive(spark)
     paths = _paths(state_root)
     done = committed_children(spark, paths["consumed"], "batch_id=")
     if not done:

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 def table_stream(spark: SparkSession, root: str, name: str, max_files: int = 1) -> DataFrame:
     """Stream the Parquet files of table ``name`` under ``root`` as they arrive.
 
-    A folder of files named ``<name>.parquet`` or a ``<name>.parquet`` folder of
-    part files both work; each trigger takes at most ``max_files`` new files.
+    The table may be one file or a ``<name>.parquet`` folder of part files; each trigger takes at most ``max_files`` new files.
     """
-    schema = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").schema
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory():
+        return part_stream(spark, path, schema, max_files)
     return (spark.readStream.schema(schema)
             .option("pathGlobFilter", f"{name}.parquet")
             .option("maxFilesPerTrigger", str(max_files))

@@ -49,7 +49,7 @@ def _brute_payroll(root):
             if not rec or all(not x.strip() for x in rec):
                 continue
             rows.append(dict(zip(header, rec)))
-    return columns, Counter(tuple((r.get(c) or None) for c in columns) for r in rows)
+    return columns, Counter(tuple(r.get(c) for c in columns) for r in rows)
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
@@ -107,8 +107,8 @@ def test_header_alignment_by_name(spark):
     rows = csv_rows(files, keep=(), line_no=False)
     assert rows.columns == ["id", "amt", "x"]
     got = sorted(tuple(r) for r in rows.collect())
-    assert got == sorted([("7", "1.50", None), ("8", "2,5", None), ("9", "3.00", "q"),
-                          ("10", '4 "x"', None)])
+    assert got == sorted([("7", "1.50", ""), ("8", "2,5", None), ("9", "3.00", "q"),
+                          ("10", '4 "x"', "")])
 
 
 def test_file_name_dates(spark):
@@ -182,3 +182,20 @@ def test_folder_drops_merge_like_the_table(spark, sf001, tmp_path):
     def bag(df):
         return Counter(tuple(sorted(r.asDict().items())) for r in df.collect())
     assert bag(from_folder) == bag(from_table)
+
+
+def test_payroll_results_can_be_stored(spark, sf001):
+    from campusflow.session import stored
+    from campusflow.streaming.payroll import payroll_drop_stream
+
+    before = spark.conf.get("spark.sql.caseSensitive")
+    for job in (fl.payroll_consolidate, payroll_drop_stream):
+        kept = stored(job(spark, sf001), "payroll-test")
+        assert kept.count() and {"employee_id", "Employee_ID"} <= set(kept.columns)
+    assert spark.conf.get("spark.sql.caseSensitive") == before
+
+
+def test_an_extra_leading_column_shifts_nothing(spark):
+    made_up = [(1, "a.csv", "note,email,Card ID,Card Type\r\nx,a@b.c,0012,\r\n")]  # invented for the test
+    rows = csv_rows(spark.createDataFrame(made_up, "file_id long, file_name string, content string"), columns=["email", "Card ID", "Card Type"])
+    assert tuple(rows.first())[-3:] == ("a@b.c", "0012", "")
