@@ -2,10 +2,13 @@
 
     python -m campusflow JOB ROOT OUT [--format csv|parquet] [--param NAME=VALUE ...]
     spark-submit campusflow/__main__.py JOB ROOT OUT ...
+    python -m campusflow export_charges ROOT STATE --param as_of=TIME [--param last=TIME]
+    python -m campusflow transfer_payroll ROOT STATE --param as_of=DATE
 
 ROOT holds one ``<table>.parquet`` per table. OUT must not exist yet: the
 result is written there as CSV (with the receiving systems' conventions) or
-Parquet. ``--param`` passes keyword arguments as text, such as
+Parquet. The last two send or merge data and log it under STATE, which is kept from
+run to run, so that nothing is sent or merged twice. ``--param`` passes keyword arguments as text, such as
 ``--param as_of=2024-11-15`` or ``--param session=2024FA``; numbers are
 converted. Without ``--master`` the master comes from spark-submit.
 """
@@ -15,6 +18,7 @@ from __future__ import annotations
 import argparse
 import sys
 
+from campusflow.operators.ledger import export_charges
 from campusflow.plans import badges, course_feed, directory, files, finance, grading, housing, identity, pages
 from campusflow.session import build_session
 from campusflow.sources.sinks import csv_sink
@@ -22,6 +26,8 @@ from campusflow.sources.tables import source_table_read
 
 JOBS = {
     "student_charges_export": finance.student_charges_export,
+    "student_charges_catch_up": finance.student_charges_catch_up,
+    "student_account_statement": finance.student_account_statement,
     "eligible_transactions": finance.eligible_transactions,
     "journal_line_mapping": finance.journal_line_mapping,
     "transaction_rejects": finance.transaction_rejects,
@@ -45,6 +51,7 @@ JOBS = {
     "enrollment_orphans": course_feed.enrollment_orphans,
     "enrollment_envelopes": course_feed.enrollment_envelopes,
     "badge_export": badges.badge_export,
+    "badge_access_requests": badges.badge_access_requests,
     "housing_report": housing.housing_report,
     "housing_sports_lists": housing.housing_sports_lists,
     "housing_without_term": housing.housing_without_term,
@@ -69,6 +76,7 @@ JOBS = {
     "people_system_reconcile": identity.people_system_reconcile,
     "request_outcomes": identity.request_outcomes,
     "payroll_consolidate": files.payroll_consolidate,
+    "payroll_transfer_run": files.payroll_transfer_run,
     "payroll_header_groups": files.payroll_header_groups,
     "payroll_archive_plan": files.payroll_archive_plan,
     "export_retention_plan": files.export_retention_plan,
@@ -80,6 +88,7 @@ JOBS = {
     "grade_period_backfill": grading.grade_period_backfill,
     "grade_period_clear_dates": grading.grade_period_clear_dates,
     "grade_period_change_preview": grading.grade_period_change_preview,
+    "grade_period_repair_audit": grading.grade_period_repair_audit,
     "html_table_cells": pages.html_table_cells,
     "grid_decode": pages.grid_decode,
     "grid_extent": pages.grid_extent,
@@ -87,6 +96,9 @@ JOBS = {
     "source_table_read": source_table_read,
 }
 
+# Jobs that keep a state folder, to which each run adds.
+RUNS = {"export_charges": export_charges, "transfer_payroll": files.transfer_payroll}
+
 
 def _value(text: str):
     for kind in (int, float):
@@ -99,9 +111,9 @@ def _value(text: str):
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="campusflow", description="Run one job and store its result.")
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted(JOBS | RUNS))
     parser.add_argument("root", help="folder with one <table>.parquet per table")
-    parser.add_argument("out", help="output folder, which must not exist yet")
+    parser.add_argument("out", help="output folder, which must not exist yet, or state folder")
     parser.add_argument("--format", choices=("csv", "parquet"), default="csv")
     parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
     parser.add_argument("--master", default=None)
@@ -110,6 +122,9 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
 
 def run(spark, job: str, root: str, out: str, fmt: str = "csv", params: dict | None = None) -> str:
     """Run ``job`` over ``root`` and write its result to ``out``; returns ``out``."""
+    if job in RUNS:
+        RUNS[job](spark, root, out, **(params or {}))
+        return out
     result = JOBS[job](spark, root, **(params or {}))
     if fmt == "csv":
         return csv_sink(result, out)

@@ -30,9 +30,10 @@ from pyspark.sql import functions as F
 
 from campusflow.functions.dates import as_timestamp, ts_lit
 from campusflow.functions.finance import reject_reason
-from campusflow.plans.finance import JOURNAL_COLUMNS, eligible, journal_lines, mappable, unexported
+from campusflow.plans.finance import JOURNAL_COLUMNS, daily_runs, eligible, journal_lines, mappable, unexported
 from campusflow.plans.files import retention_plan
 from campusflow.sources.sinks import csv_sink
+from campusflow.sources.tables import read_table
 
 LEDGER_COLUMNS = ["tranid", "job_time", "trandate", "import_time"]
 EXPORT_RETENTION_DAYS = 5
@@ -174,8 +175,9 @@ class ChargeExport:
                    .filter(F.col("reason").isNotNull()))
         new = unexported(mappable(candidates), ledger, bound_ledger=True)
         lines = journal_lines(new, extra=("trans_dte",))
-        batch_path = write_attempt(lines.withColumn("run_as_of", ts_lit(ts)), self.path("batches", batch_id))
+        # Rejects go first: once the batch is committed, a restart only completes the ledger.
         write_attempt(rejects, self.path("rejects", batch_id))
+        batch_path = write_attempt(lines.withColumn("run_as_of", ts_lit(ts)), self.path("batches", batch_id))
         batch = self.spark.read.parquet(batch_path)
         export_path = None
         if write_csv:
@@ -200,3 +202,13 @@ class ChargeExport:
         listing = self.spark.createDataFrame([(folder, n) for n in list_names(self.spark, folder)],
                                              "folder string, file_name string")
         return retention_plan(listing, "", as_of, days)
+
+
+def export_charges(spark: SparkSession, root: str, state_root: str, as_of, last=None) -> list[str]:
+    """Export and log the charges of ``as_of``, or of every nightly run from then to ``last``.
+
+    ``state_root`` is kept from run to run. Returns the CSV folders written, one for each run.
+    """
+    job = ChargeExport(spark, state_root)
+    trans, ledger = read_table(spark, root, "trans_hist"), read_table(spark, root, "charge_log")
+    return [job.run(trans, ledger, at)["export"] for at in daily_runs(as_of, last or as_of)]

@@ -16,6 +16,8 @@ from campusflow.functions.dates import date_shift, ts_lit
 from campusflow.functions.text import code_key
 from campusflow.operators.joins import with_code_keys
 from campusflow.plans.course_feed import COURSE_FEED_AS_OF, envelopes_of
+from campusflow.sources.landed import access_credentials
+from campusflow.sources.sinks import request_outbox
 from campusflow.sources.tables import read_table
 
 # Days before the first section start that a badge becomes valid.
@@ -59,6 +61,30 @@ def badge_rows(people: DataFrame, holders: DataFrame) -> DataFrame:
         F.lit(USE_FOR_GATEWAY).alias("use_for_gateway"), F.lit(FACILITY_CODE).alias("facility_code"))
 
 
+def uncovered_credentials(credentials: DataFrame, people: DataFrame, envelopes: DataFrame, as_of,
+                          lead_days: int = BADGE_LEAD_DAYS) -> DataFrame:
+    """Credentials of non-employees whose course envelope does not contain ``as_of``, or who have none."""
+    inside = ts_lit(as_of).between(date_shift(F.col("first_start"), "day", -lead_days), F.col("last_end"))
+    outsiders = people.filter(code_key("employee_of_colleg") == "N").select("id_num")
+    return (credentials.withColumn("id_num", F.trim("external_id").try_cast("bigint"))
+            .join(outsiders, "id_num", "left_semi").join(envelopes, "id_num", "left")
+            .filter(~F.coalesce(inside, F.lit(False)))
+            .select("credential_id", "user_id", "id_num", "card_id", "first_start", "last_end"))
+
+
+def badge_access_expired(spark: SparkSession, root: str, as_of=COURSE_FEED_AS_OF,
+                         lead_days: int = BADGE_LEAD_DAYS) -> DataFrame:
+    """Cards of non-employees without courses around the run date, whose door access should end."""
+    envelopes = envelopes_of(read_table(spark, root, "course_hist"), read_table(spark, root, "section_master"))
+    return uncovered_credentials(access_credentials(read_table(spark, root, "landed_files")),
+                                 read_table(spark, root, "name_master"), envelopes, as_of, lead_days)
+
+
+def badge_access_requests(spark: SparkSession, root: str, as_of=COURSE_FEED_AS_OF) -> DataFrame:
+    """Delete requests for the expired access with a stable request key, ready to write."""
+    return request_outbox(badge_access_expired(spark, root, as_of), "DELETE", ["user_id", "credential_id"])
+
+
 def badge_export(spark: SparkSession, root: str, as_of=COURSE_FEED_AS_OF,
                  lead_days: int = BADGE_LEAD_DAYS) -> DataFrame:
     """The badge import file's rows for one run date, ordered by last name."""

@@ -1,4 +1,7 @@
-"""Reference SQL (DuckDB dialect) for the badge export at 2024-02-15 08:00."""
+"""Reference SQL (DuckDB dialect) for the badge jobs at 2024-02-15 08:00."""
+
+from campusflow.plans.course_feed_sql import ENROLLMENT_ENVELOPES
+from campusflow.plans.identity_sql import ACCESS_CREDENTIALS_SCAN
 
 BADGE_EXPORT = """
 WITH env AS (
@@ -21,3 +24,12 @@ WHERE TIMESTAMP '2024-02-15 08:00:00' BETWEEN e.first_start - INTERVAL 3 DAY AND
   AND n.prox_id IS NOT NULL AND trim(n.prox_id) <> ''
   AND upper(rtrim(n.employee_of_colleg)) = 'N'
 """
+
+BADGE_ACCESS_EXPIRED = f"""
+SELECT c.credential_id, c.user_id, n.id_num, c.card_id, e.first_start, e.last_end
+FROM ({ACCESS_CREDENTIALS_SCAN}) c
+JOIN name_master n ON n.id_num = TRY_CAST(trim(c.external_id) AS BIGINT)
+LEFT JOIN ({ENROLLMENT_ENVELOPES}) e ON e.id_num = n.id_num
+WHERE upper(rtrim(n.employee_of_colleg)) = 'N'
+  AND NOT coalesce(TIMESTAMP '2024-02-15 08:00:00' BETWEEN e.first_start - INTERVAL 3 DAY AND e.last_end, false)
+"""

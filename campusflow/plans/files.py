@@ -114,31 +114,70 @@ def write_merged_csv(spark: SparkSession, merged: DataFrame, path: str) -> str:
         spark.conf.set("spark.sql.caseSensitive", previous)
 
 
-def run_payroll_transfer(spark: SparkSession, files: DataFrame, out_root: str, as_of=PAYROLL_AS_OF) -> dict:
+def transfer_outcomes(files: DataFrame, as_of) -> DataFrame:
+    """What a first transfer does with each incoming and archived payroll file, and the rows it merges."""
+    incoming = in_folder(files, PAYROLL_INCOMING).select(
+        "file_id", "folder", "file_name", stamp_filename("file_name", as_date(as_of).strftime("%Y%m%d")).alias("archive_name"))
+    archived = in_folder(files, PAYROLL_ARCHIVE)
+    held = archived.select(F.col("file_name").alias("archive_name"), F.lit(True).alias("held")).distinct()
+    first = incoming.groupBy("archive_name").agg(F.min("file_name").alias("first_name"))
+    discarded = F.col("held") | (F.col("file_name") != F.col("first_name"))
+    moved = (incoming.join(first, "archive_name").join(held, "archive_name", "left")
+             .join(payroll_line_counts(files), "file_id", "left")
+             .select("folder", "file_name", "archive_name", F.when(discarded, "discarded").otherwise("archived").alias("status"),
+                     F.coalesce("count", F.lit(0)).cast("bigint").alias("rows_merged")))
+    expired = filename_date("file_name") < F.date_sub(F.lit(as_date(as_of)), PAYROLL_RETENTION_DAYS)
+    aged = archived.select("folder", "file_name", F.col("file_name").alias("archive_name"),
+                           F.when(expired, "expired").otherwise("kept").alias("status"), F.lit(0).cast("bigint").alias("rows_merged"))
+    return moved.unionByName(aged if not incoming.isEmpty() else aged.limit(0))
+
+
+def payroll_transfer_run(spark: SparkSession, root: str, as_of=PAYROLL_AS_OF) -> DataFrame:
+    """Outcome of the payroll transfer for every payroll file; no rows when nothing came in."""
+    return transfer_outcomes(_landed(spark, root), as_of)
+
+
+def transfer_payroll(spark: SparkSession, root: str, out_root: str, as_of=PAYROLL_AS_OF) -> str | None:
+    """Merge the payroll drops not merged before; returns the merged file's folder, if there were any."""
+    own = case_sensitive(spark)
+    return run_payroll_transfer(own, _landed(own, root), out_root, as_of)["merged"]
+
+
+def run_payroll_transfer(spark: SparkSession, files: DataFrame, out_root: str, as_of=PAYROLL_AS_OF,
+                         stop_after_list: bool = False) -> dict:
     """Merge drops not merged before into one CSV dated ``as_of`` under ``out_root``.
 
-    Files already consumed by an earlier run (recorded under
-    ``out_root/_consumed``) are skipped, so a rerun never counts rows twice.
+    Each run first lists its files under ``out_root/_consumed`` with the name of its
+    merged file. They count as consumed once that file is complete, which is one atomic
+    step, so a run that broke off at any point neither loses nor repeats rows.
     The output lives outside the input folder. Returns the written paths and
-    the archive and retention plans for the caller to act on.
+    the archive and retention plans for the caller to act on. ``stop_after_list`` ends
+    the run before the merged file, the way a crash would.
     """
     day = as_date(as_of).strftime("%Y%m%d")
     drops = payroll_files(files)
     consumed_path = f"{out_root.rstrip('/')}/_consumed"
-    if _exists(spark, consumed_path):
-        done = spark.read.parquet(consumed_path).select("folder", "file_name", "modified_at")
+    taken = set()
+    if _exists(spark, f"{consumed_path}/_SUCCESS"):
+        listed = spark.read.parquet(consumed_path)
+        runs = [r.merged for r in listed.select("merged").distinct().collect()]
+        taken = set(runs)
+        complete = [name for name in runs if _exists(spark, f"{out_root.rstrip('/')}/{name}/_SUCCESS")]
+        done = listed.filter(F.col("merged").isin(complete)).select("folder", "file_name", "modified_at")
         drops = drops.join(done, ["folder", "file_name", "modified_at"], "left_anti")
     drops = drops.cache()
     result = {"merged": None}
     if drops.limit(1).count():
-        merged_path = f"{out_root.rstrip('/')}/payroll_{day}"
-        n = 0
-        while _exists(spark, merged_path if n == 0 else f"{merged_path}_{n}"):
+        name, n = f"payroll_{day}", 0
+        while name in taken or _exists(spark, f"{out_root.rstrip('/')}/{name}"):
             n += 1
-        merged_path = merged_path if n == 0 else f"{merged_path}_{n}"
+            name = f"payroll_{day}_{n}"
+        merged_path = f"{out_root.rstrip('/')}/{name}"
+        (drops.select("folder", "file_name", "modified_at", F.lit(name).alias("merged"))
+         .write.mode("append").partitionBy("merged").parquet(consumed_path))
+        if stop_after_list:
+            return result
         write_merged_csv(spark, merge_drops(drops), merged_path)
-        (drops.select("folder", "file_name", "modified_at", F.lit(day).alias("run_date"))
-         .write.mode("append").partitionBy("run_date").parquet(consumed_path))
         result["merged"] = merged_path
     drops.unpersist()
     result["archive_plan"] = build_archive_plan(files, as_of)

@@ -10,9 +10,12 @@ with its writes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from campusflow.functions.dates import as_timestamp, date_shift, shift_months, ts_lit
 from campusflow.functions.finance import (debit_credit, reject_reason, restriction,
                                           subsidiary)
 from campusflow.functions.text import code_key, concat_skip_null
@@ -24,6 +27,8 @@ from campusflow.sources.tables import read_table
 EXPORT_SOURCES = ("JL", "CG", "RC", "MS", "TP", "FA", "IV", "VD")
 # Posting statuses that mean the transaction has cleared.
 EXPORT_STATUSES = ("C", "Y")
+# First and last of the missed nightly runs that the catch-up makes good.
+CATCH_UP_FIRST, CATCH_UP_LAST = "2024-02-01 02:00:00", "2024-04-30 02:00:00"
 # Run time of the read-only queries; the job takes its own.
 FINANCE_AS_OF = "2024-11-15 10:00:00"
 
@@ -112,6 +117,49 @@ def build_transaction_rejects(trans: DataFrame) -> DataFrame:
             .filter(F.col("reason").isNotNull()).dropDuplicates(["appid"]))
 
 
+def daily_runs(first, last) -> list[dt.datetime]:
+    """Run times from ``first`` to ``last``, 24 hours apart."""
+    first, last = as_timestamp(first), as_timestamp(last)
+    return [first + dt.timedelta(days=k) for k in range((last - first).days + 1)] if first <= last else []
+
+
+def build_catch_up(trans: DataFrame, ledger: DataFrame, first, last) -> DataFrame:
+    """Journal lines that the daily runs from ``first`` to ``last`` export, each with the time of its run.
+
+    A run takes transactions older than itself, back to a month. So a transaction goes out
+    in the first run after it, and that run follows from its date without trying all runs.
+    """
+    runs = daily_runs(first, last)
+    if not runs:
+        runs = [as_timestamp(first)]
+        trans = trans.limit(0)
+    at = F.col("trans_dte")
+    in_reach = trans.filter((at >= ts_lit(shift_months(runs[0], -1))) & (at < ts_lit(runs[-1])))
+    new = unexported(mappable(distinct_by_key(export_rules(in_reach), "appid")), ledger)
+    days = F.when(at < ts_lit(runs[0]), F.lit(0)).otherwise(F.date_part(F.lit("DAY"), at - ts_lit(runs[0])).cast("int") + 1)
+    lines = journal_lines(new.withColumn("run_at", date_shift(ts_lit(runs[0]), "day", days)), extra=("run_at",))
+    return lines.select("tranid", "run_at", *JOURNAL_COLUMNS[1:])
+
+
+def build_account_statement(trans: DataFrame) -> DataFrame:
+    """Cleared transactions per person with the running balance after each.
+
+    Balances are summed per person and month, and the months' closing balances are carried
+    forward, so that an account with very many transactions is worked on month by month.
+    """
+    cleared = trans.filter(F.col("id_num").isNotNull() & code_in("encumb_gl_trans_st", EXPORT_STATUSES))
+    rows = (distinct_by_key(cleared.select("id_num", "appid", "trans_dte", "trans_desc", "trans_amt"), "appid")
+            .withColumn("month", F.trunc(F.col("trans_dte").cast("date"), "month")))
+    amount = F.coalesce(F.col("trans_amt"), F.lit(0)).cast("decimal(19,2)")
+    earlier = Window.partitionBy("id_num").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    opening = (rows.groupBy("id_num", "month").agg(F.sum(amount).alias("total"))
+               .select("id_num", "month", F.sum("total").over(earlier).alias("opening")))
+    so_far = Window.partitionBy("id_num", "month").orderBy("trans_dte", "appid").rowsBetween(Window.unboundedPreceding, 0)
+    balance = F.coalesce(F.col("opening"), F.lit(0)) + F.sum(amount).over(so_far)
+    return (rows.join(opening, ["id_num", "month"])
+            .select("id_num", "appid", "trans_dte", "trans_desc", "trans_amt", balance.cast("decimal(38,2)").alias("balance")))
+
+
 # ------------------------------------------------------------------ queries
 
 def student_charges_export(spark: SparkSession, root: str, as_of=FINANCE_AS_OF) -> DataFrame:
@@ -120,6 +168,16 @@ def student_charges_export(spark: SparkSession, root: str, as_of=FINANCE_AS_OF)
                                  read_table(spark, root, "charge_log"), as_of)
 
 
+def student_charges_catch_up(spark: SparkSession, root: str, first=CATCH_UP_FIRST, last=CATCH_UP_LAST) -> DataFrame:
+    """What the missed nightly exports from ``first`` to ``last`` would have sent, each line with its run."""
+    return build_catch_up(read_table(spark, root, "trans_hist"), read_table(spark, root, "charge_log"), first, last)
+
+
+def student_account_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Every student's cleared transactions with the balance after each."""
+    return build_account_statement(read_table(spark, root, "trans_hist"))
+
+
 def eligible_transactions(spark: SparkSession, root: str, as_of=FINANCE_AS_OF) -> DataFrame:
     """Transactions the export rules accept at ``as_of``, before the ledger."""
     rows = eligible(read_table(spark, root, "trans_hist"), as_of)

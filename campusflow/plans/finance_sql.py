@@ -123,3 +123,11 @@ FROM charge_log GROUP BY 1
 DISTINCT_TRANSACTIONS = """
 SELECT DISTINCT * FROM trans_hist
 """
+
+STUDENT_ACCOUNT_STATEMENT = """
+SELECT id_num, appid, trans_dte, trans_desc, trans_amt,
+       CAST(sum(coalesce(trans_amt, 0)) OVER (PARTITION BY id_num ORDER BY trans_dte, appid
+                                              ROWS UNBOUNDED PRECEDING) AS DECIMAL(38, 2)) AS balance
+FROM (SELECT DISTINCT ON (appid) * FROM trans_hist
+      WHERE id_num IS NOT NULL AND upper(rtrim(encumb_gl_trans_st)) IN ('C', 'Y'))
+"""

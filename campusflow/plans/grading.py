@@ -132,3 +132,17 @@ def grade_period_change_preview(spark: SparkSession, root: str, kind: int = GAP_
                           F.col("old_grade_period_close_date").alias("old_close"),
                           F.col("new_grade_period_open_date").alias("new_open"),
                           F.col("new_grade_period_close_date").alias("new_close"))
+
+
+def grade_period_repair_audit(spark: SparkSession, root: str, yr: str = GAP_YEAR, trm: str = GAP_TERM,
+                              subterm: str = GAP_SUBTERM, kind: int = GAP_KIND, change_user: str = CHANGE_USER,
+                              as_of=GRADING_AS_OF) -> DataFrame:
+    """Rows that the backfill adds or the date clearing changes, with the audit stamp each then carries.
+
+    Clearing leaves the stamp as it was, so those rows show who changed them before.
+    """
+    stamp = ["section_master_appid", "grade_period_def_appid", "change_user", "change_job", "change_time"]
+    added = grade_period_backfill(spark, root, yr, trm, subterm, kind, change_user=change_user, as_of=as_of)
+    cleared = _periods(spark, root).filter(clear_condition(kind))
+    return (added.select(F.lit("backfilled").alias("repair"), *stamp)
+            .unionByName(cleared.select(F.lit("cleared").alias("repair"), *stamp)))

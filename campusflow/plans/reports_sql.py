@@ -102,3 +102,11 @@ SELECT lower(trim(g)) AS group_name, count(DISTINCT samaccountname) AS members,
 FROM (SELECT samaccountname, enabled, unnest(memberof) AS g FROM directory_users)
 WHERE g IS NOT NULL GROUP BY 1
 """
+
+GRADE_PERIOD_REPAIR_AUDIT = f"""
+SELECT 'backfilled' AS repair, section_master_appid, grade_period_def_appid, change_user, change_job, change_time
+FROM ({GRADE_PERIOD_BACKFILL})
+UNION ALL
+SELECT 'cleared', section_master_appid, grade_period_def_appid, change_user, change_job, change_time
+FROM grade_periods WHERE grade_period_def_appid = 1 AND grade_period_close_date IS NOT NULL
+"""

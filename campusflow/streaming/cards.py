@@ -1,14 +1,13 @@
 """Card numbers kept current as credential pages arrive, in any order.
 
-The winner per person (highest credential id, then the latest copy of its
-page) is a streaming aggregation: Spark's state store keeps one winner per
-person across micro-batches, so a micro-batch costs what its own pages cost,
-not the size of the whole state. In update mode each micro-batch hands over
-only the people whose winner changed; those rows are stored under a folder
-named by the micro-batch id, in a fresh attempt folder that counts once
-committed, so a replayed micro-batch finds its rows and does nothing. The
-current cards are the best stored row per person, so an older credential
-never overwrites a newer one.
+The latest copy of each credential is a streaming aggregation: Spark's state
+store keeps one copy per credential id across micro-batches, so a micro-batch
+costs what its own pages cost, not the size of the whole state. In update mode
+each micro-batch hands over only the credentials that changed; those rows are
+stored under a folder named by the micro-batch id, in a fresh attempt folder
+that counts once committed, so a replayed micro-batch finds its rows and does
+nothing. The current cards are picked per person from the latest copies, so a
+card that moved to another facility or person no longer counts for the old one.
 """
 
 from __future__ import annotations
@@ -16,58 +15,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.operators.ledger import committed_children, read_committed, write_attempt
-from campusflow.plans.identity import FACILITY
+from campusflow.operators.ledger import committed_attempt, committed_children, read_committed, write_attempt
+from campusflow.plans.identity import FACILITY, build_prox_updates
 from campusflow.session import work_dir
 from campusflow.sources.landed import CREDENTIAL_RECORD, in_folder, page_records
 from campusflow.sources.tables import read_table
 from campusflow.streaming.sources import table_stream
 
-def candidates(pages: DataFrame, people: DataFrame, facility: str) -> DataFrame:
-    """Per person in ``people``, the best credential copy found in these pages."""
-    recs = page_records(in_folder(pages, "api/credentials"), CREDENTIAL_RECORD)
-    ext = F.col("r.user.externalId")
-    usable = (recs.filter((F.col("r.card.facilityCode") == F.lit(facility)) & ext.isNotNull()
-                          & (F.trim(ext) != ""))
-              .select(F.trim(ext).try_cast("bigint").alias("id_num"), F.col("r.id").alias("credential_id"),
-                      F.col("r.card.cardId").alias("prox_id"), "modified_at", "file_id",
-                      F.col("pos").cast("int").alias("pos"))
-              .filter(F.col("id_num").isNotNull()))
-    return usable.join(people.select("id_num"), "id_num", "left_semi")
+COPY = "credential_id bigint, card_id string, facility_code string, external_id string, modified_at timestamp_ntz, file_id bigint, pos int"
 
 
-WINNER = ["credential_id", "prox_id", "modified_at", "file_id", "pos"]
-ORDER = ["credential_id", "modified_at", "file_id", "pos"]
+def credential_copies(pages: DataFrame) -> DataFrame:
+    """Every credential copy found in these pages."""
+    recs = page_records(in_folder(pages, "api/credentials"), CREDENTIAL_RECORD)
+    return recs.select(F.col("r.id").alias("credential_id"), F.col("r.card.cardId").alias("card_id"),
+                       F.col("r.card.facilityCode").alias("facility_code"), F.col("r.user.externalId").alias("external_id"),
+                       "modified_at", "file_id", F.col("pos").cast("int").alias("pos"))
 
 
-def best_per_person(rows: DataFrame) -> DataFrame:
-    """One row per person: the greatest credential by (credential id, page time, file, position)."""
-    return (rows.groupBy("id_num")
-            .agg(F.max_by(F.struct(*WINNER), F.struct(*ORDER)).alias("w"))
-            .select("id_num", "w.*"))
+def latest_copies(copies: DataFrame) -> DataFrame:
+    """One row per credential: its copy from the latest page (page time, then file, then position)."""
+    copy = F.struct(*[c for c in copies.columns if c != "credential_id"])
+    return (copies.groupBy("credential_id").agg(F.max_by(copy, F.struct("modified_at", "file_id", "pos")).alias("c"))
+            .select("credential_id", "c.*"))
 
 
 def card_batch_writer(spark: SparkSession, state_root: str):
     def write(changed: DataFrame, epoch: int) -> None:
-        if f"{epoch:012d}" in committed_children(spark, state_root, "v="):
-            return
-        write_attempt(changed, f"{state_root}/v={epoch:012d}")
+        path = f"{state_root}/v={epoch:012d}"
+        if committed_attempt(spark, path) is None:
+            write_attempt(changed, path)
 
     return write
 
 
-def current_cards(spark: SparkSession, state_root: str) -> DataFrame:
+def current_cards(spark: SparkSession, state_root: str, people: DataFrame, facility: str = FACILITY) -> DataFrame:
+    """Per person in ``people``, the highest credential at the facility among the latest copies."""
     versions = committed_children(spark, state_root, "v=")
-    if not versions:
-        return spark.createDataFrame([], "id_num bigint, credential_id bigint, prox_id string")
-    changes = read_committed(spark, state_root, "v=", versions)
-    return best_per_person(changes).select("id_num", "credential_id", "prox_id")
+    copies = read_committed(spark, state_root, "v=", versions) if versions else spark.createDataFrame([], COPY)
+    creds = latest_copies(copies).filter(F.col("facility_code") == F.lit(facility))
+    return build_prox_updates(creds, people).select("id_num", "credential_id", F.col("new_prox_id").alias("prox_id"))
 
 
-def run_card_stream(spark: SparkSession, stream: DataFrame, people: DataFrame, state_root: str,
-                    checkpoint: str, facility: str = FACILITY):
-    winners = best_per_person(candidates(stream, people, facility))
-    query = (winners.writeStream.outputMode("update").foreachBatch(card_batch_writer(spark, state_root))
+def run_card_stream(spark: SparkSession, stream: DataFrame, state_root: str, checkpoint: str):
+    """Take in the credential pages that are available."""
+    query = (latest_copies(credential_copies(stream)).writeStream.outputMode("update")
+             .foreachBatch(card_batch_writer(spark, state_root))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return query
@@ -76,6 +69,5 @@ def run_card_stream(spark: SparkSession, stream: DataFrame, people: DataFrame, s
 def card_sync_stream(spark: SparkSession, root: str, facility: str = FACILITY) -> DataFrame:
     """Stream landed pages through the card-field sync and return the current cards."""
     state = work_dir(spark, "card_stream")
-    run_card_stream(spark, table_stream(spark, root, "landed_files"), read_table(spark, root, "name_master"),
-                    f"{state}/state", f"{state}/checkpoint", facility)
-    return current_cards(spark, f"{state}/state")
+    run_card_stream(spark, table_stream(spark, root, "landed_files"), f"{state}/state", f"{state}/checkpoint")
+    return current_cards(spark, f"{state}/state", read_table(spark, root, "name_master"), facility)

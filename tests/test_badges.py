@@ -12,6 +12,14 @@ def test_badge_export_matches_reference_sql(spark, data_dir, sf):
     assert_same(badges.badge_export(spark, root), root, badges_sql.BADGE_EXPORT)
 
 
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_expired_access_matches_reference_sql(spark, data_dir, sf):
+    root = f"{data_dir}/{sf}"
+    assert_same(badges.badge_access_expired(spark, root), root, badges_sql.BADGE_ACCESS_EXPIRED)
+    requests = badges.badge_access_requests(spark, root)
+    assert requests.select("request_key").distinct().count() == requests.count()
+
+
 def _t(day, hour=0):
     return dt.datetime(2024, 2, day, hour)
 

@@ -144,6 +144,29 @@ def test_payroll_transfer_rerun_adds_nothing(spark, sf001, tmp_path):
     assert actions <= {"archive", "discard"}
 
 
+def test_payroll_transfer_survives_a_crash(spark, sf001, tmp_path):
+    files = spark.read.parquet(f"{sf001}/landed_files.parquet")
+    out = str(tmp_path / "payroll")
+    assert fl.run_payroll_transfer(spark, files, out, "2024-10-12", stop_after_list=True)["merged"] is None
+    merged = fl.transfer_payroll(spark, sf001, out, "2024-10-12")
+    assert fl.case_sensitive(spark).read.option("header", "true").csv(merged).count() == fl.payroll_consolidate(spark, sf001).count()
+    assert fl.transfer_payroll(spark, sf001, out, "2024-10-13") is None
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_payroll_outcomes(spark, data_dir, sf):
+    root = f"{data_dir}/{sf}"
+    files = spark.read.parquet(f"{root}/landed_files.parquet").where("folder in ('payroll/incoming', 'payroll/archive')")
+    rows = fl.payroll_transfer_run(spark, root).collect()
+    assert len(rows) == files.count()
+    assert sum(r.rows_merged for r in rows) == fl.payroll_consolidate(spark, root).count()
+    held = {r.file_name for r in rows if r.folder.endswith("archive")}
+    archived = [r.archive_name for r in rows if r.status == "archived"]
+    assert len(set(archived)) == len(archived) and not held & set(archived)
+    assert {r.archive_name for r in rows if r.status == "discarded"} <= held | set(archived)
+    assert fl.transfer_outcomes(files.where("folder = 'payroll/archive'"), "2024-10-12").count() == 0
+
+
 def test_files_at_reads_a_drop_folder(spark, tmp_path):
     # Made-up payroll drops with different column orders, a blank line and a quoted comma.
     inbox = tmp_path / "payroll" / "incoming"

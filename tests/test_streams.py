@@ -1,8 +1,13 @@
+import datetime as dt
+import json
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from campusflow.__main__ import run
+from campusflow.operators import ledger
 from campusflow.operators.changes import read_latest, table_versions, write_next_version
 from campusflow.operators.ledger import (ChargeExport, committed_attempt, committed_children, read_committed,
                                          write_attempt)
@@ -125,9 +130,59 @@ def test_card_stream_order_does_not_matter(spark, sf001, tmp_path):
     src = str(tmp_path / "src")
     _write_parts(files, src, (F.lit(1000) - F.col("file_id")).cast("int") % 3)
     state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
-    run_card_stream(spark, part_stream(spark, src, files.schema), people, state, ckpt)
-    run_card_stream(spark, part_stream(spark, src, files.schema), people, state, ckpt)
-    got = _bag(current_cards(spark, state))
+    run_card_stream(spark, part_stream(spark, src, files.schema), state, ckpt)
+    run_card_stream(spark, part_stream(spark, src, files.schema), state, ckpt)
+    got = _bag(current_cards(spark, state, people))
     creds = identity.facility_credentials(files)
     want = _bag(identity.build_prox_updates(creds, people).select("id_num", "credential_id", "new_prox_id"))
     assert got == want
+
+
+def test_card_stream_follows_moved_and_reassigned_cards(spark, tmp_path):
+    # Made-up credentials: 1 moves to another facility, 2 goes from person 8 to person 9.
+    def page(file_id, *creds):
+        data = [{"id": i, "card": {"cardId": f"c{i}", "facilityCode": place}, "user": {"id": i, "externalId": who}} for i, place, who in creds]
+        return file_id, "api/credentials", f"page{file_id}.json", 1, dt.datetime(2024, 1, file_id), json.dumps({"data": data})
+
+    schema = "file_id bigint, folder string, file_name string, size_bytes bigint, modified_at timestamp_ntz, content string"
+    people = spark.createDataFrame([(7, None), (8, None), (9, None)], "id_num bigint, prox_id string")
+    here = identity.FACILITY
+    src, state, ckpt = (str(tmp_path / x) for x in ("src", "state", "ckpt"))
+    pages = [page(1, (1, here, "7"), (2, here, "8")), page(2, (1, "other", "7"), (2, here, "9"))]
+    for one in pages:
+        spark.createDataFrame([one], schema).coalesce(1).write.mode("append").parquet(src)
+        run_card_stream(spark, part_stream(spark, src, spark.read.parquet(src).schema), state, ckpt)
+    got = [tuple(r) for r in current_cards(spark, state, people).collect()]
+    assert got == [(9, 2, "c2")]
+    want = identity.build_prox_updates(identity.facility_credentials(spark.createDataFrame(pages, schema)), people)
+    assert [(r.id_num, r.credential_id, r.new_prox_id) for r in want.collect()] == got
+
+
+def test_export_crash_before_batch_keeps_rejects(spark, sf001, tmp_path, monkeypatch):
+    trans = spark.read.parquet(f"{sf001}/trans_hist.parquet")
+    log = spark.read.parquet(f"{sf001}/charge_log.parquet")
+    job = ChargeExport(spark, str(tmp_path / "state"))
+
+    def broken(df, path):
+        if "/batches/" in path:
+            raise OSError("disk gone")
+        return write_attempt(df, path)
+
+    monkeypatch.setattr(ledger, "write_attempt", broken)
+    with pytest.raises(OSError):
+        job.run(trans, log, AS_OF, batch_id="1")
+    monkeypatch.undo()
+    assert job.run(trans, log, AS_OF, batch_id="1")["rows"] > 0
+    rejects = finance.build_transaction_rejects(finance.eligible(trans, AS_OF))
+    assert job.read("rejects", ["1"]).count() == rejects.count()
+
+
+def test_command_line_export_sends_once(spark, sf001, tmp_path):
+    state = str(tmp_path / "state")
+    first, last = "2024-03-01 02:00:00", "2024-03-03 02:00:00"
+    exports = ledger.export_charges(spark, sf001, state, first, last)
+    assert len(exports) == 3
+    sent = _bag(ChargeExport(spark, state).exported())
+    assert sent == _bag(finance.student_charges_catch_up(spark, sf001, first, last).drop("run_at"))
+    run(spark, "export_charges", sf001, state, params={"as_of": first, "last": last})
+    assert _bag(ChargeExport(spark, state).exported()) == sent
