@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from campusflow.llm.licence_texts import KNOWN
 
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©|all rights reserved)[^\n]*$"
+#: Lines that name a holder. A wrapped sentence may start a line with "copyright notice" or an item with "(c)"; those stay.
+COPYRIGHT_LINE = (r"(?m)^[^\p{L}\p{N}\n]*(?:copyright(?!\s+(?:notices?|holders?|owners?|laws?|licen[cs]es?|statements?|interests?|and|or)\b)"
+                  r"|\(c\)(?=[^\n]*\d{4})|©|all rights reserved)[^\n]*$")
 NOTICE = r"licen[cs]e|spdx|public domain"
 LONGEST_NOTICE = 1000
 #: Spellings that licence texts use for one another, the plain one last.

@@ -1,6 +1,8 @@
 """Licence digests of changed copies, notices in documents, and odd texts."""
 
-from campusflow.llm.licence_texts import MIT
+import textwrap
+
+from campusflow.llm.licence_texts import BSD_2, BSD_3, MIT
 from campusflow.llm.licences import document_licences, known_digests, scan_licences
 
 
@@ -20,3 +22,12 @@ def test_every_document(spark, sf001):
                "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0-only"}
     got = {r.doc_id: r.notices for r in document_licences(spark, sf001).collect()}
     assert got == {d: sorted({notices[line] for line in t.split("\n") if line in notices}) for d, t in docs.items()} and any(got.values())
+
+
+def test_line_width_does_not_matter(spark):
+    holder = "Copyright (c) 2021, A. Author\nAll rights reserved.\n\n"  # made up
+    wrapped = [(k, name, holder + "\n".join(textwrap.wrap(text, width))) for k, (name, text, width) in enumerate(
+        (name, text, width) for name, text in (("BSD-3-Clause", BSD_3), ("BSD-2-Clause", BSD_2), ("MIT", MIT)) for width in range(40, 100, 3))]
+    docs = spark.createDataFrame([(k, text) for k, _, text in wrapped], "doc_id long, text string")
+    found = {r.doc_id: r.license_id for r in scan_licences(docs, known_digests(spark)).collect()}
+    assert found == {k: name for k, name, _ in wrapped}
