@@ -4,11 +4,13 @@
     spark-submit campusflow/__main__.py JOB ROOT OUT ...
     python -m campusflow export_charges ROOT STATE --param as_of=TIME [--param last=TIME]
     python -m campusflow transfer_payroll ROOT STATE --param as_of=DATE
+    python -m campusflow write_course_feed ROOT FOLDER --param as_of=TIME
 
 ROOT holds one ``<table>.parquet`` per table. OUT must not exist yet: the
 result is written there as CSV (with the receiving systems' conventions) or
-Parquet. The last two send or merge data and log it under STATE, which is kept from
-run to run, so that nothing is sent or merged twice. ``--param`` passes keyword arguments as text, such as
+Parquet. ``export_charges`` and ``transfer_payroll`` send or merge data and log it under STATE,
+which is kept from run to run, so that nothing is sent or merged twice. Jobs named ``write_...`` store
+files with the labels that the receiving system expects; ``write_course_feed`` keeps its folder from run to run. ``--param`` passes keyword arguments as text, such as
 ``--param as_of=2024-11-15`` or ``--param session=2024FA``; numbers are
 converted. Without ``--master`` the master comes from spark-submit.
 """
@@ -19,7 +21,7 @@ import argparse
 import sys
 
 from campusflow.operators.ledger import export_charges
-from campusflow.plans import badges, course_feed, directory, files, finance, grading, housing, identity, pages
+from campusflow.plans import badges, course_feed, course_feed_files, directory, files, finance, grading, housing, identity, pages
 from campusflow.session import build_session
 from campusflow.sources.sinks import csv_sink
 from campusflow.sources.tables import source_table_read
@@ -59,6 +61,7 @@ JOBS = {
     "group_sizes": directory.group_sizes,
     "access_users_scan": identity.access_users_scan,
     "access_credentials_scan": identity.access_credentials_scan,
+    "access_user_page_rejects": identity.access_user_page_rejects,
     "access_users_page": identity.access_users_page,
     "access_users_page_after": identity.access_users_page_after,
     "latest_card_per_email": identity.latest_card_per_email,
@@ -96,8 +99,16 @@ JOBS = {
     "source_table_read": source_table_read,
 }
 
-# Jobs that keep a state folder, to which each run adds.
-RUNS = {"export_charges": export_charges, "transfer_payroll": files.transfer_payroll}
+# Jobs that write their own files or keep a state folder, to which each run adds.
+RUNS = {
+    "export_charges": export_charges,
+    "transfer_payroll": files.transfer_payroll,
+    "write_badge_import": badges.write_badge_import,
+    "write_card_sync": identity.write_card_sync,
+    "write_contact_list": directory.write_contact_list,
+    "write_course_feed": course_feed_files.write_course_feed,
+    "write_housing_report": housing.write_housing_report,
+}
 
 
 def _value(text: str):

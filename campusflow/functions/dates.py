@@ -54,10 +54,6 @@ def date_shift(col, unit: str, n) -> Column:
     return F.timestamp_add(unit.upper(), amount, col)
 
 
-def format_date(col, pattern: str) -> Column:
-    return F.date_format(col, pattern)
-
-
 def filename_date(name) -> Column:
     """The yyyyMMdd date in the 8 characters before a 4-character extension."""
     name = F.col(name) if isinstance(name, str) else name

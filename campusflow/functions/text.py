@@ -30,68 +30,16 @@ def email_key(col) -> Column:
     return F.when(k != "", k)
 
 
-def null_default(a, b) -> Column:
-    """``ISNULL(a, b)``: the fallback is cast to the first argument's type first."""
-    return F.coalesce(_c(a), _c(b).cast("string"))
-
-
 def concat_skip_null(*cols) -> Column:
     """``CONCAT``: NULL parts count as empty text."""
     return F.concat_ws("", *[_c(c) for c in cols])
 
 
-def concat_strict(*cols) -> Column:
-    """String ``+``: any NULL part makes the result NULL."""
-    return F.concat(*[_c(c) for c in cols])
-
-
-def trim_right(col) -> Column:
-    return F.rtrim(_c(col))
-
-
-def lower_case(col) -> Column:
-    return F.lower(_c(col))
-
-
 def is_numeric(col) -> Column:
     """Whether the trimmed text is a plain number; NULL counts as not numeric."""
     return F.coalesce(F.trim(_c(col)).rlike(NUMBER_PATTERN), F.lit(False))
 
 
-def any_nonblank(*cols) -> Column:
-    """True when any column has text once trailing spaces are removed."""
-    total = None
-    for c in cols:
-        n = F.length(F.rtrim(F.coalesce(_c(c).cast("string"), F.lit(""))))
-        total = n if total is None else total + n
-    return total > 0
-
-
-def case_map(col, mapping: dict, default=None) -> Column:
-    """Searched CASE over literal values; unmatched values take ``default``."""
-    col = _c(col)
-    expr = None
-    for key, value in mapping.items():
-        expr = (F.when(col == F.lit(key), F.lit(value)) if expr is None
-                else expr.when(col == F.lit(key), F.lit(value)))
-    otherwise = default if isinstance(default, Column) else F.lit(default)
-    return otherwise if expr is None else expr.otherwise(otherwise)
-
-
-def fixed_segment(col, start: int, length: int) -> Column:
-    """Characters ``start`` (1-based) to ``start + length - 1``; '' past the end."""
-    return F.substring(_c(col), start, length)
-
-
 def collapse_spaces(col) -> Column:
     """Trim and turn every run of whitespace into one space."""
     return F.regexp_replace(F.trim(_c(col)), r"\s+", " ")
-
-
-def clean_text(col, corrections: dict | None = None) -> Column:
-    """Trimmed, collapsed, capitalised name with known misspellings fixed."""
-    base = F.initcap(collapse_spaces(col))
-    if not corrections:
-        return base
-    table = F.create_map(*[F.lit(x) for kv in corrections.items() for x in kv])
-    return F.coalesce(F.try_element_at(table, base), base)

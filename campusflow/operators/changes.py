@@ -8,7 +8,6 @@ reading. Previews list exactly the rows a change would touch.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,19 +26,6 @@ def update_where(table: DataFrame, cond: Column, assignments: dict) -> DataFrame
     return table.withColumns(changed).select(*table.columns)
 
 
-def update_from(table: DataFrame, source: DataFrame, key: str, cols: dict) -> DataFrame:
-    """Keyed overwrite from ``source`` (one row per key); never inserts rows.
-
-    ``cols`` maps target column to source column.
-    """
-    src = source.select(F.col(key), F.lit(True).alias("_hit"),
-                        *[F.col(s).alias(f"_new_{t}") for t, s in cols.items()])
-    out = table.join(src, key, "left")
-    for t in cols:
-        out = out.withColumn(t, F.when(F.col("_hit"), F.col(f"_new_{t}")).otherwise(F.col(t)))
-    return out.select(*table.columns)
-
-
 def change_preview(table: DataFrame, cond: Column, assignments: dict, keep: list[str]) -> DataFrame:
     """Rows an :func:`update_where` would change, with old and new values.
 
@@ -56,13 +42,6 @@ def change_preview(table: DataFrame, cond: Column, assignments: dict, keep: list
     return table.filter(hit & differs).select(*cols)
 
 
-def diff_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Rows present in one version but not the other, as a bag difference."""
-    removed = before.exceptAll(after).withColumn("change", F.lit("removed"))
-    added = after.exceptAll(before).withColumn("change", F.lit("added"))
-    return removed.unionByName(added)
-
-
 # ------------------------------------------------------------ versioned tables
 
 def _fs(spark: SparkSession, path: str):
@@ -103,7 +82,3 @@ def write_next_version(spark: SparkSession, df: DataFrame, table_root: str) -> s
     path = f"{table_root.rstrip('/')}/v={(versions[-1] + 1) if versions else 0}"
     df.write.mode("errorifexists").parquet(path)
     return path
-
-
-def union_all(dfs: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), dfs)

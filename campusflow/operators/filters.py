@@ -35,23 +35,6 @@ def before_period(df: DataFrame, ts: str, as_of, months: int = 1) -> DataFrame:
     return df.filter(F.col(ts) < ts_lit(shift_months(as_of, -months)))
 
 
-def not_expired(end: str, as_of) -> Column:
-    """End is NULL or not before ``as_of``."""
-    return F.col(end).isNull() | (F.col(end) >= ts_lit(as_of))
-
-
 def code_in(col: str, codes) -> Column:
     """Code membership ignoring case and trailing spaces; NULL is not a member."""
     return code_key(col).isin(*[c.upper() for c in codes])
-
-
-def param_filter(df: DataFrame, col: str, value) -> DataFrame:
-    """Column equals a run-time parameter (codes compared normalised), or is NULL."""
-    return df.filter(code_key(col) == F.lit(str(value).upper().rstrip()) | F.col(col).isNull())
-
-
-def split_blank_keys(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """(rows with a usable key, rows whose key is NULL or blank with a reason)."""
-    reason = F.when(F.col(key).isNull(), F.lit("null")).when(F.trim(F.col(key)) == "", F.lit("blank"))
-    tagged = df.withColumn("reason", reason)
-    return tagged.filter(F.col("reason").isNull()).drop("reason"), tagged.filter(F.col("reason").isNotNull())

@@ -26,13 +26,6 @@ def key_names(cols=SECTION_KEY, prefix: str = "k_") -> list[str]:
     return [f"{prefix}{c}" for c in cols]
 
 
-def join_on_codes(left: DataFrame, right: DataFrame, how: str, cols=SECTION_KEY,
-                  right_prefix: str = "k_") -> DataFrame:
-    """Join on normalised code columns present as ``k_*`` on both sides."""
-    keys = key_names(cols, right_prefix)
-    return left.join(right, on=keys, how=how)
-
-
 def join_not_in(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame:
     """``left_key NOT IN (SELECT right_key FROM right)`` with SQL's NULL rules.
 
@@ -49,10 +42,3 @@ def join_not_in(left: DataFrame, left_key: str, right: DataFrame, right_key: str
         return left.filter(F.lit(False))
     return left.filter(F.col(left_key).isNotNull()).join(
         r, left[left_key] == F.col("_nk"), "left_anti")
-
-
-def lookup_first(left: DataFrame, right: DataFrame, key: str, order: list[str], cols: list[str]) -> DataFrame:
-    """At most one right row per key (the greatest by ``order``), left joined."""
-    pick = (right.groupBy(key).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_m"))
-            .select(key, "_m.*"))
-    return left.join(pick, key, "left")

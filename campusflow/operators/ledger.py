@@ -32,6 +32,7 @@ from campusflow.functions.dates import as_timestamp, ts_lit
 from campusflow.functions.finance import reject_reason
 from campusflow.plans.finance import JOURNAL_COLUMNS, daily_runs, eligible, journal_lines, mappable, unexported
 from campusflow.plans.files import retention_plan
+from campusflow.session import stored
 from campusflow.sources.sinks import csv_sink
 from campusflow.sources.tables import read_table
 
@@ -170,10 +171,10 @@ class ChargeExport:
         ts = as_timestamp(as_of)
         batch_id = batch_id or f"{ts:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
         ledger = self.ledger(start_ledger)
-        candidates = eligible(trans, as_of)
+        candidates = stored(eligible(trans, as_of), "charge-candidates")
         rejects = (candidates.select("appid", "acct_cde", reject_reason("acct_cde").alias("reason"))
                    .filter(F.col("reason").isNotNull()))
-        new = unexported(mappable(candidates), ledger, bound_ledger=True)
+        new = unexported(mappable(candidates), ledger, ids_within=candidates)
         lines = journal_lines(new, extra=("trans_dte",))
         # Rejects go first: once the batch is committed, a restart only completes the ledger.
         write_attempt(rejects, self.path("rejects", batch_id))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,11 +36,6 @@ def string_agg(df: DataFrame, keys: list[str], values: Column, sep: str = ", ")
     return pairs.select(*keys, F.when(F.size("_p") > 0, F.array_join(items, sep)).alias("sports"))
 
 
-def date_envelope(df: DataFrame, key: str, begin: str, end: str) -> DataFrame:
-    """Earliest begin and latest end per key in one aggregate."""
-    return df.groupBy(key).agg(F.min(begin).alias("first_start"), F.max(end).alias("last_end"))
-
-
 def partition_count(df: DataFrame, col: Column, name: str) -> DataFrame:
     """Group size beside each row; a NULL group counts 0.
 
@@ -55,17 +49,6 @@ def partition_count(df: DataFrame, col: Column, name: str) -> DataFrame:
     return joined.withColumn(name, F.coalesce(F.col(name), F.lit(0))).drop("_pc_key")
 
 
-def last_wins(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """One row per key: the greatest by ``order`` (a total order over the rows)."""
-    cols = [c for c in df.columns if c not in keys]
-    return (df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_w"))
-            .select(*keys, "_w.*"))
-
-
-def sort_rows(df: DataFrame, keys: list[str], nulls_first: bool = True) -> DataFrame:
-    return df.orderBy(*[(F.asc_nulls_first(k) if nulls_first else F.asc_nulls_last(k)) for k in keys])
-
-
 def page_slice(df: DataFrame, order: list, offset: int, limit: int) -> DataFrame:
     """Rows ``offset + 1`` to ``offset + limit`` of the ordering."""
     out = df.orderBy(*order)
@@ -85,11 +68,6 @@ def page_after(df: DataFrame, key: str, after, limit: int) -> DataFrame:
     return rows.orderBy(F.col(key)).limit(limit)
 
 
-def union_by_name(*dfs: DataFrame) -> DataFrame:
-    """Bag union aligned by column name; missing columns become NULL."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
-
-
 def outcome_counts(results: DataFrame, kind: str, outcome: str) -> DataFrame:
     """Attempted, succeeded, duplicate and failed counts per kind."""
     o = F.col(outcome)

@@ -17,7 +17,7 @@ from campusflow.functions.text import code_key
 from campusflow.operators.joins import with_code_keys
 from campusflow.plans.course_feed import COURSE_FEED_AS_OF, envelopes_of
 from campusflow.sources.landed import access_credentials
-from campusflow.sources.sinks import request_outbox
+from campusflow.sources.sinks import csv_sink, request_outbox
 from campusflow.sources.tables import read_table
 
 # Days before the first section start that a badge becomes valid.
@@ -29,6 +29,12 @@ CARD_FORMAT = "SAMPLE"
 USE_FOR_GATEWAY = "TRUE"
 FACILITY_CODE = 0
 
+# Column labels of the access system's import file.
+BADGE_HEADERS = {"first_name": "First Name", "last_name": "Last Name", "email": "email",
+                 "remote_unlock": "Remote unlock", "external_id": "External ID", "card_id": "Card ID",
+                 "card_type": "Card Type", "card_format": "Card Format", "use_for_gateway": "Use for gateway",
+                 "facility_code": "Facility code"}
+
 TERM_KEY = ("yr_cde", "trm_cde")
 
 
@@ -94,3 +100,9 @@ def badge_export(spark: SparkSession, root: str, as_of=COURSE_FEED_AS_OF,
                             as_of, lead_days)
     return (badge_rows(tables["name_master"], holders)
             .orderBy(F.asc_nulls_first("last_name"), F.asc("external_id")))
+
+
+def write_badge_import(spark: SparkSession, root: str, out_path: str, as_of=COURSE_FEED_AS_OF,
+                       lead_days: int = BADGE_LEAD_DAYS) -> str:
+    """Write the badge import file as CSV with the access system's column labels."""
+    return csv_sink(badge_export(spark, root, as_of, lead_days), out_path, headers=BADGE_HEADERS)

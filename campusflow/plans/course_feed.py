@@ -18,8 +18,6 @@ from campusflow.functions.text import code_key, concat_skip_null, is_numeric
 from campusflow.operators.filters import active_window, contains_instant
 from campusflow.operators.joins import SECTION_KEY, key_names, with_code_keys
 from campusflow.operators.relational import partition_count
-from campusflow.session import work_dir
-from campusflow.sources.sinks import extract_bundle, read_csv_output
 from campusflow.sources.tables import read_table
 
 # Run time of the course feed used by the registered queries.
@@ -206,13 +204,16 @@ def student_enrollments_extract(spark: SparkSession, root: str, as_of=COURSE_FEE
                                               "year_terms"), as_of)
 
 
-def instructor_assignments_extract(spark: SparkSession, root: str, as_of=COURSE_FEED_AS_OF) -> DataFrame:
+def instructor_assignments_extract(spark: SparkSession, root: str, as_of=COURSE_FEED_AS_OF,
+                                   placeholder: int = PLACEHOLDER_INSTRUCTOR,
+                                   mailbox: str = PLACEHOLDER_MAILBOX) -> DataFrame:
     """Lead instructor email of each current section (7-day lag)."""
     return build_instructor_assignments(*_tables(spark, root, "section_master", "name_master",
-                                                 "year_terms"), as_of)
+                                                 "year_terms"), as_of, placeholder, mailbox)
 
 
-def course_feed_extracts(spark: SparkSession, root: str, as_of=COURSE_FEED_AS_OF) -> dict:
+def course_feed_extracts(spark: SparkSession, root: str, as_of=COURSE_FEED_AS_OF,
+                         placeholder: int = PLACEHOLDER_INSTRUCTOR, mailbox: str = PLACEHOLDER_MAILBOX) -> dict:
     """The seven extracts for one run date, keyed by file name."""
     return {
         "students": students_extract(spark, root, as_of),
@@ -221,32 +222,10 @@ def course_feed_extracts(spark: SparkSession, root: str, as_of=COURSE_FEED_AS_OF
         "terms": terms_extract(spark, root, as_of),
         "course_sections": course_sections_extract(spark, root, as_of),
         "student_enrollments": student_enrollments_extract(spark, root, as_of),
-        "instructor_assignments": instructor_assignments_extract(spark, root, as_of),
+        "instructor_assignments": instructor_assignments_extract(spark, root, as_of, placeholder, mailbox),
     }
 
 
-def write_course_feed(spark: SparkSession, root: str, out_root: str, as_of=COURSE_FEED_AS_OF) -> dict:
-    """Write all seven extracts as CSV folders under ``out_root``; returns name -> path."""
-    order = {"students": ["last_name"]}
-    return extract_bundle(course_feed_extracts(spark, root, as_of), out_root, HEADERS, order)
-
-
-def course_feed_bundle(spark: SparkSession, root: str, as_of=COURSE_FEED_AS_OF) -> DataFrame:
-    """Write the bundle to a fresh run folder and report the rows in each file.
-
-    Each run writes a new folder, which replaces the previous run's files for
-    the consumer; the counts are read back from the written files.
-    """
-    out_root = work_dir(spark, "course_feed")
-    paths = write_course_feed(spark, root, out_root, as_of)
-    counts = None
-    for name, path in paths.items():
-        one = read_csv_output(spark, path).agg(F.count(F.lit(1)).alias("row_count")) \
-            .select(F.lit(name).alias("extract"), "row_count")
-        counts = one if counts is None else counts.unionByName(one)
-    return counts
-
-
 def active_sections(spark: SparkSession, root: str, as_of=COURSE_FEED_AS_OF,
                     lead_days: int = LEAD_DAYS, lag_days: int = LAG_DAYS) -> DataFrame:
     """Sections active around the run date for a lead and lag in days."""

@@ -85,29 +85,30 @@ def journal_lines(trans: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def unexported(candidates: DataFrame, ledger: DataFrame, bound_ledger: bool = False) -> DataFrame:
+def unexported(candidates: DataFrame, ledger: DataFrame, ids_within: DataFrame | None = None) -> DataFrame:
     """Candidates whose appid has no ledger row.
 
     The ledger is not pruned by date: an id exported once stays exported even
     if its transaction is later re-dated into the window.
 
-    With ``bound_ledger`` the ledger is first limited to the candidates' id
-    range, read by one small aggregate job. Ledger rows outside that range can
+    With ``ids_within``, rows that include all candidates, the ledger is first limited
+    to their id range, read by one small aggregate job. Ledger rows outside that range can
     never match, so the answer is the same; but transaction ids grow with time
     and the ledger is appended run by run, so for a one-month window the scan
     skips nearly every Parquet row group and the anti join shuffles only the
     recent part of the ledger instead of every id ever exported.
     """
     ids = ledger.select(F.col("tranid").alias("appid"))
-    if bound_ledger:
-        low, high = candidates.agg(F.min("appid"), F.max("appid")).first()
+    if ids_within is not None:
+        low, high = ids_within.agg(F.min("appid"), F.max("appid")).first()
         ids = ids.filter(F.col("appid").between(low, high) if low is not None else F.lit(False))
     return candidates.join(ids, "appid", "left_anti")
 
 
 def build_student_charges(trans: DataFrame, ledger: DataFrame, as_of) -> DataFrame:
     """The journal lines a run at ``as_of`` exports, ordered by job time."""
-    new = unexported(mappable(eligible(trans, as_of)), ledger, bound_ledger=True)
+    accepted = export_rules(trailing_period(trans, "trans_dte", as_of))
+    new = unexported(mappable(distinct_by_key(accepted, "appid")), ledger, ids_within=accepted)
     return journal_lines(new).orderBy("JOB_TIME", "tranid")
 
 

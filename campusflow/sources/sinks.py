@@ -9,14 +9,9 @@ it did not create in the same run.
 
 from __future__ import annotations
 
-import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campusflow.functions.dates import as_timestamp
-
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -54,29 +49,6 @@ def read_csv_output(spark, path: str) -> DataFrame:
             .option("multiLine", "true").csv(path))
 
 
-def dated_folder(root: str, prefix: str, as_of) -> str:
-    """``<root>/<prefix>_<yyyyMMdd>``: exports are named by their run date."""
-    return f"{root.rstrip('/')}/{prefix}_{as_timestamp(as_of):%Y%m%d}"
-
-
-def extract_bundle(extracts: dict, root: str, headers: dict | None = None,
-                   order_by: dict | None = None, parallel: int | None = None) -> dict:
-    """Write each named extract to ``<root>/<name>``; returns name -> path.
-
-    The extracts are independent Spark jobs. They are submitted together from
-    ``parallel`` driver threads (all at once by default), so the scheduler runs
-    their stages side by side instead of leaving executors idle while one small
-    extract finishes. Any failure is raised once all submitted writes end.
-    """
-    def write(item):
-        name, df = item
-        return name, csv_sink(df, f"{root.rstrip('/')}/{name}",
-                              (order_by or {}).get(name), (headers or {}).get(name))
-
-    with ThreadPoolExecutor(max_workers=parallel or max(1, len(extracts))) as pool:
-        return dict(pool.map(write, extracts.items()))
-
-
 def request_outbox(requests: DataFrame, method: str, key_cols: list[str]) -> DataFrame:
     """Requests as rows, each with a stable key so a resend can be deduplicated.
 
@@ -92,13 +64,3 @@ def write_outbox(requests: DataFrame, path: str) -> str:
     """Store a request table under ``path`` (which must not exist yet) for a sender to work through."""
     requests.write.mode("errorifexists").parquet(path)
     return path
-
-
-def run_stamp(as_of) -> str:
-    ts = as_timestamp(as_of)
-    return ts.strftime("%Y%m%d%H%M%S")
-
-
-def today_text(as_of) -> str:
-    return as_timestamp(as_of).strftime("%Y%m%d") if not isinstance(as_of, str) or len(as_of) > 8 \
-        else dt.datetime.strptime(as_of, "%Y%m%d").strftime("%Y%m%d")

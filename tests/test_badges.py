@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 
 from campusflow.plans import badges, badges_sql
+from campusflow.sources.sinks import read_csv_output
 from tests.compare import assert_same
 
 
@@ -20,6 +21,13 @@ def test_expired_access_matches_reference_sql(spark, data_dir, sf):
     assert requests.select("request_key").distinct().count() == requests.count()
 
 
+def test_import_file_has_the_labels_of_the_access_system(spark, sf001, tmp_path):
+    file = read_csv_output(spark, badges.write_badge_import(spark, sf001, str(tmp_path / "badges")))
+    assert file.columns == ["First Name", "Last Name", "email", "Remote unlock", "External ID", "Card ID", "Card Type",
+                            "Card Format", "Use for gateway", "Facility code"]
+    assert file.count() == badges.badge_export(spark, sf001).count()
+
+
 def _t(day, hour=0):
     return dt.datetime(2024, 2, day, hour)
 

@@ -1,6 +1,12 @@
+import csv
+import datetime as dt
+import io
+from pathlib import Path
+
 import pytest
 
 from campusflow.plans import course_feed as cf
+from campusflow.plans import course_feed_files as feed_files
 from campusflow.plans import course_feed_sql as sql
 from tests.compare import assert_same
 
@@ -28,7 +34,37 @@ def test_matches_reference_sql(spark, data_dir, sf, name, query, ref):
     assert_same(query(spark, root), root, ref)
 
 
-def test_bundle_files_hold_each_extract(spark, sf001):
-    counts = {r["extract"]: r["row_count"] for r in cf.course_feed_bundle(spark, sf001).collect()}
-    want = {name: df.count() for name, df in cf.course_feed_extracts(spark, sf001, cf.COURSE_FEED_AS_OF).items()}
-    assert counts == want
+def test_files_hold_each_extract(spark, sf001):
+    rows = feed_files.course_feed_bundle_files(spark, sf001).collect()
+    counts = {r["extract"]: r["row_count"] for r in feed_files.course_feed_bundle(spark, sf001).collect()}
+    for name, df in cf.course_feed_extracts(spark, sf001).items():
+        mine = sorted((r.position, r.record) for r in rows if r.file_name == feed_files.file_name(name))
+        assert [p for p, _ in mine] == list(range(1, len(mine) + 1))
+        header, *got = csv.reader(io.StringIO("\r\n".join(r for _, r in mine), newline=""))
+        assert header == list(cf.HEADERS[name].values())
+        want = [["" if v is None else str(v) for v in r] for r in df.collect()]
+        assert sorted(got) == sorted(want) and counts[name] == len(want)
+        if name == "students":
+            names = [r[1].rstrip(" ").upper() for r in got]
+            assert names == sorted(names)
+
+
+def test_a_run_replaces_the_files_before_it(spark, sf0001, tmp_path):
+    out = str(tmp_path)
+    feed_files.write_course_feed(spark, sf0001, out, "1990-01-01 00:00:00")
+    records = feed_files.write_course_feed(spark, sf0001, out)
+    now = Path(feed_files.current_course_feed(spark, out))
+    for name in map(feed_files.file_name, cf.HEADERS):
+        text = b"".join(p.read_bytes() for p in sorted((now / name).glob("part-*")))
+        want = records.where(f"file_name = '{name}'").orderBy("position").collect()
+        assert text.decode() == "".join(r.record + "\r\n" for r in want)
+
+
+def test_csv_fields(spark):
+    # Made-up values: only commas, quotes and line breaks call for quotes.
+    rows = spark.createDataFrame([(' a ', 'x,"y"', dt.datetime(2024, 1, 2, 3, 4, 5)), (None, "p\nq", dt.datetime(2024, 1, 2, 3, 4, 5, 60))],
+                                 "a string, b string, c timestamp_ntz")
+    got = feed_files.csv_records({"one_table": rows.coalesce(1), "none": rows.limit(0)}, {k: {"a": "A", "b": "B", "c": "C"} for k in ("one_table", "none")})
+    assert sorted(map(tuple, got.collect())) == [
+        ("none.csv", 1, "A,B,C"), ("one-table.csv", 1, "A,B,C"),
+        ("one-table.csv", 2, ' a ,"x,""y""",2024-01-02 03:04:05'), ("one-table.csv", 3, ',"p\nq",2024-01-02 03:04:05.000060')]
