@@ -8,7 +8,6 @@ reading. Previews list exactly the rows a change would touch.
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
