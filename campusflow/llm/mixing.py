@@ -2,7 +2,8 @@
 
 Tokens are summed over cells of source, language and topic. Iterative proportional
 fitting scales the cells until each of the three marginals has its target share, and
-a document is kept with its cell's ratio of fitted to present tokens. Only the cell
+a document is taken as often as its cell's ratio of fitted to present tokens says:
+below one by chance, above one repeatedly. Only the cell
 table leaves the executors; its size is bounded by ``NAMED`` categories per column.
 """
 
@@ -62,20 +63,8 @@ def rake(cells: np.ndarray, targets: list[np.ndarray], rounds: int = 200, within
 
 
 def keep_rates(cells: np.ndarray, fitted: np.ndarray, kept: float) -> np.ndarray:
-    """Probability per cell, in proportion to fitted over present tokens, that keeps a share of all tokens.
-
-    No probability exceeds 1; the others rise until the expected total is right.
-    """
-    ratio = np.divide(fitted * cells.sum(), cells, out=np.zeros_like(cells), where=cells > 0)
-    low, high = 0.0, 1.0
-    expected = lambda scale: (np.minimum(1, ratio * scale) * cells).sum()
-    reachable = min(kept * cells.sum(), cells[ratio > 0].sum())
-    while expected(high) < reachable * (1 - 1e-9) and high < 1e12:
-        high *= 2
-    for _ in range(80):
-        middle = (low + high) / 2
-        low, high = (middle, high) if expected(middle) < reachable else (low, middle)
-    return np.minimum(1, ratio * high)
+    """Copies per document of each cell, in proportion to fitted over present tokens, that make up a share of all tokens."""
+    return np.divide(fitted * (kept * cells.sum()), cells, out=np.zeros_like(cells), where=cells > 0)
 
 
 def _placed(docs: DataFrame) -> DataFrame:
@@ -92,16 +81,17 @@ def _placed(docs: DataFrame) -> DataFrame:
 
 
 def mixed_to_targets(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, kept: float = KEPT, seed: int = 0) -> DataFrame:
-    """Each document of ``docs`` (doc_id, text, source, lang) with its probability and whether it is sampled.
+    """Each document of ``docs`` (doc_id, text, source, lang) with its probability and how often it is sampled.
 
     ``targets`` gives token shares by category for any of source, lang and topic. A
     column without targets aims at its tempered present shares. The ``NAMED``
     largest categories of a column have a share each and the rest one together, as do
-    categories that the targets leave out. ``kept`` is the share of all tokens to keep.
+    categories that the targets leave out. ``kept`` is the size of the sample as a share of all tokens.
+    Documents of cells that need more tokens than they have are repeated; a smaller ``kept`` repeats fewer.
     Null sources and languages are a category. Tokens are words between white space;
     documents without any are kept at their cell's rate, too. The choice depends on doc_id
     and ``seed`` alone, so repeated rows go together. Returns columns doc (the row), source,
-    lang, topic, n_tokens, probability and sampled.
+    lang, topic, n_tokens, probability (of being sampled at all), sampled and copies.
     """
     placed = _placed(docs)
     cells = stored(_placed(docs.select("text", "source", "lang")).groupBy("source", "lang", "topic").agg(F.sum("n_tokens").alias("n")), "mixing-cells")
@@ -121,18 +111,20 @@ def mixed_to_targets(docs: DataFrame, targets: dict[str, dict[str, float]] | Non
         table[tuple(a.index(x) for a, x in zip(axes, r))] = r.n
     rates = keep_rates(table, rake(table, [np.array(list(v.values())) for v in shares.values()]), kept)
     found = [(*r[:3], float(rates[tuple(a.index(x) for a, x in zip(axes, r))])) for r in rows]
-    rate = docs.sparkSession.createDataFrame(found, "source_group string, lang_group string, topic_group string, probability double")
+    rate = docs.sparkSession.createDataFrame(found, "source_group string, lang_group string, topic_group string, weight double")
     drawn = F.pmod(F.xxhash64(F.col("doc.doc_id"), F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
     return (placed.select("*", *named).join(F.broadcast(rate), [f"{k}_group" for k in shares], "left")
-            .select("doc", "source", "lang", "topic", "n_tokens", "probability", (drawn < F.col("probability")).alias("sampled")))
+            .select("doc", "source", "lang", "topic", "n_tokens", F.least("weight", F.lit(1.0)).alias("probability"),
+                    (drawn < F.col("weight")).alias("sampled"), F.ceil(F.col("weight") - drawn).alias("copies")))
 
 
 def sampled_to_targets(docs: DataFrame, **options) -> DataFrame:
-    """The sampled rows of ``docs``, all columns."""
-    return mixed_to_targets(docs, **options).where("sampled").select("doc.*")
+    """The sampled rows of ``docs``, all columns, each as often as it is sampled."""
+    found = mixed_to_targets(docs, **options).where("sampled")
+    return found.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Probability and choice for every document."""
+    """Probability and number of copies for every document."""
     found = mixed_to_targets(spark.read.parquet(f"{root}/documents.parquet"))
-    return found.select("doc.doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled")
+    return found.select("doc.doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled", "copies")

@@ -24,6 +24,20 @@ def test_sample_has_the_target_shares(spark):
         assert abs((got[column] == category).mean() - share) < 0.03
 
 
+def test_default_sample_has_the_tempered_shares(spark):
+    present = {"source": {"big": 0.9, "small": 0.09, "rare": 0.01}, "lang": {"en": 0.8, "es": 0.2}, "topic": {"prose": 0.95, "table": 0.05}}
+    pick = lambda column, at: next(k for k, end in zip(present[column], np.cumsum(list(present[column].values()))) if at < end - 1e-9)
+    at = np.random.default_rng(5).permuted(np.tile(np.arange(40000) / 40000, (3, 1)), axis=1)
+    rows = [(i, "one two | four" if pick("topic", z) == "table" else "one two three four", pick("source", x), pick("lang", y), pick("topic", z)) for i, (x, y, z) in enumerate(at.T)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, topic string")
+    got = sampled_to_targets(docs).toPandas()
+    assert abs(len(got) / len(rows) - 0.6) < 0.01
+    for column, shares in present.items():
+        for category, share in shares.items():
+            want = share ** 0.7 / sum(x ** 0.7 for x in shares.values())
+            assert abs((got[column] == category).mean() / want - 1) < 0.06, (column, category)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None, None, 5), (1, "", "s", "en", 5), (None, "a", "s", "en", 5), (3, "b @ c", "s", "en", 5)],
                                  "doc_id long, text string, source string, lang string, topic int")
