@@ -3,8 +3,8 @@
 Tokens are summed over cells of source, language and topic. Iterative proportional
 fitting scales the cells until each of the three marginals has its target share, and
 a document is taken as often as its cell's ratio of fitted to present tokens says:
-below one by chance, above one repeatedly. Only the cell
-table leaves the executors; its size is bounded by ``NAMED`` categories per column.
+below one by chance, above one repeatedly. Cells and marginals are tables, so every
+category has a target of its own, however many there are.
 """
 
 from __future__ import annotations
@@ -22,11 +22,11 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from campusflow.llm.spans import slices, word_counts
 from campusflow.session import stored
 
-NAMED = 100
-OTHER = "(other)"
 MISSING = "(none)"
 TEMPER = {"source": 0.7, "lang": 0.7, "topic": 0.7}
 KEPT = 0.6
+#: Cells are few beside documents. Few files let Spark see that their table is small and send it to the documents.
+CELL_FILES = 16
 
 
 def text_topics(texts: pa.Array) -> pa.Array:
@@ -36,35 +36,51 @@ def text_topics(texts: pa.Array) -> pa.Array:
                         "legal", "contact", "table", "prose")
 
 
-def tempered(totals: dict[str, float], power: float) -> dict[str, float]:
-    """Target shares in proportion to a power of the present totals; below 1 it lifts small categories."""
-    raised = {k: v ** power for k, v in totals.items() if v > 0}
-    return {k: v / sum(raised.values()) for k, v in raised.items()}
+def with_shares(cells: DataFrame, targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
+    """``cells`` (source, lang, topic, n) with the target share of each of their three categories.
 
-
-def rake(cells: np.ndarray, targets: list[np.ndarray], rounds: int = 200, within: float = 1e-6) -> np.ndarray:
-    """Scale an n-dimensional table until its marginals have the target shares; zero cells stay zero.
-
-    Targets of categories without tokens are spread over the others.
+    A column without targets aims at a power of its present totals, which lifts small
+    categories. Categories that the targets leave out divide what remains by their
+    present totals. Cells without tokens or with a target of zero are left out, and what
+    the targets give to categories without cells is spread over the others.
+    """
+    found = cells.where("n > 0")
+    for name, power in TEMPER.items():
+        present = found.groupBy(name).agg(F.sum("n").alias("total"))
+        share = F.pow("total", F.lit(power))
+        if given := (targets or {}).get(name):
+            named = cells.sparkSession.createDataFrame([(k, float(v)) for k, v in given.items()], f"{name} string, given double")
+            present = present.join(named, name, "left")
+            others = present.where("given is null").agg(F.sum("total")).first()[0] or 1
+            share = F.coalesce("given", F.col("total") * F.lit(max(0.0, 1 - sum(given.values())) / others))
+        found = stored(found.join(present.select(name, share.alias(f"{name}_share")), name), "mixing-shares")
+    found = found.where(" and ".join(f"{name}_share > 0" for name in TEMPER))
+    for name in TEMPER:
+        total = found.groupBy(name).agg(F.max(f"{name}_share").alias("share")).agg(F.sum("share")).first()[0] or 1
+        found = found.withColumn(f"{name}_share", F.col(f"{name}_share") / F.lit(total))
+    return found
+
+
+def rake(cells: DataFrame, rounds: int = 200, within: float = 1e-5) -> DataFrame:
+    """Scale the cells of ``with_shares`` until every category has its target share; adds ``fitted``, which sums to 1.
+
+    Ends when no category is off by more than ``within`` of its target. Targets that
+    contradict each other (a source in one language only, say) cannot all be met; then
+    it ends when the largest miss no longer falls.
     """
-    fitted = cells / max(cells.sum(), 1e-300)
+    fitted = cells.withColumns({"fitted": F.col("n") / F.lit(cells.agg(F.sum("n")).first()[0] or 1), "off": F.lit(0.0)})
+    before = float("inf")
     for _ in range(rounds):
-        worst = 0.0
-        for axis, target in enumerate(targets):
-            have = fitted.sum(axis=tuple(i for i in range(fitted.ndim) if i != axis))
-            want = np.where(have > 0, target, 0)
-            want = want / max(want.sum(), 1e-300)
-            worst = max(worst, float(np.abs(have - want).max()))
-            factor = np.divide(want, have, out=np.zeros_like(have), where=have > 0)
-            fitted = fitted * factor.reshape([-1 if i == axis else 1 for i in range(fitted.ndim)])
-        if worst < within:
+        fitted = fitted.withColumn("off", F.lit(0.0))
+        for name in TEMPER:
+            have = fitted.groupBy(name).agg(F.sum("fitted").alias("have"))
+            factor = F.col(f"{name}_share") / F.col("have")
+            fitted = stored(fitted.join(have, name).select(*cells.columns, (F.col("fitted") * factor).alias("fitted"), F.greatest("off", F.abs(1 / factor - 1)).alias("off")), "mixing-fit")
+        worst = fitted.agg(F.max("off")).first()[0] or 0.0
+        if worst < within or worst > before * (1 - 1e-4):
             break
-    return fitted
-
-
-def keep_rates(cells: np.ndarray, fitted: np.ndarray, kept: float) -> np.ndarray:
-    """Copies per document of each cell, in proportion to fitted over present tokens, that make up a share of all tokens."""
-    return np.divide(fitted * (kept * cells.sum()), cells, out=np.zeros_like(cells), where=cells > 0)
+        before = worst
+    return fitted.drop("off")
 
 
 def _placed(docs: DataFrame) -> DataFrame:
@@ -84,38 +100,23 @@ def mixed_to_targets(docs: DataFrame, targets: dict[str, dict[str, float]] | Non
     """Each document of ``docs`` (doc_id, text, source, lang) with its probability and how often it is sampled.
 
     ``targets`` gives token shares by category for any of source, lang and topic. A
-    column without targets aims at its tempered present shares. The ``NAMED``
-    largest categories of a column have a share each and the rest one together, as do
-    categories that the targets leave out. ``kept`` is the size of the sample as a share of all tokens.
+    column without targets aims at its tempered present shares, and categories that the
+    targets leave out divide the rest (see ``with_shares``). ``kept`` is the size of the sample as a share of all tokens.
     Documents of cells that need more tokens than they have are repeated; a smaller ``kept`` repeats fewer.
     Null sources and languages are a category. Tokens are words between white space;
     documents without any are kept at their cell's rate, too. The choice depends on doc_id
     and ``seed`` alone, so repeated rows go together. Returns columns doc (the row), source,
     lang, topic, n_tokens, probability (of being sampled at all), sampled and copies.
     """
-    placed = _placed(docs)
-    cells = stored(_placed(docs.select("text", "source", "lang")).groupBy("source", "lang", "topic").agg(F.sum("n_tokens").alias("n")), "mixing-cells")
-    shares: dict[str, dict[str, float]] = {}
-    for name, power in TEMPER.items():
-        present = cells.groupBy(name).agg(F.sum("n").alias("n"))
-        total = present.agg(F.sum("n")).first()[0] or 0
-        top = {r[name]: float(r.n) for r in present.orderBy(F.desc("n"), name).limit(NAMED).collect()}
-        given = (targets or {}).get(name)
-        shares[name] = dict(given) if given else tempered(top | {OTHER: total - sum(top.values())}, power)
-        shares[name].setdefault(OTHER, max(0.0, 1 - sum(shares[name].values())))
-    named = [F.when(F.col(k).isin([x for x in v if x != OTHER]), F.col(k)).otherwise(OTHER).alias(f"{k}_group") for k, v in shares.items()]
-    rows = cells.select(*named, "n").groupBy(*[f"{k}_group" for k in shares]).agg(F.sum("n").alias("n")).collect()
-    axes = [list(v) for v in shares.values()]
-    table = np.zeros([len(a) for a in axes])
-    for r in rows:
-        table[tuple(a.index(x) for a, x in zip(axes, r))] = r.n
-    rates = keep_rates(table, rake(table, [np.array(list(v.values())) for v in shares.values()]), kept)
-    found = [(*r[:3], float(rates[tuple(a.index(x) for a, x in zip(axes, r))])) for r in rows]
-    rate = docs.sparkSession.createDataFrame(found, "source_group string, lang_group string, topic_group string, weight double")
+    cells = _placed(docs.select("text", "source", "lang")).groupBy("source", "lang", "topic").agg(F.sum("n_tokens").alias("n"))
+    cells = stored(cells.coalesce(CELL_FILES), "mixing-cells")
+    size = kept * (cells.agg(F.sum("n")).first()[0] or 0)
+    weights = rake(with_shares(cells, targets)).select("source", "lang", "topic", (F.col("fitted") * F.lit(size) / F.col("n")).alias("weight"))
     drawn = F.pmod(F.xxhash64(F.col("doc.doc_id"), F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    return (placed.select("*", *named).join(F.broadcast(rate), [f"{k}_group" for k in shares], "left")
-            .select("doc", "source", "lang", "topic", "n_tokens", F.least("weight", F.lit(1.0)).alias("probability"),
-                    (drawn < F.col("weight")).alias("sampled"), F.ceil(F.col("weight") - drawn).alias("copies")))
+    weight = F.coalesce("weight", F.lit(0.0))
+    return (_placed(docs).join(weights, ["source", "lang", "topic"], "left")
+            .select("doc", "source", "lang", "topic", "n_tokens", F.least(weight, F.lit(1.0)).alias("probability"),
+                    (drawn < weight).alias("sampled"), F.ceil(weight - drawn).alias("copies")))
 
 
 def sampled_to_targets(docs: DataFrame, **options) -> DataFrame:

@@ -1,18 +1,27 @@
 """Marginals, probabilities and the sampled token shares."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from campusflow.llm.mixing import document_mix, keep_rates, mixed_to_targets, rake, sampled_to_targets
+from campusflow.llm.mixing import document_mix, mixed_to_targets, rake, sampled_to_targets, with_shares
 
 
-def test_rake_meets_every_marginal():
-    cells = np.random.default_rng(3).integers(1, 900, (5, 3, 4)).astype(float)
-    targets = [np.array(x) for x in ([.1, .2, .3, .2, .2], [.5, .3, .2], [.25] * 4)]
-    fitted = rake(cells, targets)
-    for axis, target in enumerate(targets):
-        assert np.allclose(fitted.sum(axis=tuple(i for i in range(3) if i != axis)), target, atol=1e-5)
-    rates = keep_rates(cells, fitted, 0.3)
-    assert rates.max() <= 1 and np.isclose((rates * cells).sum(), 0.3 * cells.sum())
+def test_rake_meets_every_marginal(spark):
+    cells = np.random.default_rng(3).integers(1, 900, (5, 3, 4))
+    targets = dict(zip(("source", "lang", "topic"), ([.1, .2, .3, .2, .2], [.5, .3, .2], [.25] * 4)))
+    rows = [(*map(str, at), int(n)) for at, n in np.ndenumerate(cells)]
+    table = spark.createDataFrame(rows, "source string, lang string, topic string, n long")
+    fitted = rake(with_shares(table, {k: {str(i): x for i, x in enumerate(v)} for k, v in targets.items()})).toPandas()
+    for column, target in targets.items():
+        assert np.allclose(fitted.groupby(column).fitted.sum(), target, atol=1e-5)
+    rates = 0.3 * cells.sum() * fitted.fitted / fitted.n
+    assert len(fitted) == cells.size and rates.max() <= 1 and np.isclose((rates * fitted.n).sum(), 0.3 * cells.sum())
+
+
+def test_every_source_has_its_own_target(spark):
+    docs = spark.range(6000).selectExpr("id AS doc_id", "'one two' AS text", "concat('s', id % 300) AS source", "if(id % 7 < 3, 'en', 'es') AS lang")
+    equal = mixed_to_targets(docs).groupBy("source").agg(F.sum(F.col("probability") * F.col("n_tokens")).alias("n")).toPandas().n
+    assert len(equal) == 300 and np.allclose(equal, 0.6 * 40, rtol=1e-3)
 
 
 def test_sample_has_the_target_shares(spark):
