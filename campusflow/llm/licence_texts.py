@@ -1,4 +1,11 @@
-"""Licence texts and notices that the licence scan knows, by SPDX identifier."""
+"""Licence texts and notices that the licence scan knows, by SPDX identifier.
+
+Long licences are files of ``licence_files``, named by their identifier.
+"""
+
+from importlib.resources import files
+
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 
@@ -38,6 +45,18 @@ http://www.apache.org/licenses/LICENSE-2.0
 
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License."""
 
+
+
+def long_texts() -> list[tuple[str, str]]:
+    """Identifier and text of every licence file, and again without the advice that follows the terms of some."""
+    found = []
+    for file in sorted((files("campusflow.llm") / "licence_files").iterdir(), key=lambda x: x.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        terms, end, _ = text.partition(END_OF_TERMS)
+        found += [(name, text), (name, terms + end), (name, terms)] if end else [(name, text)]
+    return found
+
+
 KNOWN = [
     ("MIT", MIT),
     ("MIT", "MIT License\n\n" + MIT),
@@ -57,4 +76,5 @@ KNOWN = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
+    *long_texts(),
 ]

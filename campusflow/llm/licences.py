@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from campusflow.llm.licence_texts import KNOWN
 
 #: Lines that name a holder. A wrapped sentence may start a line with "copyright notice" or an item with "(c)"; those stay.
-COPYRIGHT_LINE = (r"(?m)^[^\p{L}\p{N}\n]*(?:copyright(?!\s+(?:notices?|holders?|owners?|laws?|licen[cs]es?|statements?|interests?|and|or)\b)"
+COPYRIGHT_LINE = (r"(?m)^[^\p{L}\p{N}\n]*(?:copyright(?![\p{L}.,;\"-]|\s+(?:notices?|holders?|owners?|ownership|laws?|licen[cs]es?|statements?|interests?|permissions?|doctrines?"
+                  r"|disclaimers?|treaty|resulting|are|is|and|or|on|of|in|if|the\s+(?:software|library|program))\b)"
                   r"|\(c\)(?=[^\n]*\d{4})|©|all rights reserved)[^\n]*$")
 NOTICE = r"licen[cs]e|spdx|public domain"
 LONGEST_NOTICE = 1000

@@ -2,7 +2,7 @@
 
 import textwrap
 
-from campusflow.llm.licence_texts import BSD_2, BSD_3, MIT
+from campusflow.llm.licence_texts import BSD_2, BSD_3, MIT, long_texts
 from campusflow.llm.licences import document_licences, known_digests, scan_licences
 
 
@@ -31,3 +31,12 @@ def test_line_width_does_not_matter(spark):
     docs = spark.createDataFrame([(k, text) for k, _, text in wrapped], "doc_id long, text string")
     found = {r.doc_id: r.license_id for r in scan_licences(docs, known_digests(spark)).collect()}
     assert found == {k: name for k, name, _ in wrapped}
+
+
+def test_long_licences_in_any_line_width(spark):
+    holder = lambda part: any(x in part.lower() for x in ("(c)", "all rights reserved", "copyright [yyyy]"))
+    wrap = lambda text, width: "\n\n".join(x if holder(x) else textwrap.fill(x, width) for x in text.split("\n\n"))
+    rows = [(name, wrap(text, width) if width else text) for name, text in long_texts() for width in (0, *range(50, 100, 7))]
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    got = scan_licences(docs, known_digests(spark)).where("license_id IS NULL OR license_id != doc_id").select("doc_id", "license_id").distinct().collect()
+    assert not got and {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"} <= {name for name, _ in rows}
