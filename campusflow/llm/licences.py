@@ -2,8 +2,9 @@
 
 Two copies of a licence differ in case, punctuation, line breaks, copyright lines and
 spelling. After those are evened out they have one digest, and finding the licence is
-a join on it. The whole text of a document is looked up, and so is each line of its
-own that speaks of a licence, since most documents carry a notice and not the text.
+a join on it. The whole text of a document is looked up, and so is each of its lines,
+since most documents carry a notice and not the text. Lines whose canonical length no
+known text has cannot match and are not digested.
 """
 
 from __future__ import annotations
@@ -17,45 +18,52 @@ from campusflow.llm.licence_texts import KNOWN
 COPYRIGHT_LINE = (r"(?m)^[^\p{L}\p{N}\n]*(?:copyright(?![\p{L}.,;\"-]|\s+(?:notices?|holders?|owners?|ownership|laws?|licen[cs]es?|statements?|interests?|permissions?|doctrines?"
                   r"|disclaimers?|treaty|resulting|are|is|and|or|on|of|in|if|the\s+(?:software|library|program))\b)"
                   r"|\(c\)(?=[^\n]*\d{4})|©|all rights reserved)[^\n]*$")
-NOTICE = r"licen[cs]e|spdx|public domain"
-LONGEST_NOTICE = 1000
 #: Spellings that licence texts use for one another, the plain one last.
 SPELLINGS = [("licence", "license"), ("sub license", "sublicense"), ("organisation", "organization"), ("acknowledgement", "acknowledgment"),
              ("non infringement", "noninfringement"), ("copyright owner", "copyright holder"), ("https", "http")]
 
 
-def canonical(text: Column) -> Column:
-    """Lower-case words with single spaces, without copyright lines and in one spelling."""
+def _words(text: Column) -> Column:
+    """Lower-case words with single spaces and the line breaks between them, without copyright lines."""
     text = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " ")
-    text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " "))
+
+
+def _one_spelling(text: Column) -> Column:
     for other, plain in SPELLINGS:
         text = F.replace(text, F.lit(other), F.lit(plain))
     return text
 
 
-def digest(text: Column) -> Column:
-    return F.sha2(canonical(text), 256)
+def _joined(words: Column) -> Column:
+    """The canonical text of ``_words``: one line in one spelling."""
+    return _one_spelling(F.trim(F.regexp_replace(words, r"[ \n]+", " ")))
 
 
 def known_digests(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
-    """digest and license_id of the known texts, one row per digest."""
+    """digest, length and license_id of the known texts, one row per digest.
+
+    Each text counts as it is and as a single line, where its copyright lines cannot be told apart.
+    """
     known = spark.createDataFrame(texts or KNOWN, "license_id string, known_text string")
-    return known.select(digest(F.col("known_text")).alias("digest"), "license_id").groupBy("digest").agg(F.min("license_id").alias("license_id"))
+    known = known.select("license_id", F.explode(F.array("known_text", F.translate("known_text", "\n", " "))).alias("known_text"))
+    known = known.select("license_id", _joined(_words(F.col("known_text"))).alias("canonical")).where("canonical != ''")
+    return known.groupBy(F.sha2("canonical", 256).alias("digest"), F.length("canonical").alias("length")).agg(F.min("license_id").alias("license_id"))
 
 
 def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """Licences of ``docs`` (doc_id, text) among ``known`` (digest, license_id).
+    """Licences of ``docs`` (doc_id, text) among ``known`` (digest, length, license_id).
 
     Returns per document doc_id, text_digest, license_id (null unless the whole text is a
     known licence) and notices (sorted ids of the licences that single lines state). Null
     counts as empty text; a text without letters or digits matches nothing. Rows that
     repeat a doc_id each give a row.
     """
-    text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n", -1), lambda x: (F.length(x) <= LONGEST_NOTICE) & F.regexp_like(F.lower(x), F.lit(NOTICE)))
-    lines = F.when(F.regexp_like(text, F.lit(f"(?i){NOTICE}")), F.transform(lines, digest)).otherwise(F.array().cast("array<string>"))
+    lengths = [r.length for r in known.select("length").distinct().collect()]
+    words = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", _words(F.coalesce("text", F.lit(""))).alias("words"))
+    lines = F.filter(F.split(_one_spelling(F.col("words")), " ?\n ?", -1), lambda x: F.length(x).isin(lengths))
     named = known.select("digest", "license_id")
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", digest(text).alias("text_digest"), lines.alias("lines"))
+    rows = words.select("row", "doc_id", F.sha2(_joined(F.col("words")), 256).alias("text_digest"), F.transform(lines, lambda x: F.sha2(x, 256)).alias("lines"))
     found = rows.select("row", "doc_id", "text_digest", F.explode(F.concat(F.array("text_digest"), "lines")).alias("digest"), F.col("lines"))
     found = found.select("row", "doc_id", "text_digest", "digest", F.array_contains("lines", F.col("digest")).alias("in_line")).join(named, "digest", "left")
     whole = F.when(F.col("digest") == F.col("text_digest"), F.col("license_id"))

@@ -2,7 +2,7 @@
 
 import textwrap
 
-from campusflow.llm.licence_texts import BSD_2, BSD_3, MIT, long_texts
+from campusflow.llm.licence_texts import BSD_2, BSD_3, ISC, MIT, ZLIB, long_texts
 from campusflow.llm.licences import document_licences, known_digests, scan_licences
 
 
@@ -40,3 +40,11 @@ def test_long_licences_in_any_line_width(spark):
     docs = spark.createDataFrame(rows, "doc_id string, text string")
     got = scan_licences(docs, known_digests(spark)).where("license_id IS NULL OR license_id != doc_id").select("doc_id", "license_id").distinct().collect()
     assert not got and {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"} <= {name for name, _ in rows}
+
+
+def test_whole_licences_on_one_line_among_other_text(spark):
+    texts = {"MIT": MIT, "ISC": ISC, "Zlib": ZLIB, "BSD-2-Clause": BSD_2, "BSD-3-Clause": BSD_3, "GPL-3.0-only": dict(long_texts()[::-1])["GPL-3.0-only"]}
+    docs = spark.createDataFrame([(k, f"Some prose.\n  {' '.join(v.split())} \r\n\nMore.") for k, v in texts.items()], "doc_id string, text string")
+    assert {r.doc_id: r.notices for r in scan_licences(docs, known_digests(spark)).collect()} == {k: [k] for k in texts}
+    own = known_digests(spark, [("Own", "Do as you like.")])
+    assert scan_licences(spark.createDataFrame([(1, "A\ndo as you like\nB")], "doc_id long, text string"), own).first().notices == ["Own"]
