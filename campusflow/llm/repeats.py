@@ -1,12 +1,11 @@
 """Remove passages that an earlier document holds already.
 
-All documents' suffixes form one tree, in which an inner node that is at least
-``length`` words deep is a repeated passage. The tree is too large to hold, so it is
-grown from the top in two levels, and only where it branches. The first level has short
-prefixes, sampled so that each window of ``length`` words contains one that depends on
-the window alone. Where two documents share such a prefix, the windows around it make
-the second level: nodes at full depth, spread over the tasks by their content. The
-smallest document at a node keeps its passage, and the others lose it.
+Passages are compared as windows of ``length`` words, by hash; a longer passage is a run
+of them. Most windows stand in one document only, so a filter comes first: short
+prefixes, sampled so that each window contains one that depends on the window alone.
+Where two documents share such a prefix, the windows around it are spread over the tasks
+by their content. The smallest document with a window keeps its passage, and the others
+lose it.
 """
 
 from __future__ import annotations
@@ -23,14 +22,14 @@ from campusflow.llm.spans import U64, WHITE_SPACE, find_spans, hash_spans, slice
 
 LENGTH = 13
 PREFIX = 5
-#: Bits that number the first-level nodes; their flags take an eighth as many bytes (16 MB) whatever the input.
+#: Bits that number the sampled prefixes; their flags take an eighth as many bytes (16 MB) whatever the input.
 NODE_BITS = 27
 BLOCK_BITS = 15
 LAST = (1 << 63) - 1
 
 
 def _windows(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each window: its text, its first word, its first-level node and its hash."""
+    """For each window: its text, its first word, its sampled prefix and its hash."""
     spans = find_spans(texts, WHITE_SPACE)
     words = hash_spans(spans)
     at = whole_windows(spans, length)
