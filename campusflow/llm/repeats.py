@@ -51,7 +51,7 @@ def _distinct(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _branching(docs: DataFrame, length: int) -> np.ndarray:
-    """Packed flags of the first-level nodes that two documents share."""
+    """Packed flags of the sampled prefixes that two documents share."""
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches):
             rows, _, node, _ = _windows(piece.column("text"), length)
