@@ -40,6 +40,7 @@ def byte_set(*parts: int | tuple[int, int]) -> np.ndarray:
 WHITE_SPACE = byte_set(0x20, (0x09, 0x0D))
 NOT_ALPHANUMERIC = byte_set((0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F))
 LINE_BREAK = byte_set(0x0A)
+NOTHING = byte_set()
 
 
 @dataclass

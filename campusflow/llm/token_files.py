@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from campusflow.llm.spans import WHITE_SPACE, find_spans, hash_spans, slices
+from campusflow.llm.spans import NOTHING, WHITE_SPACE, find_spans, hash_spans, slices
 from campusflow.session import stored, work_dir
 
 SEQUENCE_LENGTH = 2048
@@ -37,6 +37,13 @@ _LETTER = np.zeros(256, bool)
 _LETTER[97:123] = True
 _MARK = np.zeros(256, bool)
 _MARK[list(b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~')] = True
+_APOSTROPHE = 0x27
+_VISIBLE = np.zeros(256, bool)
+_VISIBLE[0x21:0x7F] = True
+#: First bytes of characters that are not white space. Wide spaces start with C2, E1, E2 or E3.
+_SOLID = _VISIBLE.copy()
+_SOLID[0xC3:0xF5] = True
+_SOLID[0xE1:0xE4] = False
 _encoders: dict[str, "WordEncoder"] = {}
 
 
@@ -46,12 +53,26 @@ def _word_breaks(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero((letter[1:] & mark[:-1]) | (mark[1:] & letter[:-1])) + 1
 
 
+def _byte_level_breaks(data: np.ndarray) -> np.ndarray:
+    """Places that no token of a byte-level vocabulary spans.
+
+    These are: before a space that leads a word, on both sides of a single line feed,
+    and where an ASCII letter meets an ASCII mark, unless an apostrophe comes first.
+    """
+    letter, mark = _LETTER[data | 0x20] & (data < 0x80), _MARK[data]
+    meet = (letter[:-1] & mark[1:]) | (mark[:-1] & letter[1:] & (data[:-1] != _APOSTROPHE))
+    space = (data[:-1] == 0x20) & _SOLID[data[1:]]
+    feed = (data[1:-1] == 0x0A) & _VISIBLE[data[:-2]] & _SOLID[data[2:]]
+    return np.concatenate([np.flatnonzero(meet) + 1, np.flatnonzero(space), np.flatnonzero(feed) + 1, np.flatnonzero(feed) + 2])
+
+
 class WordEncoder:
     """Encodes texts by looking up each distinct word once.
 
     This holds for vocabularies that lower-case, drop white space and encode the
-    words between on their own. For any other vocabulary, and for texts that spell
-    out one of its special tokens, whole texts go through the tokenizer.
+    words between on their own, and for byte-level ones, where a word includes the
+    space before it. For any other vocabulary, and for texts that spell out one of
+    its special tokens, whole texts go through the tokenizer.
     """
 
     def __init__(self, path: str):
@@ -59,8 +80,11 @@ class WordEncoder:
         rules = json.loads(self.tokenizer.to_str())
         kinds = {x["type"] for x in (rules.get("normalizer") or {}).get("normalizers", [])}
         split = next(iter((rules.get("pre_tokenizer") or {}).get("pretokenizers", [])), {})
-        self.by_word = ("Lowercase" in kinds and split.get("type") == "Split" and split.get("behavior") == "Removed"
-                        and split.get("invert") is True)
+        lower = "Lowercase" in kinds and split.get("type") == "Split" and split.get("behavior") == "Removed" and split.get("invert") is True
+        first = rules.get("pre_tokenizer") or {}
+        byte_level = not rules.get("normalizer") and first.get("type") == "ByteLevel" and first.get("use_regex") and not first.get("add_prefix_space")
+        self.by_word = bool(lower or byte_level)
+        self.splitting = (WHITE_SPACE, True, _word_breaks) if lower else (NOTHING, False, _byte_level_breaks)
         self.special = [x["content"].lower() for x in rules["added_tokens"]]
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self._forget()
@@ -92,7 +116,7 @@ class WordEncoder:
         if whole.all():
             return self._encode_strings(texts.to_pylist())
         rest = pc.if_else(pa.array(whole), "", texts) if whole.any() else texts
-        spans = find_spans(rest, WHITE_SPACE, lower=True, breaks=_word_breaks)
+        spans = find_spans(rest, *self.splitting)
         keys, first, which = np.unique(hash_spans(spans), return_index=True, return_inverse=True)
         if len(self.keys) > KEPT_WORDS:
             self._forget()
