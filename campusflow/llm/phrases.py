@@ -7,13 +7,15 @@ one range are united, wherever they come from, with their weights summed, and on
 frequent leaves the range. A phrase is then composed with the counts of its parts, all of
 which are at least as frequent as itself.
 
-Leading words are two or three of a phrase, never one, so that a very common word
+Words and pairs are counted first. Longer phrases consist of frequent pairs, so most of the
+text needs no states for them. Leading words are two or three of a phrase, never one, so that a very common word
 spreads over many ranges. Words of different languages are different symbols.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,25 +23,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from campusflow.llm.spans import STEP, U64, byte_set, find_spans, hash_ranges, hash_spans, mixed, slices, text_bytes
+from campusflow.llm.spans import STEP, U64, Spans, byte_set, find_spans, hash_ranges, hash_spans, mixed, slices, text_bytes
 from campusflow.session import stored
 
-LONGEST = 4
 FREQUENT = 30
 TOP = 2000
 UNKNOWN = "und"
-SHARD_WORDS = 1 << 21
-RANGE_BYTES = 12 << 20
+SHARD_WORDS = 1 << 19
+RANGE_BYTES = 16 << 20
 RANKING_SHARES = 64
+#: Frequent pairs are marked in a table of this many flags for each, up to a largest table. A fuller one lets more through, which costs time only.
+FLAGS_PER_PAIR = 16
+MOST_FLAGS = 1 << 27
 
 PIECE_END = byte_set(*map(ord, ".,;:!?"), (0x0A, 0x0D))
 BETWEEN_WORDS = PIECE_END | byte_set(0x20, 0x09)
-#: Parts of an automaton as stored: words, pairs, and states of three words with arcs to a fourth (zero where the text ends).
-SYMBOLS = [("word", U64), ("word_n", np.int64), ("lang", U64), ("size", np.int32), ("text", np.uint8)]
-PAIRS = [("first", U64), ("second", U64), ("pair_n", np.int64)]
-STATES = [("a", U64), ("b", U64), ("c", U64), ("arcs", np.int32)]
-ARCS = [("d", U64), ("arc_n", np.int64)]
-LAYOUT = SYMBOLS + PAIRS + STATES + ARCS
 
 Automaton = dict[str, np.ndarray]
 
@@ -52,7 +50,7 @@ def _groups(*keys: np.ndarray) -> np.ndarray:
 
 
 def _summed(n: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    return np.add.reduceat(n, starts) if len(starts) else np.zeros(0, np.int64)
+    return np.add.reduceat(n, starts, dtype=np.int64) if len(starts) else np.zeros(0, np.int64)
 
 
 def _runs(start: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -60,107 +58,211 @@ def _runs(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
 
 
-def _build(word: np.ndarray, n: np.ndarray, lang: np.ndarray, text: pa.Array, pairs: np.ndarray, pair_n: np.ndarray, quads: np.ndarray, quad_n: np.ndarray) -> Automaton:
-    """Sort symbols, pairs (two columns) and runs of three or four words (four columns), sum equal ones, and link the states."""
-    order = np.argsort(word, kind="stable")
-    at = _groups(word[order])
-    data, where = text_bytes(text)
-    chosen = order[at]
-    size = np.diff(where)[chosen]
-    found = {"word": word[chosen], "word_n": _summed(n[order], at), "lang": lang[chosen], "size": size, "text": data[_runs(where[chosen], size)]}
-    key = _prefix(pairs)
-    order = np.argsort(key)
-    at = _groups(key[order])
-    found |= {"first": pairs[0][order[at]], "second": pairs[1][order[at]], "pair_n": _summed(pair_n[order], at)}
-    key = _prefix(quads[:3])
-    order = np.lexsort((quads[3], key))
-    key, last = key[order], quads[3][order]
-    arc, state = _groups(key, last), _groups(key)
-    found |= {name: column[order[state]] for name, column in zip("abc", quads)}
-    return found | {"arcs": np.diff(np.searchsorted(arc, np.append(state, len(key)))), "d": last[arc], "arc_n": _summed(quad_n[order], arc)}
-
-
-def _prefix(words: np.ndarray) -> np.ndarray:
-    """Hash of words given as columns."""
+def _prefix(*words: np.ndarray) -> np.ndarray:
+    """Hash of leading words given as columns."""
     total = words[0].copy()
     for column in words[1:]:
-        total = total * STEP + column
+        total *= STEP
+        total += column
     return mixed(total)
 
 
-def _range_cuts(key: np.ndarray, ranges: int) -> np.ndarray:
-    """Where each range of hashes starts in sorted hashes, and the end."""
-    return np.searchsorted((key >> U64(32)) * U64(ranges) >> U64(32), np.arange(ranges + 1, dtype=U64))
-
+def _texts(data: np.ndarray, size: np.ndarray) -> pa.Array:
+    ends = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
+    return pa.Array.from_buffers(pa.large_utf8(), len(size), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))])
 
-def _shard(words: list[np.ndarray], breaks: list[np.ndarray], symbols: list[tuple]) -> Automaton:
-    word, piece = np.concatenate(words), np.cumsum(np.concatenate(breaks))
-    distinct, n = np.unique(word, return_counts=True)
-    known, lang, text = (np.concatenate(x) if isinstance(x[0], np.ndarray) else pa.chunked_array(x).combine_chunks() for x in zip(*symbols))
-    first = np.unique(known, return_index=True)[1]
-    pair = np.flatnonzero(piece[:-1] == piece[1:])
-    run = np.flatnonzero(piece[:-2] == piece[2:]) if len(piece) > 2 else np.zeros(0, np.int64)
-    fourth = np.minimum(run + 3, len(word) - 1)
-    last = np.where((run + 3 == fourth) & (piece[fourth] == piece[run]), word[fourth], U64(0))
-    return _build(distinct, n, lang[first], text.take(pa.array(first)), [word[pair], word[pair + 1]], np.ones(len(pair), np.int64),
-                  [word[run], word[run + 1], word[run + 2], last], np.ones(len(run), np.int64))
 
+def _rows(size: int, columns: list[np.ndarray], n: np.ndarray, text: pa.Array | None = None) -> pa.RecordBatch:
+    words = np.stack(columns, 1).reshape(-1).astype(np.int64)
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * len(columns), pa.int32()), pa.array(words))
+    return pa.record_batch({"size": np.full(len(n), size, np.int32), "words": lists, "n": n.astype(np.int64), "text": pa.nulls(len(n), pa.string()) if text is None else text.cast(pa.string())})
+
+
+@dataclass
+class Words:
+    """The words of some texts as symbols, with the piece of text that each belongs to."""
+
+    spans: Spans
+    lang: np.ndarray
+    word: np.ndarray
+    piece: np.ndarray
+
+    @classmethod
+    def read(cls, texts: pa.Array, langs: pa.Array) -> "Words":
+        coded = pc.dictionary_encode(langs)
+        data, where = text_bytes(coded.dictionary)
+        lang = hash_ranges(data, where[:-1], where[1:])[coded.indices.to_numpy()]
+        spans = find_spans(texts, BETWEEN_WORDS, lower=True)
+        ended = np.cumsum(np.concatenate([[False], PIECE_END[spans.data]]), dtype=np.int32)
+        new = np.ones(len(spans.row), bool)
+        new[1:] = (spans.row[1:] != spans.row[:-1]) | (ended[spans.start[1:]] > ended[spans.end[:-1]])
+        return cls(spans, lang, mixed(hash_spans(spans) * STEP + lang[spans.row]), np.cumsum(new))
+
+
+class WordsAndPairs:
+    """Automata of one and two words."""
+
+    layout = [("word", U64), ("word_n", np.int64), ("lang", U64), ("size", np.int32), ("text", np.uint8), ("first", U64), ("second", U64), ("pair_n", np.int32)]
+
+    def take(self, found: Words, langs: pa.Array) -> tuple:
+        """Distinct words with their counts, languages and texts, and all pairs."""
+        spans, word = found.spans, found.word
+        distinct, first, n = np.unique(word, return_index=True, return_counts=True)
+        size, row = spans.end[first] - spans.start[first], spans.row[first]
+        text = _texts(spans.data[_runs(spans.start[first], size)], size)
+        named = pc.binary_join_element_wise(langs.take(pa.array(row)).cast(pa.large_utf8()), text, pa.scalar("\n", pa.large_utf8()))
+        pair = np.flatnonzero(found.piece[:-1] == found.piece[1:])
+        data, where = text_bytes(named)
+        return distinct, n, found.lang[row], np.diff(where), data, word[pair], word[pair + 1], np.ones(len(pair), np.int32)
+
+    @staticmethod
+    def build(word, word_n, lang, size, data, first, second, pair_n) -> Automaton:
+        """Sort the words and pairs and sum equal ones."""
+        order = np.argsort(word, kind="stable")
+        at = _groups(word[order])
+        chosen = order[at]
+        found = {"word": word[chosen], "word_n": _summed(word_n[order], at), "lang": lang[chosen], "size": size[chosen], "text": data[_runs(np.cumsum(size, dtype=np.int64)[chosen] - size[chosen], size[chosen])]}
+        key = _prefix(first, second)
+        order = np.argsort(key)
+        at = _groups(key[order])
+        return found | {"first": first[order[at]], "second": second[order[at]], "pair_n": _summed(pair_n[order], at)}
+
+    @staticmethod
+    def leading(found: Automaton) -> list[tuple[list[str], np.ndarray, np.ndarray | None]]:
+        """Columns that are cut together, the sorted keys that say where, and the entries of each key if not one."""
+        text = np.concatenate([[0], np.cumsum(found["size"], dtype=np.int64)])
+        return [(["word", "word_n", "lang", "size"], found["word"], None), (["text"], found["word"], text), (["first", "second", "pair_n"], _prefix(found["first"], found["second"]), None)]
+
+    @staticmethod
+    def frequent(found: Automaton, least: int) -> Iterator[pa.RecordBatch]:
+        """Frequent words and pairs, and the total of each language as size 0."""
+        texts = _texts(found["text"], found["size"])
+        langs, first, which = np.unique(found["lang"], return_index=True, return_inverse=True)
+        total = np.zeros(len(langs), np.int64)
+        np.add.at(total, which.reshape(-1), found["word_n"])
+        yield _rows(0, [langs], total, texts.take(pa.array(first)))
+        often = np.flatnonzero(found["word_n"] >= least)
+        yield _rows(1, [found["word"][often]], found["word_n"][often], texts.take(pa.array(often)))
+        often = found["pair_n"] >= least
+        yield _rows(2, [found["first"][often], found["second"][often]], found["pair_n"][often])
+
+
+class LongerPhrases:
+    """Automata with a state for each three words and arcs to a fourth; arc zero is for text that goes no further.
+
+    Only runs of pairs that ``flags`` marks as frequent get states.
+    """
 
-def _cut(found: Automaton, ranges: int) -> Iterator[tuple[int, bytes]]:
+    layout = [("a", U64), ("b", U64), ("c", U64), ("arcs", np.int32), ("d", U64), ("n", np.int32)]
+
+    def __init__(self, flags: np.ndarray):
+        self.flags = flags
+
+    def take(self, found: Words, langs: pa.Array) -> tuple:
+        word = np.concatenate([found.word, np.zeros(3, U64)])
+        slot = _flag_slot(_prefix(found.word[:-1], found.word[1:]), 8 * len(self.flags))
+        often = np.zeros(len(word), bool)
+        often[:len(slot)] = (found.piece[:-1] == found.piece[1:]) & ((self.flags[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0)
+        at = np.flatnonzero(often[:-1] & often[1:])
+        return word[at], word[at + 1], word[at + 2], np.ones(len(at), np.int32), np.where(often[at + 2], word[at + 3], U64(0)), np.ones(len(at), np.int32)
+
+    @staticmethod
+    def build(a, b, c, arcs, d, n) -> Automaton:
+        """Sort the runs of words, sum equal ones, and link each state with its arcs."""
+        state = np.repeat(np.arange(len(arcs)), arcs)
+        key = _prefix(a, b, c)[state]
+        order = np.lexsort((d, key))
+        key, d = key[order], d[order]
+        arc, first = _groups(key, d), _groups(key)
+        chosen = state[order[first]]
+        return {"a": a[chosen], "b": b[chosen], "c": c[chosen], "arcs": np.diff(np.searchsorted(arc, np.append(first, len(key)))), "d": d[arc], "n": _summed(n[order], arc)}
+
+    @staticmethod
+    def leading(found: Automaton) -> list[tuple[list[str], np.ndarray, np.ndarray | None]]:
+        key = _prefix(found["a"], found["b"], found["c"])
+        return [(["a", "b", "c", "arcs"], key, None), (["d", "n"], key, np.concatenate([[0], np.cumsum(found["arcs"])]))]
+
+    @staticmethod
+    def frequent(found: Automaton, least: int) -> Iterator[pa.RecordBatch]:
+        n = _summed(found["n"], np.cumsum(found["arcs"]) - found["arcs"])
+        yield _rows(3, [found[c][n >= least] for c in "abc"], n[n >= least])
+        often = (found["n"] >= least) & (found["d"] != 0)
+        state = np.repeat(np.arange(len(n)), found["arcs"])[often]
+        yield _rows(4, [*(found[c][state] for c in "abc"), found["d"][often]], found["n"][often])
+
+
+def _flag_slot(key: np.ndarray, flags: int) -> np.ndarray:
+    return (key & U64(flags - 1)).astype(np.int64)
+
+
+def _cut(found: Automaton, shape: type, ranges: int) -> Iterator[tuple[int, bytes]]:
     """The automaton's part in each range, as bytes."""
-    text = np.concatenate([[0], np.cumsum(found["size"])])
-    arcs = np.concatenate([[0], np.cumsum(found["arcs"])])
-    word, pair, state = (_range_cuts(x, ranges) for x in (found["word"], _prefix([found["first"], found["second"]]), _prefix([found[c] for c in "abc"])))
-    cuts = {**{c: word for c, _ in SYMBOLS}, "text": text[word], **{c: pair for c, _ in PAIRS}, **{c: state for c, _ in STATES}, **{c: arcs[state] for c, _ in ARCS}}
+    cuts = {}
+    for columns, key, entries in shape.leading(found):
+        at = np.searchsorted((key >> U64(32)) * U64(ranges) >> U64(32), np.arange(ranges + 1, dtype=U64))
+        cuts.update(dict.fromkeys(columns, at if entries is None else entries[at]))
+    columns = [(found[name].astype(dtype, copy=False), cuts[name].tolist()) for name, dtype in shape.layout]
     for k in range(ranges):
-        parts = [found[c][cuts[c][k]:cuts[c][k + 1]].astype(kind) for c, kind in LAYOUT]
-        if any(len(x) for x in parts):
+        parts = [column[at[k]:at[k + 1]] for column, at in columns]
+        if any(map(len, parts)):
             yield k, b"".join([np.array([len(x) for x in parts], np.int64).tobytes(), *(x.tobytes() for x in parts)])
 
 
-def _read(data: bytes) -> Automaton:
-    sizes, at, found = np.frombuffer(data, np.int64, len(LAYOUT)), 8 * len(LAYOUT), {}
-    for (name, kind), size in zip(LAYOUT, sizes.tolist()):
-        found[name] = np.frombuffer(data, kind, size, at)
-        at += found[name].nbytes
+def _read(data: bytes, shape: type) -> list[np.ndarray]:
+    at, found = 8 * len(shape.layout), []
+    for (_, dtype), size in zip(shape.layout, np.frombuffer(data, np.int64, len(shape.layout)).tolist()):
+        found.append(np.frombuffer(data, dtype, size, at))
+        at += found[-1].nbytes
     return found
 
 
-def _union(parts: list[Automaton]) -> Automaton:
-    """One automaton with the summed weights of all."""
-    whole = {name: np.concatenate([p[name] for p in parts]) for name, _ in LAYOUT}
-    state = np.repeat(np.arange(len(whole["arcs"])), whole["arcs"])
-    return _build(whole["word"], whole["word_n"], whole["lang"], _texts(whole["text"], whole["size"]), [whole["first"], whole["second"]], whole["pair_n"],
-                  [*(whole[c][state] for c in "abc"), whole["d"]], whole["arc_n"])
+def _counted(rows: DataFrame, ranges: int, kind: WordsAndPairs | LongerPhrases, least: int) -> DataFrame:
+    """What occurs ``least`` times in ``rows`` (lang, text), stored."""
+    shape = type(kind)
 
+    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def cut() -> pa.RecordBatch:
+            parts = list(_cut(shape.build(*map(np.concatenate, zip(*taken))), shape, ranges))
+            return pa.record_batch({"range": pa.array([k for k, _ in parts], pa.int32()), "size": pa.array([len(x) for _, x in parts], pa.int64()),
+                                    "data": pa.array([pa.compress(x, "zstd", asbytes=True) for _, x in parts], pa.binary())})
+
+        taken, n = [], 0
+        for piece in slices(batches):
+            found = Words.read(piece.column("text"), piece.column("lang"))
+            if not len(found.word):
+                continue
+            taken.append(kind.take(found, piece.column("lang")))
+            n += len(taken[-1][0]) + len(taken[-1][-1])
+            if n >= SHARD_WORDS:
+                yield cut()
+                taken, n = [], 0
+        if taken:
+            yield cut()
+
+    def unite(table: pa.Table) -> pa.Table:
+        parts = [_read(pa.decompress(data.as_py(), size.as_py(), "zstd", asbytes=True), shape) for data, size in zip(table["data"], table["size"])]
+        return pa.Table.from_batches(list(shape.frequent(shape.build(*map(np.concatenate, zip(*parts))), least)))
+
+    cut = rows.mapInArrow(shards, "range int, size long, data binary")
+    return stored(cut.groupBy("range").applyInArrow(unite, "size int, words array<long>, n long, text string"), "phrases")
 
-def _texts(data: np.ndarray, size: np.ndarray) -> pa.Array:
-    ends = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
-    return pa.Array.from_buffers(pa.large_utf8(), len(size), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))])
 
+def _pair_flags(pairs: DataFrame) -> np.ndarray:
+    """Bits that are set for the hashes of all ``pairs``."""
+    flags = 1 << 10
+    while flags < min(MOST_FLAGS, FLAGS_PER_PAIR * pairs.count()):
+        flags *= 2
 
-def _frequent(found: Automaton, least: int) -> Iterator[pa.RecordBatch]:
-    """Rows (size, words, n, text) of frequent words, phrases, and the total of each language as size 0."""
-    def rows(size: int, columns: list[np.ndarray], n: np.ndarray, text: pa.Array | None = None) -> pa.RecordBatch:
-        words = np.stack(columns, 1).reshape(-1).astype(np.int64) if len(n) else np.zeros(0, np.int64)
-        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * len(columns), pa.int32()), pa.array(words))
-        return pa.record_batch({"size": np.full(len(n), size, np.int32), "words": lists, "n": n.astype(np.int64), "text": pa.nulls(len(n), pa.string()) if text is None else text.cast(pa.string())})
-
-    texts = _texts(found["text"], found["size"])
-    langs, first, which = np.unique(found["lang"], return_index=True, return_inverse=True)
-    total = np.zeros(len(langs), np.int64)
-    np.add.at(total, which.reshape(-1), found["word_n"])
-    yield rows(0, [langs], total, texts.take(pa.array(first)))
-    often = np.flatnonzero(found["word_n"] >= least)
-    yield rows(1, [found["word"][often]], found["word_n"][often], texts.take(pa.array(often)))
-    often = found["pair_n"] >= least
-    yield rows(2, [found["first"][often], found["second"][often]], found["pair_n"][often])
-    starts = np.cumsum(found["arcs"]) - found["arcs"]
-    n = _summed(found["arc_n"], starts)
-    yield rows(3, [found[c][n >= least] for c in "abc"], n[n >= least])
-    often = (found["arc_n"] >= least) & (found["d"] != 0)
-    state = np.repeat(np.arange(len(starts)), found["arcs"])[often]
-    yield rows(4, [*(found[c][state] for c in "abc"), found["d"][often]], found["arc_n"][often])
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch.column("words").flatten().to_numpy().view(U64)
+            slot = _flag_slot(_prefix(words[::2], words[1::2]), flags)
+            yield pa.record_batch({"at": slot >> 3, "bits": (1 << (slot & 7)).astype(np.int32)})
+
+    found = pairs.select("words").mapInArrow(slots, "at long, bits int").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
+    out = np.zeros(flags // 8, np.uint8)
+    out[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return out
 
 
 def frequent_phrases(docs: DataFrame, least: int = FREQUENT) -> DataFrame:
@@ -172,44 +274,8 @@ def frequent_phrases(docs: DataFrame, least: int = FREQUENT) -> DataFrame:
     """
     rows = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     ranges = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES
-
-    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def cut() -> pa.RecordBatch:
-            number, data = zip(*_cut(_shard(words, breaks, symbols), ranges))
-            return pa.record_batch({"range": pa.array(number, pa.int32()), "size": pa.array([len(x) for x in data], pa.int64()), "data": pa.array([pa.compress(x, "zstd", asbytes=True) for x in data])})
-
-        words, breaks, symbols, n = [], [], [], 0
-        for piece in slices(batches):
-            langs = pc.dictionary_encode(piece.column("lang"))
-            data, where = text_bytes(langs.dictionary)
-            lang = hash_ranges(data, where[:-1], where[1:])[langs.indices.to_numpy()]
-            spans = find_spans(piece.column("text"), BETWEEN_WORDS, lower=True)
-            if not len(spans.start):
-                continue
-            word = mixed(hash_spans(spans) * STEP + lang[spans.row])
-            ended = np.concatenate([[0], np.cumsum(PIECE_END[spans.data])])
-            new = np.ones(len(word), bool)
-            new[1:] = (spans.row[1:] != spans.row[:-1]) | (ended[spans.start[1:]] > ended[spans.end[:-1]])
-            distinct, first = np.unique(word, return_index=True)
-            size = spans.end[first] - spans.start[first]
-            text = _texts(spans.data[_runs(spans.start[first], size)], size)
-            row = spans.row[first]
-            words.append(word)
-            breaks.append(new)
-            symbols.append((distinct, lang[row], pc.binary_join_element_wise(piece.column("lang").take(pa.array(row)).cast(pa.large_utf8()), text, pa.scalar("\n", pa.large_utf8()))))
-            n += len(word)
-            if n >= SHARD_WORDS:
-                yield cut()
-                words, breaks, symbols, n = [], [], [], 0
-        if n:
-            yield cut()
-
-    def unite(table: pa.Table) -> pa.Table:
-        parts = [_read(pa.decompress(data.as_py(), size.as_py(), "zstd", asbytes=True)) for data, size in zip(table["data"], table["size"])]
-        return pa.Table.from_batches(list(_frequent(_union(parts), least)))
-
-    cut = rows.mapInArrow(shards, "range int, size long, data binary")
-    return stored(cut.groupBy("range").applyInArrow(unite, "size int, words array<long>, n long, text string"), "phrases")
+    short = _counted(rows, ranges, WordsAndPairs(), least)
+    return short.union(_counted(rows, ranges, LongerPhrases(_pair_flags(short.where("size = 2"))), least))
 
 
 def _exact(column: str, factor: int = 1) -> Column:
