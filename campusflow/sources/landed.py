@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 
 from campusflow.functions.dates import filename_date
 
-# One CSV record: a run of unquoted text up to a line feed, or a double-quoted
-# field that may hold commas, doubled quotes and line breaks. The quantifiers are
-# possessive, so matching never backtracks and stays linear in the file size.
-_RECORD = r'(?:[^"\n]++|"(?:[^"]++|"")*+"?)++'
+# A CSV field: a double-quoted part that may hold commas, doubled quotes and line
+# breaks, if the field starts with one, then anything up to the next comma or line end.
+# A quote anywhere else is text. The quantifiers are possessive, so matching never
+# backtracks and stays linear in the file size.
+_INSIDE = r'(?:[^"]++|"")*+'
+_QUOTED = rf'(?:"{_INSIDE}(?:"|\z))?+'
+_FIELD = rf'{_QUOTED}(?:[^,\r\n]++|\r(?!\n|\z))*+'
+_RECORD = rf'({_FIELD}(?:,{_FIELD})*+)\r?(?:\n|\z)'
 
 
 def files_at(spark: SparkSession, path: str, pattern: str | None = None) -> DataFrame:
@@ -148,14 +152,19 @@ def json_lines(files: DataFrame, record_type: str) -> DataFrame:
 
 # ---------------------------------------------------------------- CSV text
 
-_CSV_OPTIONS = {"escape": '"', "quote": '"', "sep": ","}
+def csv_records(content: Column) -> Column:
+    """The non-blank records of a CSV text in order, without their line ends."""
+    return F.filter(F.regexp_extract_all(content, F.lit(_RECORD), 1), lambda r: F.trim(r) != "")
 
 
-def csv_records(content: Column) -> Column:
-    """The non-blank records of a CSV text in order, without a trailing CR."""
-    records = F.transform(F.regexp_extract_all(content, F.lit(_RECORD), 0),
-                          lambda r: F.regexp_replace(r, "\r$", ""))
-    return F.filter(records, lambda r: F.trim(r) != "")
+def csv_fields(record: Column) -> Column:
+    """The fields of a CSV record as an array of strings, with quotes around and doubled inside taken off."""
+    def value(field: Column) -> Column:
+        inside = F.replace(F.regexp_extract(field, f'^"({_INSIDE})', 1), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, f'(?s)^"{_INSIDE}"(.*)$', 1))).otherwise(field)
+
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_QUOTED}[^,]*+)"), 1), value)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ",", -1))
 
 
 def _header_and_body(files: DataFrame, keep: tuple[str, ...] | list[str]) -> DataFrame:
@@ -184,51 +193,36 @@ def csv_lines(files: DataFrame) -> DataFrame:
             .withColumn("line_no", F.col("line_no") + 1))
 
 
-def _schema(width: int) -> str:
-    return ", ".join(f"c{i} string" for i in range(width))
-
-
-def parse_fields(line: Column, width: int) -> Column:
-    """The first ``width`` fields of a CSV line as an array of strings."""
-    parsed = F.from_csv(line, _schema(width), _CSV_OPTIONS)
-    return F.array(*[parsed[f"c{i}"] for i in range(width)])
-
-
-def _parsed_lines(files: DataFrame, width: int, keep: tuple[str, ...] | list[str]) -> DataFrame:
+def _parsed_lines(files: DataFrame, keep: tuple[str, ...] | list[str]) -> DataFrame:
     """One row per data line: ``keep``, the file's header names, line_no and the parsed fields.
 
     Each line is parsed exactly once, inside the generator, so a filter placed
     on the output can never push a second parse below it.
     """
-    schema = _schema(width)
-    per_file = _header_and_body(files, keep).select(
-        *keep, parse_fields(F.col("header"), width).alias("_names"),
-        F.transform("_body", lambda line: F.from_csv(line, schema, _CSV_OPTIONS)).alias("_parsed"))
-    return (per_file.select(*keep, "_names", F.posexplode_outer("_parsed").alias("line_no", "_v"))
+    per_file = _header_and_body(files, keep).select(*keep, csv_fields(F.col("header")).alias("_names"),
+                                                    F.transform("_body", csv_fields).alias("_parsed"))
+    return (per_file.select(*keep, "_names", F.posexplode_outer("_parsed").alias("line_no", "_values"))
             .filter(F.col("line_no").isNotNull())
-            .select(*keep, "_names", (F.col("line_no") + 1).alias("line_no"),
-                    F.array(*[F.col("_v")[f"c{i}"] for i in range(width)]).alias("_values")))
+            .withColumn("line_no", F.col("line_no") + 1))
 
 
-def header_layout(files: DataFrame) -> tuple[list[str], int]:
-    """Column names over all files' headers in first-seen order, and the widest header.
+def header_names(files: DataFrame) -> DataFrame:
+    """Non-empty header names of each file: file_id, pos and name."""
+    heads = _header_and_body(files, ("file_id",))
+    return heads.select("file_id", F.posexplode(csv_fields(F.col("header"))).alias("pos", "name")).filter(F.col("name") != "")
+
+
+def header_layout(files: DataFrame) -> list[str]:
+    """Column names over all files' headers in first-seen order.
 
     The result is schema, not data: its size is bounded by the number of
     distinct column names, like any schema inference.
     """
-    heads = _header_and_body(files, ("file_id",)).select("file_id", "header")
-    width_row = heads.select(F.max(F.size(F.split("header", ",", -1))).alias("w")).first()
-    width = int(width_row["w"] or 0)
-    if width == 0:
-        return [], 0
-    names = (heads.select("file_id", F.posexplode(parse_fields(F.col("header"), width)).alias("pos", "name"))
-             .filter(F.col("name").isNotNull() & (F.col("name") != ""))
-             .groupBy("name").agg(F.min(F.struct("file_id", "pos")).alias("first"))
-             .orderBy("first").select("name").collect())
-    return [r["name"] for r in names], width
-
-
-def csv_rows(files: DataFrame, columns: list[str] | None = None, width: int | None = None,
+    names = header_names(files).groupBy("name").agg(F.min(F.struct("file_id", "pos")).alias("first"))
+    return [r["name"] for r in names.orderBy("first").select("name").collect()]
+
+
+def csv_rows(files: DataFrame, columns: list[str] | None = None,
              keep: tuple[str, ...] = ("file_id", "file_name"), line_no: bool = True) -> DataFrame:
     """Data lines of CSV files with values aligned to their own file's header by name.
 
@@ -239,23 +233,21 @@ def csv_rows(files: DataFrame, columns: list[str] | None = None, width: int | No
     Each wanted column's position is looked up once per file and picked from
     every line by index.
     """
-    if columns is None or width is None:
-        found, found_width = header_layout(files)
-        columns = columns if columns is not None else found
-        width = width or found_width
-    width = max(width or 0, len(columns), 1)
-    lines = _parsed_lines(files, width, keep)
+    columns = header_layout(files) if columns is None else columns
     front = [*keep, "line_no"] if line_no else [*keep]
+
     def value(name):
         at = F.array_position("_names", name)
         return F.when(at > 0, F.coalesce(F.get(F.col("_values"), at - 1), F.lit("")))
 
-    return lines.select(*front, *[value(c).alias(c) for c in columns])
+    return _parsed_lines(files, keep).select(*front, *[value(c).alias(c) for c in columns])
+
 
+def csv_row_maps(files: DataFrame, keep: tuple[str, ...] = ("file_id",)) -> DataFrame:
+    """Data lines as ``map<header name, value>``, for storing rows of differing layouts together.
 
-def csv_row_maps(files: DataFrame, width: int, keep: tuple[str, ...] = ("file_id",)) -> DataFrame:
-    """Data lines as ``map<header name, value>``, for storing rows of differing layouts together."""
-    entries = F.filter(F.arrays_zip(F.col("_names").alias("k"), F.col("_values").alias("v")),
-                       lambda e: e["k"].isNotNull() & (e["k"] != ""))
-    entries = F.transform(entries, lambda e: F.struct(e["k"].alias("k"), F.coalesce(e["v"], F.lit("")).alias("v")))
-    return _parsed_lines(files, width, keep).select(*keep, "line_no", F.map_from_entries(entries).alias("row"))
+    Where a header repeats a name, its first column counts.
+    """
+    entries = F.filter(F.transform("_names", lambda n, i: F.struct(n.alias("k"), F.coalesce(F.get(F.col("_values"), i), F.lit("")).alias("v"), i.alias("i"))),
+                       lambda e: (e["k"] != "") & (F.array_position("_names", e["k"]) == e["i"] + 1))
+    return _parsed_lines(files, keep).select(*keep, "line_no", F.map_from_entries(F.transform(entries, lambda e: F.struct(e["k"], e["v"]))).alias("row"))

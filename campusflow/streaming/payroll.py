@@ -26,7 +26,7 @@ from campusflow.functions.dates import as_date
 from campusflow.operators.ledger import committed_children, new_attempt, read_committed, write_attempt
 from campusflow.plans.files import PAYROLL_AS_OF, merge_drops, payroll_files, write_merged_csv
 from campusflow.session import case_sensitive, work_dir
-from campusflow.sources.landed import csv_records, csv_row_maps, parse_fields
+from campusflow.sources.landed import csv_row_maps, header_names
 from campusflow.streaming.sources import table_stream
 
 FILE_KEY = ["folder", "file_name", "modified_at"]
@@ -45,12 +45,8 @@ def payroll_batch_writer(spark: SparkSession, state_root: str, as_of=PAYROLL_AS_
         if f"{epoch:012d}" in committed_children(spark, paths["consumed"], "batch_id="):
             return
         drops = batch.select("file_id", "file_name", "folder", "modified_at", "content").persist()
-        header = F.element_at(csv_records(F.col("content")), 1)
-        width_row = drops.select(F.max(F.size(F.split(header, ",", -1))).alias("w")).first()
-        width = int(width_row["w"] or 1)
-        write_attempt(csv_row_maps(drops, width), f"{paths['rows']}/{bid}")
-        heads = drops.select("file_id", F.posexplode(parse_fields(header, width)).alias("pos", "name"))
-        write_attempt(heads.filter(F.col("name").isNotNull() & (F.col("name") != "")), f"{paths['layout']}/{bid}")
+        write_attempt(csv_row_maps(drops), f"{paths['rows']}/{bid}")
+        write_attempt(header_names(drops), f"{paths['layout']}/{bid}")
         if drops.limit(1).count():
             write_merged_csv(spark, merge_drops(drops), new_attempt(f"{paths['merged']}/payroll_{day}_{epoch:012d}"))
         write_attempt(drops.select(*FILE_KEY), f"{paths['consumed']}/{bid}")

@@ -1,16 +1,18 @@
 import csv
 import datetime as dt
 import io
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 from decimal import Decimal, InvalidOperation
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from campusflow.functions.dates import filename_date, stamp_filename
 from campusflow.plans import files as fl
 from campusflow.plans import files_sql as sql
-from campusflow.sources.landed import csv_rows, files_at, in_folder
+from campusflow.sources.landed import csv_fields, csv_records, csv_rows, files_at, in_folder
 from tests.compare import assert_same
 
 CASES = [
@@ -218,6 +220,19 @@ def test_payroll_results_can_be_stored(spark, sf001):
     assert spark.conf.get("spark.sql.caseSensitive") == before
 
 
+def test_quotes_in_any_place_read_as_python_reads_them(spark):
+    # Made-up files of random marks, most of them badly quoted.
+    draw = random.Random(11)
+    texts = ['size,note\n3,5" pipe\n4,ok\n', 'a,b\n"x"y"",2\n"open,\nto the end\n', *("a,b\n" + "".join(draw.choices(['"', '""', ",", "\n", "\r\n", "x", " y", ',"', '",'], k=draw.randint(1, 25))) for _ in range(600))]
+    files = spark.createDataFrame(list(enumerate(texts)), "file_id int, content string")
+    got = defaultdict(list)
+    for r in files.select("file_id", F.posexplode(F.transform(csv_records(F.col("content")), csv_fields)).alias("at", "fields")).orderBy("file_id", "at").collect():
+        got[r.file_id].append(r.fields)
+    for i, text in enumerate(texts):
+        want = [r for r in csv.reader(io.StringIO(text, newline="")) if "".join(r).strip() or len(r) > 1]
+        assert [r for r in got[i] if "".join(r).strip() or len(r) > 1] == want, text
+
+
 def test_an_extra_leading_column_shifts_nothing(spark):
     made_up = [(1, "a.csv", "note,email,Card ID,Card Type\r\nx,a@b.c,0012,\r\n")]  # invented for the test
     rows = csv_rows(spark.createDataFrame(made_up, "file_id long, file_name string, content string"), columns=["email", "Card ID", "Card Type"])
