@@ -4,12 +4,15 @@
     spark-submit campusflow/__main__.py JOB ROOT OUT ...
     python -m campusflow export_charges ROOT STATE --param as_of=TIME [--param last=TIME]
     python -m campusflow transfer_payroll ROOT STATE --param as_of=DATE
+    python -m campusflow repair_grade_periods ROOT TABLE --param as_of=TIME
+    python -m campusflow transfer_payroll_folder FOLDER - --param as_of=DATE
     python -m campusflow write_course_feed ROOT FOLDER --param as_of=TIME
 
 ROOT holds one ``<table>.parquet`` per table. OUT must not exist yet: the
 result is written there as CSV (with the receiving systems' conventions) or
 Parquet. ``export_charges`` and ``transfer_payroll`` send or merge data and log it under STATE,
-which is kept from run to run, so that nothing is sent or merged twice. Jobs named ``write_...`` store
+which is kept from run to run, so that nothing is sent or merged twice. ``repair_grade_periods`` stores the repaired table as the next version under TABLE.
+``transfer_payroll_folder`` merges and files away the drops in FOLDER/payroll/incoming; it needs no OUT. Jobs named ``write_...`` store
 files with the labels that the receiving system expects; ``write_course_feed`` keeps its folder from run to run. ``--param`` passes keyword arguments as text, such as
 ``--param as_of=2024-11-15`` or ``--param session=2024FA``; numbers are
 converted. Without ``--master`` the master comes from spark-submit.
@@ -21,7 +24,7 @@ import argparse
 import sys
 
 from campusflow.operators.ledger import export_charges
-from campusflow.plans import badges, course_feed, course_feed_files, directory, files, finance, grading, housing, identity, pages
+from campusflow.plans import badges, course_feed, course_feed_files, directory, files, finance, grading, housing, identity, pages, payroll_folder
 from campusflow.session import build_session
 from campusflow.sources.sinks import csv_sink
 from campusflow.sources.tables import source_table_read
@@ -91,6 +94,7 @@ JOBS = {
     "grade_period_backfill": grading.grade_period_backfill,
     "grade_period_clear_dates": grading.grade_period_clear_dates,
     "grade_period_change_preview": grading.grade_period_change_preview,
+    "grade_period_repair_run": grading.grade_period_repair_run,
     "grade_period_repair_audit": grading.grade_period_repair_audit,
     "html_table_cells": pages.html_table_cells,
     "grid_decode": pages.grid_decode,
@@ -102,6 +106,8 @@ JOBS = {
 # Jobs that write their own files or keep a state folder, to which each run adds.
 RUNS = {
     "export_charges": export_charges,
+    "repair_grade_periods": grading.repair_grade_periods,
+    "transfer_payroll_folder": lambda spark, root, out, as_of: payroll_folder.transfer_payroll_folder(spark, root, as_of),
     "transfer_payroll": files.transfer_payroll,
     "write_badge_import": badges.write_badge_import,
     "write_card_sync": identity.write_card_sync,

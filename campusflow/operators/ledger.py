@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from campusflow.functions.dates import as_timestamp, ts_lit
 from campusflow.functions.finance import reject_reason
+from campusflow.operators.file_moves import MoveJournal
 from campusflow.plans.finance import JOURNAL_COLUMNS, daily_runs, eligible, journal_lines, mappable, unexported
 from campusflow.plans.files import retention_plan
 from campusflow.session import stored
@@ -204,12 +205,29 @@ class ChargeExport:
                                              "folder string, file_name string")
         return retention_plan(listing, "", as_of, days)
 
+    def retire(self, as_of, days: int = EXPORT_RETENTION_DAYS) -> int:
+        """Move export files older than ``days`` to the folder ``retired``; returns how many.
+
+        Their lines stay in the batches, so nothing is exported again.
+        """
+        journal = MoveJournal(self.spark, self.root, "retirements")
+        last = journal.finish()
+        expired = self.retention(as_of, days).filter("status = 'expired'")
+        moves = stored(expired.select(F.concat(F.lit("exports/"), "file_name").alias("source"), F.concat(F.lit("retired/"), "file_name").alias("target")), "retired-exports")
+        if moves.isEmpty():
+            return 0
+        journal.commit(moves, last, f"exports older than {days} days at {as_of}")
+        journal.finish()
+        return moves.count()
+
 
 def export_charges(spark: SparkSession, root: str, state_root: str, as_of, last=None) -> list[str]:
     """Export and log the charges of ``as_of``, or of every nightly run from then to ``last``.
 
-    ``state_root`` is kept from run to run. Returns the CSV folders written, one for each run.
+    ``state_root`` is kept from run to run. Export files past their retention are moved out of
+    the export folder first. Returns the CSV folders written, one for each run.
     """
     job = ChargeExport(spark, state_root)
+    job.retire(as_of)
     trans, ledger = read_table(spark, root, "trans_hist"), read_table(spark, root, "charge_log")
     return [job.run(trans, ledger, at)["export"] for at in daily_runs(as_of, last or as_of)]

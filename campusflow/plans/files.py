@@ -168,10 +168,10 @@ def run_payroll_transfer(spark: SparkSession, files: DataFrame, out_root: str, a
     drops = drops.cache()
     result = {"merged": None}
     if drops.limit(1).count():
-        name, n = f"payroll_{day}", 0
+        name, n = f"Payroll_{day}.csv", 0
         while name in taken or _exists(spark, f"{out_root.rstrip('/')}/{name}"):
             n += 1
-            name = f"payroll_{day}_{n}"
+            name = f"Payroll_{n}_{day}.csv"
         merged_path = f"{out_root.rstrip('/')}/{name}"
         (drops.select("folder", "file_name", "modified_at", F.lit(name).alias("merged"))
          .write.mode("append").partitionBy("merged").parquet(consumed_path))

@@ -6,6 +6,8 @@ wanted kind; the backfill adds a default period to exactly those sections and
 is idempotent. The remaining queries are the hand-run fixes: add one row,
 correct one close date, and clear the dates of a kind, each returned as the
 table's next version with a preview of the rows it changes.
+``repair_grade_periods`` stores the clearing and the backfill as one next
+version of a kept table.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from campusflow.functions.dates import ts_lit
 from campusflow.functions.text import code_key
 from campusflow.operators.changes import change_preview, insert_rows, update_where
 from campusflow.operators.joins import join_not_in
+from campusflow.operators.versions import VersionedTable
+from campusflow.session import work_dir
 from campusflow.sources.tables import read_table
 
 # Term, subterm and kind of grading period repaired by the registered queries.
@@ -146,3 +150,45 @@ def grade_period_repair_audit(spark: SparkSession, root: str, yr: str = GAP_YEAR
     cleared = _periods(spark, root).filter(clear_condition(kind))
     return (added.select(F.lit("backfilled").alias("repair"), *stamp)
             .unionByName(cleared.select(F.lit("cleared").alias("repair"), *stamp)))
+
+
+def repair_changes(sections: DataFrame, periods: DataFrame, yr: str = GAP_YEAR, trm: str = GAP_TERM, subterm: str = GAP_SUBTERM,
+                   kind: int = GAP_KIND, open_date=DEFAULT_OPEN, close_date=DEFAULT_CLOSE, change_user: str = CHANGE_USER,
+                   as_of=GRADING_AS_OF) -> DataFrame:
+    """The rows that a repair run will change, as they are, and those it will add: ``repair`` and the table's columns."""
+    added = build_backfill(sections, periods, str(yr), trm, subterm, kind, open_date, close_date, change_user, as_of)
+    return (periods.filter(clear_condition(kind)).select(F.lit("cleared").alias("repair"), *COLUMNS)
+            .unionByName(added.select(F.lit("backfilled").alias("repair"), *COLUMNS)))
+
+
+def repair_grade_periods(spark: SparkSession, root: str, table_root: str, yr: str = GAP_YEAR, trm: str = GAP_TERM, subterm: str = GAP_SUBTERM,
+                         kind: int = GAP_KIND, open_date=DEFAULT_OPEN, close_date=DEFAULT_CLOSE, change_user: str = CHANGE_USER,
+                         as_of=GRADING_AS_OF) -> int:
+    """Clear wrong dates and add the missing periods in the table kept under ``table_root``; returns its latest version.
+
+    Both repairs become one version, or neither does. The first run starts the table from
+    ``grade_periods`` under ``root``. The rows to be changed and added are stored under
+    ``table_root/changes`` before anything is published. A finished run that is repeated with the same
+    ``as_of`` changes nothing. Raises ``Overtaken`` if another run got there first, and
+    ``VersionedTable.take_back`` undoes a run.
+    """
+    table = VersionedTable(spark, table_root)
+    if not table.versions():
+        table.write(_periods(spark, root), 0, "first copy")
+    latest = table.versions()[-1]
+    label = f"repair of kind {kind} in {yr} {trm} {subterm} as of {as_of}"
+    if table.holds(label):
+        return latest
+    sections, periods = read_table(spark, root, "section_master"), table.read(latest)
+    changes = VersionedTable(spark, f"{table_root.rstrip('/')}/changes")
+    planned = repair_changes(sections, periods, yr, trm, subterm, kind, open_date, close_date, change_user, as_of)
+    listed = changes.read(changes.write(planned, (changes.versions() or [0])[-1], label))
+    cleared = update_where(periods, clear_condition(kind), {"grade_period_open_date": None, "grade_period_close_date": None})
+    return table.write(insert_rows(cleared, listed.filter("repair = 'backfilled'").drop("repair")), latest, label)
+
+
+def grade_period_repair_run(spark: SparkSession, root: str, **params) -> DataFrame:
+    """The table after a repair run that starts from the stored grading periods."""
+    folder = work_dir(spark, "grade-periods")
+    repair_grade_periods(spark, root, folder, **params)
+    return VersionedTable(spark, folder).read()

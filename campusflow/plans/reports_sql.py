@@ -110,3 +110,5 @@ UNION ALL
 SELECT 'cleared', section_master_appid, grade_period_def_appid, change_user, change_job, change_time
 FROM grade_periods WHERE grade_period_def_appid = 1 AND grade_period_close_date IS NOT NULL
 """
+
+GRADE_PERIOD_REPAIR_RUN = f"({GRADE_PERIOD_CLEAR_DATES}) UNION ALL ({GRADE_PERIOD_BACKFILL})"

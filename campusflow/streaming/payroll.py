@@ -24,9 +24,10 @@ from pyspark.sql.types import StructType
 
 from campusflow.functions.dates import as_date
 from campusflow.operators.ledger import committed_children, new_attempt, read_committed, write_attempt
-from campusflow.plans.files import PAYROLL_AS_OF, merge_drops, payroll_files, write_merged_csv
+from campusflow.plans.files import PAYROLL_AS_OF, payroll_files
 from campusflow.session import case_sensitive, work_dir
 from campusflow.sources.landed import csv_row_maps, header_names
+from campusflow.sources.sinks import csv_sink
 from campusflow.streaming.sources import table_stream
 
 FILE_KEY = ["folder", "file_name", "modified_at"]
@@ -45,16 +46,24 @@ def payroll_batch_writer(spark: SparkSession, state_root: str, as_of=PAYROLL_AS_
         if f"{epoch:012d}" in committed_children(spark, paths["consumed"], "batch_id="):
             return
         drops = batch.select("file_id", "file_name", "folder", "modified_at", "content").persist()
-        write_attempt(csv_row_maps(drops), f"{paths['rows']}/{bid}")
-        write_attempt(header_names(drops), f"{paths['layout']}/{bid}")
+        rows = write_attempt(csv_row_maps(drops), f"{paths['rows']}/{bid}")
+        layout = write_attempt(header_names(drops), f"{paths['layout']}/{bid}")
         if drops.limit(1).count():
-            write_merged_csv(spark, merge_drops(drops), new_attempt(f"{paths['merged']}/payroll_{day}_{epoch:012d}"))
+            own = case_sensitive(spark)
+            csv_sink(_aligned(own.read.parquet(rows), own.read.parquet(layout)), new_attempt(f"{paths['merged']}/payroll_{day}_{epoch:012d}"))
         write_attempt(drops.select(*FILE_KEY), f"{paths['consumed']}/{bid}")
         drops.unpersist()
 
     return write
 
 
+def _aligned(rows: DataFrame, layout: DataFrame) -> DataFrame:
+    """Rows stored as maps with a column for each header name, in first-seen order."""
+    names = [r["name"] for r in layout.groupBy("name").agg(F.min(F.struct("file_id", "pos")).alias("f"))
+             .orderBy("f").select("name").collect()]
+    return rows.select(*[F.col("row")[n].alias(n) for n in names])
+
+
 def merged_rows(spark: SparkSession, state_root: str) -> DataFrame:
     """All consumed rows with columns aligned by header name, first-seen order."""
     spark = case_sensitive(spark)
@@ -64,9 +73,7 @@ def merged_rows(spark: SparkSession, state_root: str) -> DataFrame:
         return spark.createDataFrame([], StructType([]))
     rows = read_committed(spark, paths["rows"], "batch_id=", done)
     layout = read_committed(spark, paths["layout"], "batch_id=", done)
-    names = [r["name"] for r in layout.groupBy("name").agg(F.min(F.struct("file_id", "pos")).alias("f"))
-             .orderBy("f").select("name").collect()]
-    return rows.select(*[F.col("row")[n].alias(n) for n in names])
+    return _aligned(rows, layout)
 
 
 def run_payroll_stream(spark: SparkSession, stream: DataFrame, state_root: str, checkpoint: str,

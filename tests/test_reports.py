@@ -12,6 +12,7 @@ CASES = [
     ("grade_period_clear_dates", grading.grade_period_clear_dates, sql.GRADE_PERIOD_CLEAR_DATES),
     ("grade_period_change_preview", grading.grade_period_change_preview, sql.GRADE_PERIOD_CHANGE_PREVIEW),
     ("grade_period_repair_audit", grading.grade_period_repair_audit, sql.GRADE_PERIOD_REPAIR_AUDIT),
+    ("grade_period_repair_run", grading.grade_period_repair_run, sql.GRADE_PERIOD_REPAIR_RUN),
     ("housing_report", housing.housing_report, sql.HOUSING_REPORT),
     ("housing_sports_lists", housing.housing_sports_lists, sql.HOUSING_SPORTS_LISTS),
     ("housing_without_term", housing.housing_without_term, sql.HOUSING_WITHOUT_TERM),
