@@ -100,6 +100,7 @@ JOBS = {
     "grid_decode": pages.grid_decode,
     "grid_extent": pages.grid_extent,
     "grid_rejects": pages.grid_rejects,
+    "oversized_grids": pages.oversized_grids,
     "source_table_read": source_table_read,
 }
 
