@@ -20,21 +20,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campusflow.functions.markup import markup
+
 FIELDS = {"page_id": "long", "record_id": "string", "record_type": "string", "refers_to": "string", "target_uri": "string", "warc_date": "string",
           "content_type": "string", "source_headers": "string", "payload_digest": "string", "block_digest": "string", "content_length": "long", "content": "string"}
 SCHEMA = ", ".join(f"{k} {v}" for k, v in FIELDS.items())
 
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
-_BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|header|footer|nav|title|blockquote|pre)\b[^>]*>", re.I)
-_TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
-_TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.S | re.I)
-_LINK = re.compile(r"<a\s[^>]*?href\s*=\s*[\"']?([^\"'\s>]+)", re.I)
-
-
-def page_text(page: str) -> str:
-    """Visible text of a page, a line for each block, entities resolved."""
-    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub("", re.sub(r"\s+", " ", page)))))
-    return "\n".join(x for x in (" ".join(line.split()) for line in text.split("\n")) if x)
+_HIDDEN = {"noscript", "template"}
+_BLOCKS = {"p", "div", "br", "li", "ul", "ol", "h1", "h2", "h3", "h4", "h5", "h6", "tr", "table", "article", "section", "header", "footer", "nav", "title", "blockquote", "pre"}
+_HREF = re.compile(r"""(?:^|\s)href\s*+=\s*+["']?([^"'\s>]+)""", re.I)
+
+
+def page_parts(page: str) -> tuple[str, str | None, list[str]]:
+    """Visible text of a page with a line for each block, its title, and the targets of its links."""
+    lines, title, links, hidden, titled = [[]], None, [], None, False
+    for kind, value, attributes in markup(page):
+        if kind in ("start", "closed") and value == "a" and (link := _HREF.search(attributes)):
+            links.append(html.unescape(link[1]))
+        if hidden:
+            hidden = None if kind == "end" and value == hidden else hidden
+        elif kind == "start" and value in _HIDDEN:
+            hidden = value
+        elif kind == "text":
+            lines[-1].append(value)
+            if titled:
+                title.append(value)
+        elif value in _BLOCKS:
+            lines.append([])
+            titled = value == "title" and kind == "start" and title is None
+            title = [] if titled else title
+    found = (" ".join("".join(line).split()) for line in lines)
+    return "\n".join(line for line in found if line), None if title is None else " ".join("".join(title).split()), links
 
 
 def sha1(data: bytes) -> str:
@@ -45,11 +61,11 @@ def derive(row: dict) -> list[dict]:
     """The conversion and the metadata record of one response."""
     page = row["html"] or ""
     headers = row["headers"] or ""
-    title = _TITLE.search(page)
-    notes = [f"title: {' '.join(html.unescape(title[1]).split())}"] if title else []
-    notes += [f"outlink: {html.unescape(x)}" for x in _LINK.findall(page)] + [f"source-header: {x}" for x in headers.splitlines() if x.strip()]
+    text, title, links = page_parts(page)
+    notes = [] if title is None else [f"title: {title}"]
+    notes += [f"outlink: {x}" for x in links] + [f"source-header: {x}" for x in headers.splitlines() if x.strip()]
     records = []
-    for kind, content_type, content in (("conversion", "text/plain; charset=utf-8", page_text(page)), ("metadata", "application/warc-fields", "".join(f"{x}\r\n" for x in notes))):
+    for kind, content_type, content in (("conversion", "text/plain; charset=utf-8", text), ("metadata", "application/warc-fields", "".join(f"{x}\r\n" for x in notes))):
         block = content.encode("utf-8", "replace")
         records.append({"page_id": row["page_id"], "record_id": uuid.uuid5(uuid.NAMESPACE_URL, f"{row['record_id']}#{kind}").urn, "record_type": kind,
                         "refers_to": row["record_id"], "target_uri": row["url"], "warc_date": row["warc_date"], "content_type": content_type, "source_headers": headers,
@@ -57,8 +73,9 @@ def derive(row: dict) -> list[dict]:
     return records
 
 
-def warc_record(record: dict) -> bytes:
-    """One record as a gzip member of a WARC file."""
+def warc_record(record: dict, made_at: str) -> bytes:
+    """One record as a gzip member of a WARC file, dated ``made_at`` if it has no date of its own."""
+    record = record | {"warc_date": record["warc_date"] or made_at}
     names = {"record_type": "WARC-Type", "record_id": "WARC-Record-ID", "refers_to": "WARC-Refers-To", "target_uri": "WARC-Target-URI", "warc_date": "WARC-Date",
              "payload_digest": "WARC-Source-Payload-Digest", "block_digest": "WARC-Block-Digest", "content_type": "Content-Type", "content_length": "Content-Length"}
     bracketed = {"record_id", "refers_to"}
@@ -88,11 +105,14 @@ def derivatives(responses: DataFrame) -> DataFrame:
     return rows.mapInArrow(build, SCHEMA)
 
 
-def warc_members(records: DataFrame) -> DataFrame:
-    """The records with column ``member``, their bytes in a .warc.gz file; members may be joined in any order."""
+def warc_members(records: DataFrame, made_at: str) -> DataFrame:
+    """The records with column ``member``, their bytes in a .warc.gz file; members may be joined in any order.
+
+    ``made_at`` is the time of the run, such as 2024-05-06T07:08:09Z. It dates records whose response had no date.
+    """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"record_id": batch.column("record_id"), "member": pa.array([warc_record(r) for r in batch.to_pylist()], pa.binary())})
+            yield pa.record_batch({"record_id": batch.column("record_id"), "member": pa.array([warc_record(r, made_at) for r in batch.to_pylist()], pa.binary())})
 
     return records.mapInArrow(pack, "record_id string, member binary")
 

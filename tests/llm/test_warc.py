@@ -1,9 +1,10 @@
 """Derived records: links, digests, text, and their bytes in a WARC file."""
 
 import gzip
+import time
 from html.parser import HTMLParser
 
-from campusflow.llm.warc import derivatives, page_derivatives, page_text, sha1, warc_members
+from campusflow.llm.warc import derivatives, page_derivatives, page_parts, sha1, warc_members
 
 PAGE = "<html><head><title>A &amp; B</title><script>x='</p>'</script></head><body><!-- no --><h1>Big</h1><p>One <b>two</b>\n3 &lt; 4<br>x</p><a href='/u'>link</a></body>"
 
@@ -17,9 +18,9 @@ def test_records_of_odd_pages(spark):
     assert text.content == "A & B\nBig\nOne two 3 < 4\nx\nlink"
     assert notes.content == "title: A & B\r\noutlink: /u\r\nsource-header: Server: s\r\nsource-header: X: y\r\n"
     assert text.refers_to == notes.refers_to == "urn:uuid:1" and text.payload_digest == sha1(PAGE.encode()) and text.block_digest == sha1(text.content.encode())
-    members = {r.record_id: gzip.decompress(bytes(r.member)).decode() for r in warc_members(derivatives(pages)).collect()}
+    members = {r.record_id: gzip.decompress(bytes(r.member)).decode() for r in warc_members(derivatives(pages), "2024-05-06T07:08:09Z").collect()}
     head, _, body = members[text.record_id].partition("\r\n\r\n")
-    assert "WARC-Refers-To: <urn:uuid:1>" in head and f"Content-Length: {len(text.content.encode())}" in head and body == text.content + "\r\n\r\n"
+    assert "WARC-Refers-To: <urn:uuid:1>" in head and "WARC-Date: 2024-05-06T07:08:09Z" in head and f"Content-Length: {len(text.content.encode())}" in head and body == text.content + "\r\n\r\n"
 
 
 class Words(HTMLParser):
@@ -46,4 +47,12 @@ def test_every_page_has_the_text_that_a_parser_finds(spark, sf001):
         parser.feed(page or "")
         parser.close()
         assert "".join(got[page_id].split()) == "".join("".join(parser.words).split())
-    assert page_text("a < b") == "a < b"
+    assert page_parts("a < b") == ("a < b", None, [])
+
+
+def test_long_pages_left_open_take_seconds():
+    # Made-up pages of two megabytes, none of whose markup is closed.
+    for left_open in ("<a ", "<a href='", "<!--", "<title>", "<script>", "<a href=x "):
+        begin = time.process_time()
+        page_parts("x" + left_open * (2_000_000 // len(left_open)))
+        assert time.process_time() - begin < 30
