@@ -24,7 +24,7 @@ import argparse
 import sys
 
 from campusflow.operators.ledger import export_charges
-from campusflow.plans import badges, course_feed, course_feed_files, directory, files, finance, grading, housing, identity, pages, payroll_folder
+from campusflow.plans import badges, course_feed, course_feed_files, directory, files, finance, grading, housing, identity, pages, payroll_folder, requests
 from campusflow.session import build_session
 from campusflow.sources.sinks import csv_sink
 from campusflow.sources.tables import source_table_read
@@ -80,6 +80,8 @@ JOBS = {
     "external_id_unmatched": identity.external_id_unmatched,
     "duplicate_emails": identity.duplicate_emails,
     "people_system_reconcile": identity.people_system_reconcile,
+    "request_follow_up": requests.request_follow_up,
+    "response_rejects": requests.response_rejects,
     "request_outcomes": identity.request_outcomes,
     "payroll_consolidate": files.payroll_consolidate,
     "payroll_transfer_run": files.payroll_transfer_run,
@@ -106,6 +108,7 @@ JOBS = {
 
 # Jobs that write their own files or keep a state folder, to which each run adds.
 RUNS = {
+    "follow_up_requests": requests.follow_up_requests,
     "export_charges": export_charges,
     "repair_grade_periods": grading.repair_grade_periods,
     "transfer_payroll_folder": lambda spark, root, out, as_of: payroll_folder.transfer_payroll_folder(spark, root, as_of),
