@@ -121,14 +121,14 @@ def find_items(texts: pa.Array, patterns: list[Patterns]) -> tuple[np.ndarray, l
     return spans.counts, inside, np.split(found[:, 1], np.searchsorted(found[:, 0], rows))
 
 
-def _pattern_sets(benchmark: DataFrame, size: int) -> Iterator[tuple[list[str], list[Patterns]]]:
-    """Item ids and patterns, in as many sets as keep each one's text near ``PATTERN_BYTES``."""
+def _pattern_sets(benchmark: DataFrame, size: int) -> Iterator[tuple[bool, list[str], list[Patterns]]]:
+    """Whether it is the last set, item ids and patterns, in as many sets as keep each one's text near ``PATTERN_BYTES``."""
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("id"), "text")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     sets = 1 + total // PATTERN_BYTES
     for k in range(sets):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(sets)) == k).collect()
-        yield [r.id for r in rows], build_patterns([r.text for r in rows], size)
+        yield k == sets - 1, [r.id for r in rows], build_patterns([r.text for r in rows], size)
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
@@ -138,34 +138,31 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW)
     lower-cased. Returns per document doc_id, n_words, n_hit (words inside an occurrence
     of a ``size``-word window of an item), n_items, items_sha256 (of the sorted item ids,
     joined by commas) and contaminated. Null, empty and wordless texts have no words. Items
-    without words match nothing, and items that share an id count once.
+    without words match nothing, and items that share an id count once. Every row is a
+    document of its own, whether or not its doc_id is null or repeated.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    found = []
-    for ids, patterns in _pattern_sets(benchmark, size):
-        def search(batches: Iterator[pa.RecordBatch], ids=ids, patterns=patterns) -> Iterator[pa.RecordBatch]:
+    found = docs.select(F.col("doc_id").cast("long"), "text", F.array().cast("array<long>").alias("hits"), F.array().cast("array<string>").alias("items"))
+    for last, ids, patterns in _pattern_sets(benchmark, size):
+        def search(batches: Iterator[pa.RecordBatch], last=last, ids=ids, patterns=patterns) -> Iterator[pa.RecordBatch]:
             for piece in slices(batches):
                 counts, inside, items = find_items(piece.column("text"), patterns)
-                yield pa.record_batch({"doc_id": piece.column("doc_id"), "n_words": counts.astype(np.int64),
-                                       "hits": pa.array(inside, pa.list_(pa.int64())),
-                                       "items": pa.array([[ids[i] for i in x] for x in items], pa.list_(pa.string()))})
-
-        found.append(docs.mapInArrow(search, "doc_id long, n_words long, hits array<long>, items array<string>"))
-    all_found = found[0]
-    if len(found) > 1:
-        for more in found[1:]:
-            all_found = all_found.union(more)
-        all_found = all_found.groupBy("doc_id", "n_words").agg(F.flatten(F.collect_list("hits")).alias("hits"), F.flatten(F.collect_list("items")).alias("items"))
+                hits = [[*old, *new] for old, new in zip(piece.column("hits").to_pylist(), inside)]
+                items = [[*old, *(ids[i] for i in new)] for old, new in zip(piece.column("items").to_pylist(), items)]
+                yield pa.record_batch({"doc_id": piece.column("doc_id"), **({"n_words": counts.astype(np.int64)} if last else {"text": piece.column("text")}),
+                                       "hits": pa.array(hits, pa.list_(pa.int64())), "items": pa.array(items, pa.list_(pa.string()))})
+
+        # Each row passes all sets in turn within its task, so none is ever looked up by its id.
+        found = found.mapInArrow(search, f"doc_id long, {'n_words long' if last else 'text string'}, hits array<long>, items array<string>")
     items = F.array_sort(F.array_distinct("items"))
     n_hit = F.size(F.array_distinct("hits")).cast("long")
-    return all_found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
                             F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
 
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
     """``docs``, all columns, without the documents that hold a window of a benchmark item."""
     schema = docs.schema
-    for _, patterns in _pattern_sets(benchmark, size):
+    for _, _, patterns in _pattern_sets(benchmark, size):
         def keep(batches: Iterator[pa.RecordBatch], patterns=patterns) -> Iterator[pa.RecordBatch]:
             for piece in slices(batches):
                 _, inside, _ = find_items(piece.column("text"), patterns)
