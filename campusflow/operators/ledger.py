@@ -19,11 +19,18 @@ State layout under ``state_root``::
     ledger/batch_id=<id>/attempt=<uuid>/     tranid, job_time, trandate, import_time
     rejects/batch_id=<id>/attempt=<uuid>/    eligible rows whose account code cannot be mapped
     exports/student_charges_<id>_<yyyyMMdd>.csv/attempt=<uuid>/   the CSV sent onwards, dated by run
+    snapshot/      all older ledger rows in one table
+    settled/       the batches whose ledger rows the snapshot holds, laid out as above
+
+Every run looks into each folder of ``batches`` and ``ledger``. Once ``COMPACT_AFTER``
+have come together, their ledger rows join the snapshot and the folders move to
+``settled``, so that a run's cost does not grow with the number of runs before it.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +38,7 @@ from pyspark.sql import functions as F
 from campusflow.functions.dates import as_timestamp, ts_lit
 from campusflow.functions.finance import reject_reason
 from campusflow.operators.file_moves import MoveJournal
+from campusflow.operators.versions import VersionedTable
 from campusflow.plans.finance import JOURNAL_COLUMNS, daily_runs, eligible, journal_lines, mappable, unexported
 from campusflow.plans.files import retention_plan
 from campusflow.session import stored
@@ -39,6 +47,7 @@ from campusflow.sources.tables import read_table
 
 LEDGER_COLUMNS = ["tranid", "job_time", "trandate", "import_time"]
 EXPORT_RETENTION_DAYS = 5
+COMPACT_AFTER = 50
 
 
 def _fs(spark: SparkSession, path: str):
@@ -111,6 +120,7 @@ class ChargeExport:
     def __init__(self, spark: SparkSession, state_root: str):
         self.spark = spark
         self.root = state_root.rstrip("/")
+        self.snapshot = VersionedTable(spark, f"{self.root}/snapshot")
 
     def path(self, kind: str, batch_id: str | None = None) -> str:
         return f"{self.root}/{kind}" + (f"/batch_id={batch_id}" if batch_id else "")
@@ -120,9 +130,27 @@ class ChargeExport:
 
     def own_ledger(self) -> DataFrame | None:
         ids = committed_children(self.spark, self.path("ledger"), "batch_id=")
-        if not ids:
-            return None
-        return self.read("ledger", ids).select(*LEDGER_COLUMNS)
+        parts = [self.read("ledger", ids)] if ids else []
+        if self.snapshot.versions():
+            parts.append(self.snapshot.read())
+        return reduce(DataFrame.unionByName, [part.select(*LEDGER_COLUMNS) for part in parts]) if parts else None
+
+    def compact(self) -> int:
+        """Settle the logged batches if there are many; returns how many.
+
+        The snapshot is published first. Until their folders have moved, its rows are in
+        the ledger twice, which changes nothing.
+        """
+        journal = MoveJournal(self.spark, self.root, "compactions")
+        last = journal.finish()
+        ids = committed_children(self.spark, self.path("ledger"), "batch_id=")
+        if len(ids) < COMPACT_AFTER:
+            return 0
+        self.snapshot.write(self.own_ledger(), (self.snapshot.versions() or [0])[-1], f"ledger up to batch {ids[-1]}")
+        moves = [(f"{kind}/batch_id={b}", f"settled/{kind}/batch_id={b}") for b in ids for kind in ("batches", "ledger")]
+        journal.commit(self.spark.createDataFrame(moves, "source string, target string"), last, f"{len(ids)} batches")
+        journal.finish()
+        return len(ids)
 
     def ledger(self, start_ledger: DataFrame) -> DataFrame:
         own = self.own_ledger()
@@ -169,6 +197,7 @@ class ChargeExport:
         crash would, so recovery can be exercised.
         """
         recovered = self.recover(write_csv)
+        self.compact()
         ts = as_timestamp(as_of)
         batch_id = batch_id or f"{ts:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
         ledger = self.ledger(start_ledger)
@@ -193,10 +222,10 @@ class ChargeExport:
 
     def exported(self) -> DataFrame | None:
         """All journal lines exported by this state folder's committed batches."""
-        ids = committed_children(self.spark, self.path("batches"), "batch_id=")
-        if not ids:
+        folders = [(folder, b) for folder in (self.path("batches"), f"{self.root}/settled/batches") for b in committed_children(self.spark, folder, "batch_id=")]
+        if not folders:
             return None
-        return self.read("batches", ids).select(*JOURNAL_COLUMNS)
+        return self.spark.read.parquet(*[committed_attempt(self.spark, f"{folder}/batch_id={b}") for folder, b in folders]).select(*JOURNAL_COLUMNS)
 
     def retention(self, as_of, days: int = EXPORT_RETENTION_DAYS) -> DataFrame:
         """Export files labelled expired or kept by the date in their names."""

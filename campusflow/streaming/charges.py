@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campusflow.operators.ledger import ChargeExport, committed_children
+from campusflow.operators.ledger import ChargeExport, committed_attempt
 from campusflow.plans.finance import FINANCE_AS_OF, journal_lines
 from campusflow.session import work_dir
 from campusflow.sources.tables import read_table
@@ -24,7 +24,7 @@ def charge_batch_writer(spark: SparkSession, state_root: str, start_ledger: Data
 
     def write(batch: DataFrame, epoch: int) -> None:
         batch_id = f"{epoch:012d}"
-        if batch_id in committed_children(spark, job.path("batches"), "batch_id="):
+        if committed_attempt(spark, job.path("batches", batch_id)):
             job.recover()
             return
         job.run(batch, start_ledger, as_of, batch_id=batch_id, write_csv=True)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from campusflow.functions.dates import as_date
-from campusflow.operators.ledger import committed_children, new_attempt, read_committed, write_attempt
+from campusflow.operators.ledger import committed_attempt, committed_children, new_attempt, read_committed, write_attempt
 from campusflow.plans.files import PAYROLL_AS_OF, payroll_files
 from campusflow.session import case_sensitive, work_dir
 from campusflow.sources.landed import csv_row_maps, header_names
@@ -43,7 +43,7 @@ def payroll_batch_writer(spark: SparkSession, state_root: str, as_of=PAYROLL_AS_
 
     def write(batch: DataFrame, epoch: int) -> None:
         bid = f"batch_id={epoch:012d}"
-        if f"{epoch:012d}" in committed_children(spark, paths["consumed"], "batch_id="):
+        if committed_attempt(spark, f"{paths['consumed']}/{bid}"):
             return
         drops = batch.select("file_id", "file_name", "folder", "modified_at", "content").persist()
         rows = write_attempt(csv_row_maps(drops), f"{paths['rows']}/{bid}")

@@ -78,6 +78,20 @@ def test_charge_stream_equals_batch_across_restart(spark, sf001, tmp_path):
     assert _bag(got) == _bag(finance.build_student_charges(trans, ledger, AS_OF))
 
 
+def test_settled_batches_stay_exported(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "COMPACT_AFTER", 2)
+    trans, log = spark.read.parquet(f"{sf001}/trans_hist.parquet"), spark.read.parquet(f"{sf001}/charge_log.parquet")
+    job, state = ChargeExport(spark, str(tmp_path)), str(tmp_path)
+    # Made-up nights: each sends a part of the transactions together with all that went out before.
+    for night in range(5):
+        job.run(trans.filter(F.col("appid") % 5 <= night), log, AS_OF, batch_id=f"night{night}", write_csv=False)
+        assert len(committed_children(spark, f"{state}/ledger", "batch_id=")) <= 2
+    assert len(committed_children(spark, f"{state}/settled/batches", "batch_id=")) == 4
+    assert job.run(trans, log, AS_OF, write_csv=False)["rows"] == 0
+    assert _bag(job.exported()) == _bag(finance.build_student_charges(trans, log, AS_OF))
+    assert job.own_ledger().count() == job.exported().count()
+
+
 def test_payroll_stream_consumes_each_file_once(spark, sf001, tmp_path):
     files = spark.read.parquet(f"{sf001}/landed_files.parquet")
     src = str(tmp_path / "src")
