@@ -2,8 +2,8 @@
 
 The documents' ids are laid end to end in ascending order of ``doc_id``. Each
 task writes one range of documents as an Arrow file in random-access format:
-every row has a fixed-size list of ``length`` ids and an equal list of flags that
-are false on padding. A reader maps the file and takes any sequence without
+every row has a fixed-size list of ``length`` ids and an equal list of bytes that
+are 1 on ids and 0 on padding. A reader maps the file and takes any sequence without
 copying or decoding. Beside it lies an index file with each document's place.
 Only the last sequence of a file is padded.
 """
@@ -150,8 +150,8 @@ def _with_ends(ids: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
 
 
 def _sequences(ids: np.ndarray, real: int, length: int) -> pa.RecordBatch:
-    flags = np.zeros(len(ids), bool)
-    flags[:real] = True
+    flags = np.zeros(len(ids), np.uint8)
+    flags[:real] = 1
     return pa.record_batch({"ids": pa.FixedSizeListArray.from_arrays(pa.array(ids), length),
                             "mask": pa.FixedSizeListArray.from_arrays(pa.array(flags), length)})
 
@@ -214,13 +214,19 @@ class SequenceFile:
         self._at, self._batch = -1, None
 
     def sequences(self, batch: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids (a view of the file, where it is mapped) and mask of one batch, a row for each sequence."""
+        """Ids and mask of one batch, a row for each sequence; views of the file, where it is mapped."""
         if batch != self._at:
             self._at, self._batch = batch, self.file.get_batch(batch)
         ids = self._batch.column("ids").flatten().to_numpy()
-        mask = self._batch.column("mask").flatten().to_numpy(zero_copy_only=False)
+        mask = self._batch.column("mask").flatten().to_numpy()
         return ids.reshape(-1, self.length), mask.reshape(-1, self.length)
 
+    def sequence(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and mask of one sequence, counted from 0; only its batch is looked at."""
+        batch, row = divmod(number, SEQUENCES_PER_BATCH)
+        ids, mask = self.sequences(batch)
+        return ids[row], mask[row]
+
     def documents(self) -> Iterator[tuple[int | None, np.ndarray]]:
         """Each document's id and token ids, in order."""
         left, batch = np.zeros(0, np.uint16), 0
@@ -229,7 +235,7 @@ class SequenceFile:
             have = len(left)
             while have < size:
                 ids, mask = self.sequences(batch)
-                parts.append(ids[mask] if not mask[-1, -1] else ids.reshape(-1))
+                parts.append(ids[mask > 0] if not mask[-1, -1] else ids.reshape(-1))
                 have += len(parts[-1])
                 batch += 1
             left = np.concatenate(parts) if len(parts) > 1 else left

@@ -45,6 +45,13 @@ def test_sequences_have_equal_length_and_pad_only_the_end(spark):
         file = SequenceFile(row.path)
         masks = np.concatenate([file.sequences(i)[1] for i in range(file.file.num_record_batches)])
         assert masks.shape[1] == SEQUENCE_LENGTH and masks[:-1].all() and masks.sum() == row.n_ids
+        assert np.array_equal(file.sequence(len(masks) - 1)[1], masks[-1]) and not file.sequence(0)[1].flags.owndata
+
+
+def test_null_and_repeated_ids_keep_their_rows(spark):
+    rows = [(None, "one"), (7, "two words"), (None, "three"), (7, "two words"), (3, None)]
+    got = token_sequences(spark, spark.createDataFrame(rows, "doc_id long, text string")).orderBy("start").collect()
+    assert [r.doc_id for r in got] == [None, None, 3, 7, 7] and sum(r.n_tokens for r in got) == got[-1].start + got[-1].n_tokens
 
 
 def test_every_document(spark, sf001):
