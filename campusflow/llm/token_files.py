@@ -3,7 +3,7 @@
 The documents' ids are laid end to end in ascending order of ``doc_id``. Each
 task writes one range of documents as an Arrow file in random-access format:
 every row has a fixed-size list of ``length`` ids and an equal list of bytes that
-are 1 on ids and 0 on padding. A reader maps the file and takes any sequence without
+are 1 on ids and 0 on padding. Equal lists of these bytes are stored once for a file. A reader maps the file and takes any sequence without
 copying or decoding. Beside it lies an index file with each document's place.
 Only the last sequence of a file is padded.
 """
@@ -150,10 +150,13 @@ def _with_ends(ids: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
 
 
 def _sequences(ids: np.ndarray, real: int, length: int) -> pa.RecordBatch:
-    flags = np.zeros(len(ids), np.uint8)
-    flags[:real] = 1
+    """Sequences of ``length`` ids, all but the last of them full; the first ``real`` ids are no padding."""
+    masks, which = np.ones(length, np.uint8), np.zeros(len(ids) // length, np.int8)
+    if real < len(ids):
+        masks = np.concatenate([masks, np.arange(len(ids) - length, len(ids)) < real]).astype(np.uint8)
+        which[-1] = 1
     return pa.record_batch({"ids": pa.FixedSizeListArray.from_arrays(pa.array(ids), length),
-                            "mask": pa.FixedSizeListArray.from_arrays(pa.array(flags), length)})
+                            "mask": pa.DictionaryArray.from_arrays(which, pa.FixedSizeListArray.from_arrays(pa.array(masks), length))})
 
 
 def write_token_files(docs: DataFrame, folder: str, vocabulary: str, length: int = SEQUENCE_LENGTH,
@@ -175,7 +178,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, length: int
             if out is None:
                 store.create_dir(root, recursive=True)
                 sink = store.open_output_stream(path + ".arrow")
-                out = pa.ipc.new_file(sink, _sequences(rest, 0, length).schema)
+                out = pa.ipc.new_file(sink, _sequences(rest, 0, length).schema, options=pa.ipc.IpcWriteOptions(emit_dictionary_deltas=True))
             ids, sizes = code.encode(piece.column("text"))
             rest = np.concatenate([rest, _with_ends(ids, sizes, end_id).astype(code.dtype)])
             doc_ids.append(piece.column("doc_id"))
@@ -214,18 +217,28 @@ class SequenceFile:
         self._at, self._batch = -1, None
 
     def sequences(self, batch: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and mask of one batch, a row for each sequence; views of the file, where it is mapped."""
+        """Ids and mask of one batch, a row for each sequence.
+
+        Both are views of the file, where it is mapped, but for the masks of a batch with padding.
+        """
         if batch != self._at:
             self._at, self._batch = batch, self.file.get_batch(batch)
         ids = self._batch.column("ids").flatten().to_numpy()
-        mask = self._batch.column("mask").flatten().to_numpy()
-        return ids.reshape(-1, self.length), mask.reshape(-1, self.length)
+        masks, which = self._masks()
+        mask = masks[which] if which.any() else np.broadcast_to(masks[0], (len(which), self.length))
+        return ids.reshape(-1, self.length), mask
+
+    def _masks(self) -> tuple[np.ndarray, np.ndarray]:
+        """The file's distinct masks, and which of them each sequence of the current batch has."""
+        column = self._batch.column("mask")
+        return column.dictionary.flatten().to_numpy().reshape(-1, self.length), column.indices.to_numpy()
 
     def sequence(self, number: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and mask of one sequence, counted from 0; only its batch is looked at."""
+        """Ids and mask of one sequence, counted from 0, as views of the file."""
         batch, row = divmod(number, SEQUENCES_PER_BATCH)
-        ids, mask = self.sequences(batch)
-        return ids[row], mask[row]
+        ids, _ = self.sequences(batch)
+        masks, which = self._masks()
+        return ids[row], masks[which[row]]
 
     def documents(self) -> Iterator[tuple[int | None, np.ndarray]]:
         """Each document's id and token ids, in order."""

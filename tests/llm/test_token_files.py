@@ -45,7 +45,8 @@ def test_sequences_have_equal_length_and_pad_only_the_end(spark):
         file = SequenceFile(row.path)
         masks = np.concatenate([file.sequences(i)[1] for i in range(file.file.num_record_batches)])
         assert masks.shape[1] == SEQUENCE_LENGTH and masks[:-1].all() and masks.sum() == row.n_ids
-        assert np.array_equal(file.sequence(len(masks) - 1)[1], masks[-1]) and not file.sequence(0)[1].flags.owndata
+        last = file.sequence(len(masks) - 1)
+        assert np.array_equal(last[1], masks[-1]) and not any(x.flags.owndata for x in last)
 
 
 def test_null_and_repeated_ids_keep_their_rows(spark):
