@@ -41,6 +41,34 @@ def change_preview(table: DataFrame, cond: Column, assignments: dict, keep: list
     return table.filter(hit & differs).select(*cols)
 
 
+def count_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows that two tables with the same columns hold a different number of times.
+
+    Each such row comes once, with ``old_count`` and ``new_count``. Both tables are counted
+    in one grouping, so they are shuffled once and copies are counted before that.
+    """
+    both = (old.select("*", F.lit(1).alias("_old"), F.lit(0).alias("_new"))
+            .unionByName(new.select("*", F.lit(0).alias("_old"), F.lit(1).alias("_new"))))
+    return (both.groupBy(*old.columns).agg(F.sum("_old").alias("old_count"), F.sum("_new").alias("new_count"))
+            .filter("old_count <> new_count"))
+
+
+def row_changes(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
+    """What happened to the rows of a table between two of its versions.
+
+    ``change`` is ``changed`` if the ``key`` has both rows that went and rows that came; these
+    are listed as they were and as they are. Otherwise it is ``added`` or ``removed``. NULL keys
+    equal each other. The columns follow, then ``old_count`` and ``new_count``.
+    """
+    rows = count_differences(old, new)
+    came = F.col("new_count") > F.col("old_count")
+    keys = rows.groupBy(*key).agg(F.bool_or(came).alias("_came"), F.bool_or(~came).alias("_went")).filter("_came AND _went")
+    mixed = keys.select(*[F.col(k).alias(f"_{k}") for k in key], F.lit(True).alias("_mixed"))
+    same_key = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key]
+    change = F.when(F.col("_mixed"), "changed").when(came, "added").otherwise("removed")
+    return rows.join(mixed, same_key, "left").select(change.alias("change"), *rows.columns)
+
+
 # ------------------------------------------------------------ versioned tables
 
 def _fs(spark: SparkSession, path: str):

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from campusflow.functions.json_fields import classify_status, json_build
 from campusflow.functions.text import code_key, email_key
 from campusflow.operators.changes import write_next_version
+from campusflow.operators.components import connected_components
 from campusflow.operators.relational import outcome_counts, page_after, page_slice
+from campusflow.session import stored
 from campusflow.sources.landed import (access_credentials, access_users, csv_rows, in_folder,
                                        json_lines, malformed_pages)
 from campusflow.sources.sinks import request_outbox
@@ -339,3 +341,39 @@ def request_outcomes(spark: SparkSession, root: str) -> DataFrame:
                        "struct<request_key: string, kind: string, status_code: int>")
     return outcome_counts(lines.withColumn("outcome", classify_status("kind", "status_code")),
                           "kind", "outcome")
+
+
+# ----------------------------------------------------- accounts tied together
+
+def build_identity_groups(people: DataFrame, directory: DataFrame, users: DataFrame) -> DataFrame:
+    """Records of the three systems, grouped where a chain of shared emails or ids ties them together.
+
+    Every record with a key is linked to the smallest record with that key, so a mailbox
+    shared by many accounts gives one link for each of them and not one for each pair.
+    """
+    def records(df: DataFrame, system: str, key: str, email: str, *more) -> DataFrame:
+        name = F.concat(F.lit(f"{system}:"), F.col(key).cast("string"))
+        return df.select(name.alias("record"), F.lit(system).alias("system"), F.col(key).cast("string").alias("record_id"),
+                         email_key(email).alias("email"), *more)
+
+    person_id = F.trim("external_id").try_cast("bigint")
+    known = (records(people, "people", "id_num", "email_address", F.col("id_num").alias("person"))
+             .unionByName(records(directory, "directory", "samaccountname", "mail", F.lit(None).cast("bigint").alias("person")))
+             .unionByName(records(users, "access", "user_id", "email", person_id.alias("person"))))
+    known = stored(known, "identity-records")
+    mailboxes = known.filter("email IS NOT NULL").groupBy("email").agg(F.min("record").alias("other"))
+    owners = known.filter("system = 'people'").select("person", F.col("record").alias("other"))
+    links = (known.join(mailboxes, "email").select("record", "other")
+             .union(known.filter("system = 'access' AND person IS NOT NULL").join(owners, "person").select("record", "other")))
+    groups = connected_components(links).withColumnsRenamed({"node": "record", "component": "found"})
+    placed = (known.select("record", "system", "record_id").distinct().join(groups, "record", "left")
+              .select("system", "record_id", F.coalesce("found", "record").alias("group_id")))
+    sizes = placed.groupBy("group_id").agg(*[F.count_if(F.col("system") == system).alias(name) for system, name in
+                                             (("people", "people"), ("directory", "directory_accounts"), ("access", "access_accounts"))])
+    return placed.join(sizes, "group_id").select("system", "record_id", "group_id", "people", "directory_accounts", "access_accounts")
+
+
+def identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    """People, directory accounts and access accounts that shared emails or ids tie together, to find mixed-up accounts."""
+    return build_identity_groups(read_table(spark, root, "name_master"), read_table(spark, root, "directory_users"),
+                                 access_users(_landed(spark, root)))

@@ -160,3 +160,25 @@ FROM o GROUP BY kind
 CARD_SYNC_STREAM = f"""
 SELECT id_num, credential_id, new_prox_id AS prox_id FROM ({CARD_SYNC_PROX_ID})
 """
+
+# Follows the links from every record to all it reaches; its group is named for the smallest.
+IDENTITY_GROUPS = f"""
+WITH RECURSIVE {_USERS},
+records AS (
+  SELECT 'people' AS system, CAST(id_num AS VARCHAR) AS record_id, lower(trim(email_address)) AS email, id_num AS person FROM name_master
+  UNION ALL SELECT 'directory', samaccountname, lower(trim(mail)), NULL FROM directory_users
+  UNION ALL SELECT 'access', CAST(user_id AS VARCHAR), lower(trim(email)),
+                   CASE WHEN regexp_full_match(trim(external_id), '[+-]?[0-9]+') THEN TRY_CAST(trim(external_id) AS BIGINT) END FROM users),
+named AS (SELECT *, system || ':' || record_id AS record FROM records),
+links AS (
+  SELECT a.record AS a, b.record AS b FROM named a JOIN named b ON a.email = b.email AND a.email <> ''
+  UNION SELECT a.record, b.record FROM named a JOIN named b ON a.person = b.person AND a.system <> b.system),
+reach AS (
+  SELECT record AS a, record AS b FROM named
+  UNION SELECT r.a, l.b FROM reach r JOIN links l ON r.b = l.a),
+placed AS (SELECT a AS record, min(b) AS group_id FROM reach GROUP BY a),
+rows_placed AS (SELECT DISTINCT system, record_id, group_id FROM named JOIN placed USING (record))
+SELECT system, record_id, group_id, count(*) FILTER (WHERE system = 'people') OVER g AS people,
+       count(*) FILTER (WHERE system = 'directory') OVER g AS directory_accounts, count(*) FILTER (WHERE system = 'access') OVER g AS access_accounts
+FROM rows_placed WINDOW g AS (PARTITION BY group_id)
+"""

@@ -24,6 +24,7 @@ CASES = [
     ("external_id_backfill", idn.external_id_backfill, sql.EXTERNAL_ID_BACKFILL),
     ("external_id_unmatched", idn.external_id_unmatched, sql.EXTERNAL_ID_UNMATCHED),
     ("duplicate_emails", idn.duplicate_emails, sql.DUPLICATE_EMAILS),
+    ("identity_groups", idn.identity_groups, sql.IDENTITY_GROUPS),
     ("people_system_reconcile", idn.people_system_reconcile, sql.PEOPLE_SYSTEM_RECONCILE),
     ("request_outcomes", idn.request_outcomes, sql.REQUEST_OUTCOMES),
 ]
