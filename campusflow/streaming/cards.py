@@ -2,12 +2,11 @@
 
 The latest copy of each credential is a streaming aggregation: Spark's state
 store keeps one copy per credential id across micro-batches, so a micro-batch
-costs what its own pages cost, not the size of the whole state. In update mode
-each micro-batch hands over only the credentials that changed; those rows are
-stored under a folder named by the micro-batch id, in a fresh attempt folder
-that counts once committed, so a replayed micro-batch finds its rows and does
-nothing. The current cards are picked per person from the latest copies, so a
-card that moved to another facility or person no longer counts for the old one.
+costs what its own pages cost, not the size of the whole state. The current
+cards are read from that same state, as of the last finished micro-batch, so a
+read costs the same after one micro-batch or many thousands. They are picked per
+person from the latest copies, so a card that moved to another facility or person
+no longer counts for the old one.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.operators.ledger import committed_attempt, committed_children, read_committed, write_attempt
+from campusflow.operators.versions import file_system
 from campusflow.plans.identity import FACILITY, build_prox_updates
 from campusflow.session import work_dir
 from campusflow.sources.landed import CREDENTIAL_RECORD, in_folder, page_records
@@ -40,27 +39,25 @@ def latest_copies(copies: DataFrame) -> DataFrame:
             .select("credential_id", "c.*"))
 
 
-def card_batch_writer(spark: SparkSession, state_root: str):
-    def write(changed: DataFrame, epoch: int) -> None:
-        path = f"{state_root}/v={epoch:012d}"
-        if committed_attempt(spark, path) is None:
-            write_attempt(changed, path)
+def kept_copies(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The latest copy of every credential, from the state of the stream with this checkpoint folder."""
+    commits, fs = file_system(spark, f"{checkpoint}/commits")
+    if not fs.exists(commits) or not any(f.getPath().getName().isdigit() for f in fs.listStatus(commits)):
+        return spark.createDataFrame([], COPY)
+    state = spark.read.format("statestore").load(checkpoint)
+    copy = state.schema["value"].dataType[0].name  # the copy; beside it stands what it was compared by
+    return state.select("key.credential_id", f"value.{copy}.*")
 
-    return write
 
-
-def current_cards(spark: SparkSession, state_root: str, people: DataFrame, facility: str = FACILITY) -> DataFrame:
+def current_cards(spark: SparkSession, checkpoint: str, people: DataFrame, facility: str = FACILITY) -> DataFrame:
     """Per person in ``people``, the highest credential at the facility among the latest copies."""
-    versions = committed_children(spark, state_root, "v=")
-    copies = read_committed(spark, state_root, "v=", versions) if versions else spark.createDataFrame([], COPY)
-    creds = latest_copies(copies).filter(F.col("facility_code") == F.lit(facility))
+    creds = kept_copies(spark, checkpoint).filter(F.col("facility_code") == F.lit(facility))
     return build_prox_updates(creds, people).select("id_num", "credential_id", F.col("new_prox_id").alias("prox_id"))
 
 
-def run_card_stream(spark: SparkSession, stream: DataFrame, state_root: str, checkpoint: str):
-    """Take in the credential pages that are available."""
-    query = (latest_copies(credential_copies(stream)).writeStream.outputMode("update")
-             .foreachBatch(card_batch_writer(spark, state_root))
+def run_card_stream(stream: DataFrame, checkpoint: str):
+    """Take in the credential pages that are available; the result is the stream's state under ``checkpoint``."""
+    query = (latest_copies(credential_copies(stream)).writeStream.outputMode("update").format("noop")
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return query
@@ -68,6 +65,6 @@ def run_card_stream(spark: SparkSession, stream: DataFrame, state_root: str, che
 
 def card_sync_stream(spark: SparkSession, root: str, facility: str = FACILITY) -> DataFrame:
     """Stream landed pages through the card-field sync and return the current cards."""
-    state = work_dir(spark, "card_stream")
-    run_card_stream(spark, table_stream(spark, root, "landed_files"), f"{state}/state", f"{state}/checkpoint")
-    return current_cards(spark, f"{state}/state", read_table(spark, root, "name_master"), facility)
+    checkpoint = work_dir(spark, "card_stream")
+    run_card_stream(table_stream(spark, root, "landed_files"), checkpoint)
+    return current_cards(spark, checkpoint, read_table(spark, root, "name_master"), facility)

@@ -143,10 +143,11 @@ def test_card_stream_order_does_not_matter(spark, sf001, tmp_path):
     people = spark.read.parquet(f"{sf001}/name_master.parquet")
     src = str(tmp_path / "src")
     _write_parts(files, src, (F.lit(1000) - F.col("file_id")).cast("int") % 3)
-    state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
-    run_card_stream(spark, part_stream(spark, src, files.schema), state, ckpt)
-    run_card_stream(spark, part_stream(spark, src, files.schema), state, ckpt)
-    got = _bag(current_cards(spark, state, people))
+    ckpt = str(tmp_path / "ckpt")
+    assert current_cards(spark, ckpt, people).isEmpty()
+    run_card_stream(part_stream(spark, src, files.schema), ckpt)
+    run_card_stream(part_stream(spark, src, files.schema), ckpt)
+    got = _bag(current_cards(spark, ckpt, people))
     creds = identity.facility_credentials(files)
     want = _bag(identity.build_prox_updates(creds, people).select("id_num", "credential_id", "new_prox_id"))
     assert got == want
@@ -161,12 +162,12 @@ def test_card_stream_follows_moved_and_reassigned_cards(spark, tmp_path):
     schema = "file_id bigint, folder string, file_name string, size_bytes bigint, modified_at timestamp_ntz, content string"
     people = spark.createDataFrame([(7, None), (8, None), (9, None)], "id_num bigint, prox_id string")
     here = identity.FACILITY
-    src, state, ckpt = (str(tmp_path / x) for x in ("src", "state", "ckpt"))
+    src, ckpt = str(tmp_path / "src"), str(tmp_path / "ckpt")
     pages = [page(1, (1, here, "7"), (2, here, "8")), page(2, (1, "other", "7"), (2, here, "9"))]
     for one in pages:
         spark.createDataFrame([one], schema).coalesce(1).write.mode("append").parquet(src)
-        run_card_stream(spark, part_stream(spark, src, spark.read.parquet(src).schema), state, ckpt)
-    got = [tuple(r) for r in current_cards(spark, state, people).collect()]
+        run_card_stream(part_stream(spark, src, spark.read.parquet(src).schema), ckpt)
+    got = [tuple(r) for r in current_cards(spark, ckpt, people).collect()]
     assert got == [(9, 2, "c2")]
     want = identity.build_prox_updates(identity.facility_credentials(spark.createDataFrame(pages, schema)), people)
     assert [(r.id_num, r.credential_id, r.new_prox_id) for r in want.collect()] == got
