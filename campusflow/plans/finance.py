@@ -31,6 +31,8 @@ EXPORT_STATUSES = ("C", "Y")
 CATCH_UP_FIRST, CATCH_UP_LAST = "2024-02-01 02:00:00", "2024-04-30 02:00:00"
 # Run time of the read-only queries; the job takes its own.
 FINANCE_AS_OF = "2024-11-15 10:00:00"
+# Age groups of unpaid charges, oldest first: the age in days at which each begins, and its column.
+AGE_GROUPS = ((91, "days_over_90"), (61, "days_61_90"), (31, "days_31_60"), (0, "days_0_30"))
 
 JOURNAL_COLUMNS = [
     "tranid", "subsidiary", "memo", "postingperiod", "trandate", "JOB_TIME", "ACCT_CDE",
@@ -95,13 +97,15 @@ def unexported(candidates: DataFrame, ledger: DataFrame, ids_within: DataFrame |
     to their id range, read by one small aggregate job. Ledger rows outside that range can
     never match, so the answer is the same; but transaction ids grow with time
     and the ledger is appended run by run, so for a one-month window the scan
-    skips nearly every Parquet row group and the anti join shuffles only the
-    recent part of the ledger instead of every id ever exported.
+    skips nearly every Parquet row group. A semi join then keeps only the ids that can
+    matter. It lets Spark drop most other ledger rows during the scan, by a Bloom filter of
+    those ids, so they are not shuffled whatever their order.
     """
     ids = ledger.select(F.col("tranid").alias("appid"))
     if ids_within is not None:
         low, high = ids_within.agg(F.min("appid"), F.max("appid")).first()
         ids = ids.filter(F.col("appid").between(low, high) if low is not None else F.lit(False))
+        ids = ids.join(ids_within.select("appid"), "appid", "left_semi")
     return candidates.join(ids, "appid", "left_anti")
 
 
@@ -161,8 +165,38 @@ def build_account_statement(trans: DataFrame) -> DataFrame:
             .select("id_num", "appid", "trans_dte", "trans_desc", "trans_amt", balance.cast("decimal(38,2)").alias("balance")))
 
 
+def build_account_aging(trans: DataFrame, as_of) -> DataFrame:
+    """What each account owes at ``as_of``, by the age of the charges that are still unpaid.
+
+    Credits pay the oldest charges first, so an age group is touched only once all older
+    ones are paid. The unpaid part of a group therefore follows from sums per group, and
+    an account's charges never have to be put in order.
+    """
+    counted = trans.filter(F.col("id_num").isNotNull() & code_in("encumb_gl_trans_st", EXPORT_STATUSES) & (F.col("trans_dte") < ts_lit(as_of)))
+    rows = distinct_by_key(counted.select("id_num", "appid", "trans_dte", "trans_amt"), "appid")
+    amount, zero = F.col("trans_amt").cast("decimal(19,2)"), F.lit(0).cast("decimal(38,2)")
+    age = F.date_diff(ts_lit(as_of).cast("date"), F.col("trans_dte").cast("date"))
+    first_days = [first for first, _ in AGE_GROUPS]
+    sums = []
+    for (first, name), end in zip(AGE_GROUPS, [None, *first_days]):
+        in_group = (age >= first) if end is None else (age >= first) & (age < end)
+        sums.append(F.coalesce(F.sum(F.when(in_group & (amount > 0), amount)), zero).cast("decimal(38,2)").alias(name))
+    totals = rows.groupBy("id_num").agg(F.coalesce(F.sum(amount), zero).cast("decimal(38,2)").alias("owed"), *sums).filter("owed > 0")
+    # The rest is owed for the youngest charges, so it is handed out from the youngest group on.
+    left, parts = F.col("owed"), []
+    for _, name in reversed(AGE_GROUPS):
+        parts.append(F.least(F.col(name), F.greatest(left, zero)).cast("decimal(38,2)").alias(name))
+        left = (left - F.col(name)).cast("decimal(38,2)")
+    return totals.select("id_num", "owed", *parts)
+
+
 # ------------------------------------------------------------------ queries
 
+def student_account_aging(spark: SparkSession, root: str, as_of=FINANCE_AS_OF) -> DataFrame:
+    """What every student account owes at ``as_of``, split by the age of the unpaid charges."""
+    return build_account_aging(read_table(spark, root, "trans_hist"), as_of)
+
+
 def student_charges_export(spark: SparkSession, root: str, as_of=FINANCE_AS_OF) -> DataFrame:
     """Journal lines of eligible, not yet exported transactions at ``as_of``."""
     return build_student_charges(read_table(spark, root, "trans_hist"),

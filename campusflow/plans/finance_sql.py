@@ -131,3 +131,24 @@ SELECT id_num, appid, trans_dte, trans_desc, trans_amt,
 FROM (SELECT DISTINCT ON (appid) * FROM trans_hist
       WHERE id_num IS NOT NULL AND upper(rtrim(encumb_gl_trans_st)) IN ('C', 'Y'))
 """
+
+# Pays the charges one by one, in order, with the account's credits.
+STUDENT_ACCOUNT_AGING = """
+WITH t AS (
+  SELECT DISTINCT ON (appid) id_num, appid, trans_dte, trans_amt FROM trans_hist
+  WHERE id_num IS NOT NULL AND upper(rtrim(encumb_gl_trans_st)) IN ('C', 'Y') AND trans_dte < TIMESTAMP '2024-11-15 10:00:00'),
+credits AS (SELECT id_num, -sum(trans_amt) AS paid FROM t WHERE trans_amt < 0 GROUP BY id_num),
+charges AS (
+  SELECT id_num, trans_amt, date_diff('day', CAST(trans_dte AS DATE), DATE '2024-11-15') AS age,
+         sum(trans_amt) OVER (PARTITION BY id_num ORDER BY trans_dte, appid ROWS UNBOUNDED PRECEDING) AS so_far
+  FROM t WHERE trans_amt > 0),
+unpaid AS (
+  SELECT id_num, age, least(trans_amt, greatest(so_far - coalesce(paid, 0), 0)) AS rest
+  FROM charges LEFT JOIN credits USING (id_num))
+SELECT id_num, CAST(sum(rest) AS DECIMAL(38, 2)) AS owed,
+       CAST(coalesce(sum(rest) FILTER (WHERE age <= 30), 0) AS DECIMAL(38, 2)) AS days_0_30,
+       CAST(coalesce(sum(rest) FILTER (WHERE age BETWEEN 31 AND 60), 0) AS DECIMAL(38, 2)) AS days_31_60,
+       CAST(coalesce(sum(rest) FILTER (WHERE age BETWEEN 61 AND 90), 0) AS DECIMAL(38, 2)) AS days_61_90,
+       CAST(coalesce(sum(rest) FILTER (WHERE age > 90), 0) AS DECIMAL(38, 2)) AS days_over_90
+FROM unpaid GROUP BY id_num HAVING sum(rest) > 0
+"""

@@ -8,6 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "campusflow.work.dir"
+# Largest table, before its filters, from whose keys Spark may build a Bloom filter for the other side of a join.
+# The filter itself never passes 8 MB. Spark's own limit of 10 MB would rule out every large history.
+BLOOM_FILTER_SOURCE = "10TB"
 
 
 def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = None,
@@ -31,6 +34,7 @@ def build_session(master: str | None = "local[*]", shuffle_partitions: int | Non
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.ansi.enabled", "true")
+        .config("spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold", BLOOM_FILTER_SOURCE)
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
     if shuffle_partitions is not None:

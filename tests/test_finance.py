@@ -14,6 +14,7 @@ CASES = [
     ("journal_totals_by_month", finance.journal_totals_by_month, finance_sql.JOURNAL_TOTALS_BY_MONTH),
     ("ledger_import_summary", finance.ledger_import_summary, finance_sql.LEDGER_IMPORT_SUMMARY),
     ("student_account_statement", finance.student_account_statement, finance_sql.STUDENT_ACCOUNT_STATEMENT),
+    ("student_account_aging", finance.student_account_aging, finance_sql.STUDENT_ACCOUNT_AGING),
     ("distinct_transactions", finance.distinct_transactions, finance_sql.DISTINCT_TRANSACTIONS),
 ]
 

@@ -40,5 +40,15 @@ def test_csv_drops_are_split_once_per_file(spark, sf001):
         plan = _plan(df)
         physical = plan.split("\n\n")[0]
         assert physical.count("Generate") >= 1
-        assert plan.count("regexp_extract_all") == 1, plan
+        assert plan.count("regexp_extract_all(content#") == 1, plan
         assert all("EqualTo(folder," in b for b in _scans(plan))
+
+
+def test_charge_export_filters_the_ledger_while_it_is_read(spark, sf001):
+    """With tables too large to broadcast, the ledger scan gets a Bloom filter of the accepted ids."""
+    large = spark.newSession()
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    large.conf.set("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", "0")
+    export = finance.student_charges_export(large, sf001)
+    assert "might_contain" in _plan(export)
+    assert export.collect() == finance.student_charges_export(spark, sf001).collect()
