@@ -33,6 +33,7 @@ JOBS = {
     "student_charges_export": finance.student_charges_export,
     "student_charges_catch_up": finance.student_charges_catch_up,
     "student_account_statement": finance.student_account_statement,
+    "student_account_aging": finance.student_account_aging,
     "eligible_transactions": finance.eligible_transactions,
     "journal_line_mapping": finance.journal_line_mapping,
     "transaction_rejects": finance.transaction_rejects,
@@ -49,6 +50,7 @@ JOBS = {
     "course_sections_extract": course_feed.course_sections_extract,
     "student_enrollments_extract": course_feed.student_enrollments_extract,
     "instructor_assignments_extract": course_feed.instructor_assignments_extract,
+    "course_feed_changes": course_feed_files.course_feed_changes,
     "active_sections": course_feed.active_sections,
     "cross_list_groups": course_feed.cross_list_groups,
     "current_network_ids": course_feed.current_network_ids,
@@ -79,6 +81,7 @@ JOBS = {
     "external_id_backfill_requests": identity.external_id_backfill_requests,
     "external_id_unmatched": identity.external_id_unmatched,
     "duplicate_emails": identity.duplicate_emails,
+    "identity_groups": identity.identity_groups,
     "people_system_reconcile": identity.people_system_reconcile,
     "request_follow_up": requests.request_follow_up,
     "response_rejects": requests.response_rejects,
@@ -98,6 +101,8 @@ JOBS = {
     "grade_period_change_preview": grading.grade_period_change_preview,
     "grade_period_repair_run": grading.grade_period_repair_run,
     "grade_period_repair_audit": grading.grade_period_repair_audit,
+    "grade_period_repair_changes": grading.grade_period_repair_changes,
+    "grade_period_version_changes": grading.grade_period_version_changes,
     "html_table_cells": pages.html_table_cells,
     "grid_decode": pages.grid_decode,
     "grid_extent": pages.grid_extent,

@@ -18,6 +18,7 @@ from campusflow.functions.text import code_key, concat_skip_null, is_numeric
 from campusflow.operators.filters import active_window, contains_instant
 from campusflow.operators.joins import SECTION_KEY, key_names, with_code_keys
 from campusflow.operators.relational import partition_count
+from campusflow.session import stored
 from campusflow.sources.tables import read_table
 
 # Run time of the course feed used by the registered queries.
@@ -214,15 +215,21 @@ def instructor_assignments_extract(spark: SparkSession, root: str, as_of=COURSE_
 
 def course_feed_extracts(spark: SparkSession, root: str, as_of=COURSE_FEED_AS_OF,
                          placeholder: int = PLACEHOLDER_INSTRUCTOR, mailbox: str = PLACEHOLDER_MAILBOX) -> dict:
-    """The seven extracts for one run date, keyed by file name."""
+    """The seven extracts for one run date, keyed by file name.
+
+    The active sections are picked once and stored, and all extracts start from them.
+    """
+    people, history, load, terms = _tables(spark, root, "name_master", "course_hist", "faculty_load", "year_terms")
+    sections = stored(active_sections_of(read_table(spark, root, "section_master"), as_of, LEAD_DAYS,
+                                         max(LAG_DAYS, ENROLMENT_LAG_DAYS)), "active-sections")
     return {
-        "students": students_extract(spark, root, as_of),
-        "faculty_and_staff": faculty_staff_extract(spark, root, as_of),
-        "courses": courses_extract(spark, root, as_of),
-        "terms": terms_extract(spark, root, as_of),
-        "course_sections": course_sections_extract(spark, root, as_of),
-        "student_enrollments": student_enrollments_extract(spark, root, as_of),
-        "instructor_assignments": instructor_assignments_extract(spark, root, as_of, placeholder, mailbox),
+        "students": build_students(people, history, sections, load, as_of),
+        "faculty_and_staff": build_faculty_staff(people, load, sections, as_of),
+        "courses": build_courses(sections, as_of),
+        "terms": build_terms(terms, as_of),
+        "course_sections": build_course_sections(sections, as_of),
+        "student_enrollments": build_student_enrollments(people, history, sections, terms, as_of),
+        "instructor_assignments": build_instructor_assignments(sections, people, terms, as_of, placeholder, mailbox),
     }
 
 

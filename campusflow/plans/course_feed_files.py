@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampNTZType, TimestampType
 
 from campusflow.functions.text import code_key
+from campusflow.operators.changes import count_differences
 from campusflow.plans.course_feed import (COURSE_FEED_AS_OF, HEADERS, PLACEHOLDER_INSTRUCTOR, PLACEHOLDER_MAILBOX,
                                           course_feed_extracts)
 from campusflow.session import stored, work_dir
 
+# Run dates that the registered comparison of two feeds takes, a week apart.
+PREVIOUS_RUN, NEXT_RUN = "2024-08-05", "2024-08-12"
 #: monotonically_increasing_id() holds the partition above this many bits and the row in it below.
 ROW_BITS = 33
 
@@ -38,15 +41,19 @@ def csv_field(field: StructField) -> Column:
     return F.coalesce(F.when(text.rlike(r'[,"\r\n]'), quoted).otherwise(text), F.lit(""))
 
 
+def csv_lines(tables: dict[str, DataFrame]) -> DataFrame:
+    """The rows of all tables as CSV text: file_name and record, without headers."""
+    return reduce(DataFrame.union, [df.select(F.lit(file_name(name)).alias("file_name"), F.concat_ws(",", *map(csv_field, df.schema)).alias("record"))
+                                    for name, df in tables.items()])
+
+
 def csv_records(tables: dict[str, DataFrame], labels: dict[str, dict[str, str]]) -> DataFrame:
     """The records of one CSV file per table: file_name, position (1 is the header) and record.
 
     Rows keep their table's order. They are numbered without a global window: each partition
     numbers its own rows, and the partitions' sizes give where each of them begins.
     """
-    parts = [df.select(F.lit(file_name(name)).alias("file_name"), F.concat_ws(",", *map(csv_field, df.schema)).alias("record"))
-             for name, df in tables.items()]
-    rows = stored(reduce(DataFrame.union, parts).withColumn("at", F.monotonically_increasing_id()), "csv-records")
+    rows = stored(csv_lines(tables).withColumn("at", F.monotonically_increasing_id()), "csv-records")
     rows = rows.withColumn("part", F.shiftright("at", ROW_BITS))
     earlier = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = (rows.groupBy("file_name", "part").agg(F.min("at").alias("first"), F.count("*").alias("n"))
@@ -95,3 +102,10 @@ def course_feed_bundle(spark: SparkSession, root: str, as_of=COURSE_FEED_AS_OF)
     extract = F.translate(F.regexp_replace("file_name", r"\.csv$", ""), "-", "_")
     return (course_feed_bundle_files(spark, root, as_of).groupBy(extract.alias("extract"))
             .agg((F.count("*") - 1).alias("row_count")))
+
+
+def course_feed_changes(spark: SparkSession, root: str, previous=PREVIOUS_RUN, as_of=NEXT_RUN,
+                        placeholder: int = PLACEHOLDER_INSTRUCTOR, mailbox: str = PLACEHOLDER_MAILBOX) -> DataFrame:
+    """Records that the files of two run dates hold a different number of times, to check what the receiver adds and removes."""
+    old, new = (csv_lines(course_feed_extracts(spark, root, at, placeholder, mailbox)) for at in (previous, as_of))
+    return count_differences(old, new)

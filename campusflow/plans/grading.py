@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from campusflow.functions.dates import ts_lit
 from campusflow.functions.text import code_key
-from campusflow.operators.changes import change_preview, insert_rows, update_where
+from campusflow.operators.changes import change_preview, insert_rows, row_changes, update_where
 from campusflow.operators.joins import join_not_in
 from campusflow.operators.versions import VersionedTable
 from campusflow.session import work_dir
@@ -192,3 +192,17 @@ def grade_period_repair_run(spark: SparkSession, root: str, **params) -> DataFra
     folder = work_dir(spark, "grade-periods")
     repair_grade_periods(spark, root, folder, **params)
     return VersionedTable(spark, folder).read()
+
+
+def grade_period_version_changes(spark: SparkSession, table_root: str, old: int | None = None, new: int | None = None) -> DataFrame:
+    """Rows added, removed and changed between two versions of the table under ``table_root``; by default the last two."""
+    table = VersionedTable(spark, table_root)
+    new = new or table.versions()[-1]
+    return row_changes(table.read(old or max(new - 1, 1)), table.read(new), ["section_master_appid", "grade_period_def_appid"])
+
+
+def grade_period_repair_changes(spark: SparkSession, root: str, **params) -> DataFrame:
+    """What a repair run really changed in the stored grading periods, from comparing the table before and after."""
+    folder = work_dir(spark, "grade-periods")
+    repair_grade_periods(spark, root, folder, **params)
+    return grade_period_version_changes(spark, folder)

@@ -1,6 +1,7 @@
 import csv
 import datetime as dt
 import io
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -68,3 +69,21 @@ def test_csv_fields(spark):
     assert sorted(map(tuple, got.collect())) == [
         ("none.csv", 1, "A,B,C"), ("one-table.csv", 1, "A,B,C"),
         ("one-table.csv", 2, ' a ,"x,""y""",2024-01-02 03:04:05'), ("one-table.csv", 3, ',"p\nq",2024-01-02 03:04:05.000060')]
+
+
+def test_feed_changes_equal_the_difference_of_two_runs(spark, sf0001):
+    first, then = "2024-08-05", "2024-08-12"
+
+    def records(at):
+        return Counter((r.file_name, r.record) for r in feed_files.course_feed_bundle_files(spark, sf0001, at).collect() if r.position > 1)
+
+    old, new = records(first), records(then)
+    want = {k: (old[k], new[k]) for k in old.keys() | new.keys() if old[k] != new[k]}
+    got = feed_files.course_feed_changes(spark, sf0001, first, then).collect()
+    assert want and {(r.file_name, r.record): (r.old_count, r.new_count) for r in got} == want and len(got) == len(want)
+    assert feed_files.course_feed_changes(spark, sf0001, then, then).isEmpty()
+
+
+def test_extracts_share_one_scan_of_the_sections(spark, sf0001):
+    for name, df in cf.course_feed_extracts(spark, sf0001).items():
+        assert not [f for f in df.inputFiles() if "section_master" in f], name

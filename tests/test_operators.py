@@ -1,7 +1,9 @@
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
+from campusflow.operators.changes import row_changes
 from campusflow.operators.relational import string_agg
 
 
@@ -34,3 +36,17 @@ def test_string_agg_on_plain_values(spark):
     df = spark.createDataFrame([(1, "b"), (1, "a"), (1, "b"), (2, None)], "k long, v string")
     got = {r["k"]: r["sports"] for r in string_agg(df, ["k"], F.col("v"), "|").collect()}
     assert got == {1: "a|b|b", 2: None}
+
+
+def test_row_changes_match_brute_force(spark):
+    # Made-up rows with repeats and NULL keys.
+    rng = random.Random(11)
+    old, new = ([(rng.choice([None, *range(12)]), rng.choice("ab")) for _ in range(40)] for _ in range(2))
+    before, after = Counter(old), Counter(new)
+    differ = {r for r in before | after if before[r] != after[r]}
+    went, came = {r[0] for r in differ if before[r] > after[r]}, {r[0] for r in differ if before[r] < after[r]}
+    want = {("changed" if r[0] in went & came else "added" if before[r] < after[r] else "removed", *r, before[r], after[r]) for r in differ}
+    tables = [spark.createDataFrame(rows, "k int, v string") for rows in (old, new)]
+    got = [tuple(r) for r in row_changes(*tables, ["k"]).collect()]
+    assert set(got) == want and len(got) == len(want) and {g[0] for g in got} == {"changed", "added", "removed"}
+    assert row_changes(tables[0], tables[0], ["k"]).isEmpty()
