@@ -57,16 +57,30 @@ def long_texts() -> list[tuple[str, str]]:
     return found
 
 
+#: Lines that head copies of the short licences.
+HEADINGS = {
+    "MIT": ["MIT License", "The MIT License", "MIT License (MIT)", "The MIT License (MIT)", "MIT"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)", "ISC"],
+    "Zlib": ["zlib License", "The zlib License", "zlib/libpng License", "The zlib/libpng License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License', "Simplified BSD License", "BSD License", "The BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License', "New BSD License", "Modified BSD License",
+                     "BSD License", "The BSD License"],
+}
+
+#: Identifiers that source files state in an SPDX-License-Identifier line.
+STATED = ["0BSD", "AGPL-3.0-only", "AGPL-3.0-or-later", "Apache-2.0", "Artistic-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC0-1.0", "CC-BY-3.0", "CC-BY-4.0",
+          "CC-BY-SA-3.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0", "CC-BY-NC-SA-4.0", "CC-BY-ND-4.0", "CC-BY-NC-ND-4.0", "EPL-1.0", "EPL-2.0", "EUPL-1.2", "GPL-2.0-only",
+          "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later", "ISC", "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "MIT", "MIT-0",
+          "MPL-1.1", "MPL-2.0", "OFL-1.1", "PostgreSQL", "Python-2.0", "Unlicense", "WTFPL", "Zlib"]
+#: Older identifiers, which do not say whether later versions apply once a final plus sign is dropped.
+STATED += ["AGPL-3.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0"]
+
+SHORT = {"MIT": MIT, "ISC": ISC, "Zlib": ZLIB, "BSD-2-Clause": BSD_2, "BSD-3-Clause": BSD_3}
+
 KNOWN = [
-    ("MIT", MIT),
-    ("MIT", "MIT License\n\n" + MIT),
-    ("ISC", ISC),
-    ("ISC", "ISC License\n\n" + ISC),
-    ("Zlib", ZLIB),
-    ("BSD-2-Clause", BSD_2),
-    ("BSD-2-Clause", "BSD 2-Clause License\n\n" + BSD_2),
-    ("BSD-3-Clause", BSD_3),
-    ("BSD-3-Clause", "BSD 3-Clause License\n\n" + BSD_3),
+    *SHORT.items(),
+    *[(name, f"{heading}\n\n{SHORT[name]}") for name, headings in HEADINGS.items() for heading in headings],
+    *[(name, f"SPDX-License-Identifier: {name}") for name in STATED],
     ("Apache-2.0", APACHE_NOTICE),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("MIT", "Released under the MIT License."),

@@ -22,6 +22,10 @@ COPYRIGHT_LINE = (r"(?m)^[^\p{L}\p{N}\n]*(?:copyright(?![\p{L}.,;\"-]|\s+(?:noti
 SPELLINGS = [("licence", "license"), ("sub license", "sublicense"), ("organisation", "organization"), ("acknowledgement", "acknowledgment"),
              ("non infringement", "noninfringement"), ("copyright owner", "copyright holder"), ("https", "http")]
 
+#: What stands before and after a name that projects fill in, in canonical words. Names have at most 200 characters.
+FILLED_IN = [("neither the name of ", " nor the names of its contributors"), ("software is provided by ", " as is and any express"),
+             ("in no event shall ", " be liable for any")]
+
 
 def _words(text: Column) -> Column:
     """Lower-case words with single spaces and the line breaks between them, without copyright lines."""
@@ -35,9 +39,16 @@ def _one_spelling(text: Column) -> Column:
     return text
 
 
+def _without_names(text: Column) -> Column:
+    """Licences name their project or holder in set places; there any name counts as the same."""
+    for before, after in FILLED_IN:
+        text = F.regexp_replace(text, f"{before}[^\\n]{{1,200}}?{after}", f"{before}x{after}")
+    return text
+
+
 def _joined(words: Column) -> Column:
     """The canonical text of ``_words``: one line in one spelling."""
-    return _one_spelling(F.trim(F.regexp_replace(words, r"[ \n]+", " ")))
+    return _without_names(_one_spelling(F.trim(F.regexp_replace(words, r"[ \n]+", " "))))
 
 
 def known_digests(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
@@ -61,7 +72,7 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     """
     lengths = [r.length for r in known.select("length").distinct().collect()]
     words = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", _words(F.coalesce("text", F.lit(""))).alias("words"))
-    lines = F.filter(F.split(_one_spelling(F.col("words")), " ?\n ?", -1), lambda x: F.length(x).isin(lengths))
+    lines = F.filter(F.split(_without_names(_one_spelling(F.col("words"))), " ?\n ?", -1), lambda x: F.length(x).isin(lengths))
     named = known.select("digest", "license_id")
     rows = words.select("row", "doc_id", F.sha2(_joined(F.col("words")), 256).alias("text_digest"), F.transform(lines, lambda x: F.sha2(x, 256)).alias("lines"))
     found = rows.select("row", "doc_id", "text_digest", F.explode(F.concat(F.array("text_digest"), "lines")).alias("digest"), F.col("lines"))

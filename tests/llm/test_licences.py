@@ -48,3 +48,15 @@ def test_whole_licences_on_one_line_among_other_text(spark):
     assert {r.doc_id: r.notices for r in scan_licences(docs, known_digests(spark)).collect()} == {k: [k] for k in texts}
     own = known_digests(spark, [("Own", "Do as you like.")])
     assert scan_licences(spark.createDataFrame([(1, "A\ndo as you like\nB")], "doc_id long, text string"), own).first().notices == ["Own"]
+
+
+def test_headings_names_and_stated_identifiers(spark):
+    # Made-up holders and projects.
+    named = BSD_3.replace("the copyright holder nor", "Some Project, Inc. nor").replace("BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "BY A. PERSON")
+    whole = [("MIT", f"{heading}\n\nCopyright (c) 2020 A. Person\n\n{MIT}") for heading in ("The MIT License (MIT)", "The MIT License", "(The MIT License)")]
+    whole += [("BSD-3-Clause", "Copyright (c) 2020, A. Person\n\n" + textwrap.fill(named, 70)), ("BSD-3-Clause", "New BSD License\n\n" + named),
+              (None, named.replace("endorse or promote", "endorse")), (None, "The XYZ License\n\n" + MIT)]
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(whole)], "doc_id long, text string")
+    assert {r.doc_id: r.license_id for r in scan_licences(docs, known_digests(spark)).collect()} == {k: name for k, (name, _) in enumerate(whole)}
+    code = "// SPDX-License-Identifier: Apache-2.0\nint x;\n/* SPDX-License-Identifier: GPL-2.0-or-later */\n# SPDX-License-Identifier: GPL-2.0+\n# SPDX-License-Identifier: None-1.0"
+    assert scan_licences(spark.createDataFrame([(1, code)], "doc_id long, text string"), known_digests(spark)).first().notices == ["Apache-2.0", "GPL-2.0", "GPL-2.0-or-later"]
