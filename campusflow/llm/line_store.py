@@ -5,7 +5,9 @@ the limit are also marked in cuckoo filters, one for each shard of the key space
 documents raises counts and inserts lines that reach the limit; deleting documents lowers
 them and removes lines that fall below, so the store is as if they had never been there.
 To clean documents, the filters pick the few lines that may be common while the text is
-read, and the exact table decides on those.
+read, and the exact table decides on those. Where all filters together are too large to
+send to every task, lines travel to the filter of their shard instead. A store can be saved
+and opened again in another session.
 """
 
 from __future__ import annotations
@@ -25,8 +27,10 @@ from campusflow.session import stored
 
 MIN_DOCUMENTS = 10
 SHARD_KEYS = 180_000
-#: Filters are sent to the tasks up to this many bytes; beyond it all lines are looked up in the exact table.
+#: Filters are sent to the tasks up to this many bytes; beyond it lines are sent to the filters.
 SENT_BYTES = 64 << 20
+#: Tasks that share the lines of one filter's shard, since one line may stand in a large part of all documents.
+TASKS_PER_SHARD = 8
 
 
 def line_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -68,6 +72,30 @@ def _document_lines(docs: DataFrame, filters: list[CuckooFilter] | None = None)
     return docs.mapInArrow(lines, "doc_id long, key long")
 
 
+def _passing(lines: DataFrame, filters: DataFrame, shards: int) -> DataFrame:
+    """The (doc_id, key) rows that the filter of their shard lets pass, each looked up where that filter is."""
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows are sorted so that a shard's filter comes before its lines."""
+        current, cuckoo = None, None
+        for batch in batches:
+            shard, cells = batch.column("shard").to_numpy(), batch.column("cells")
+            starts = np.flatnonzero(cells.is_valid().to_numpy(zero_copy_only=False) | np.append(True, shard[1:] != shard[:-1])) if len(shard) else []
+            for a, b in zip(starts, [*starts[1:], len(shard)]):
+                if cells[a].is_valid:
+                    current, cuckoo = shard[a], CuckooFilter(cells=cells[a].as_py())
+                    a += 1
+                if a < b and current == shard[a]:
+                    rows = batch.slice(a, b - a).select(["doc_id", "key"])
+                    yield rows.filter(pa.array(cuckoo.contains(rows.column("key").to_numpy())))
+
+    routed = lines.select(F.pmod("key", F.lit(shards)).alias("shard"), F.pmod(F.xxhash64("doc_id"), F.lit(TASKS_PER_SHARD)).alias("part"),
+                          "doc_id", "key", F.lit(None).cast("binary").alias("cells"))
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(TASKS_PER_SHARD - 1).cast("long")))
+    held = filters.select("shard", parts.alias("part"), F.lit(None).cast("long").alias("doc_id"), F.lit(0).cast("long").alias("key"), "cells")
+    return (held.union(routed).repartition("shard", "part").sortWithinPartitions("shard", "part", F.col("cells").isNull())
+            .mapInArrow(look_up, "doc_id long, key long"))
+
+
 @dataclass
 class LineStore:
     counts: DataFrame   # key, n_docs
@@ -79,6 +107,18 @@ class LineStore:
     def empty(cls, spark: SparkSession, min_docs: int = MIN_DOCUMENTS) -> "LineStore":
         return cls(spark.createDataFrame([], "key long, n_docs long"), spark.createDataFrame([], "shard long, cells binary"), 1, min_docs)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "LineStore":
+        """The store that ``save`` wrote to ``path``."""
+        about = spark.read.parquet(f"{path}/about").first()
+        return cls(spark.read.parquet(f"{path}/counts"), spark.read.parquet(f"{path}/filters"), about.shards, about.min_docs)
+
+    def save(self, path: str) -> None:
+        """Write the store to a new folder. ``about`` is written last, so that an unfinished store cannot be opened."""
+        self.counts.write.parquet(f"{path}/counts")
+        self.filters.write.parquet(f"{path}/filters")
+        self.counts.sparkSession.createDataFrame([(self.shards, self.min_docs)], "shards long, min_docs long").write.parquet(f"{path}/about")
+
     def add(self, docs: DataFrame) -> "LineStore":
         """The store with the lines of ``docs`` (doc_id, text) added. Each row counts as a document."""
         return self._changed(docs, 1)
@@ -114,13 +154,15 @@ class LineStore:
 
     def common_lines(self, docs: DataFrame) -> DataFrame:
         """(doc_id, keys): the common lines of each document that has any."""
-        filters = None
         if self.shards * CuckooFilter().cells.nbytes <= SENT_BYTES:
             filters = [CuckooFilter(1) for _ in range(self.shards)]
             for r in self.filters.collect():
                 filters[r.shard] = CuckooFilter(cells=bytes(r.cells))
+            lines = _document_lines(docs, filters)
+        else:
+            lines = _passing(_document_lines(docs), self.filters, self.shards)
         common = self.counts.where(F.col("n_docs") >= self.min_docs)
-        return _document_lines(docs, filters).join(common, "key").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+        return lines.join(common, "key").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
 
     def clean(self, docs: DataFrame) -> DataFrame:
         """``docs`` (doc_id, text) without common lines: doc_id, text, n_lines (before) and n_dropped.

@@ -47,6 +47,22 @@ def test_adding_deleting_and_odd_rows(spark, monkeypatch):
     assert LineStore.empty(spark).add(docs.limit(0)).clean(docs.limit(0)).count() == 0
 
 
+def test_many_filters_and_a_saved_store(spark, monkeypatch, tmp_path):
+    docs = spark.createDataFrame(ROWS, "doc_id long, text string")
+    monkeypatch.setattr(line_store, "SHARD_KEYS", 1)
+    LineStore.empty(spark, 2).add(docs).save(str(tmp_path / "lines"))
+    store = LineStore.open(spark, str(tmp_path / "lines"))
+    assert store.shards > 2 and digests(store.clean(docs)) == expected(ROWS, 2)
+    monkeypatch.setattr(line_store, "SENT_BYTES", 0)
+    passing = line_store._passing(line_store._document_lines(docs), store.filters, store.shards)
+    frequent = {r.key for r in store.counts.where("n_docs >= 2").collect()}
+    assert {r.key for r in passing.collect()} == frequent
+    assert digests(store.clean(docs)) == expected(ROWS, 2)
+    left = [r for r in ROWS if r[0] not in (12, 13)]
+    rest = spark.createDataFrame(left, "doc_id long, text string")
+    assert digests(store.delete(docs.where("doc_id in (12, 13)")).clean(rest)) == expected(left, 2) != expected(ROWS, 2)
+
+
 def test_filter_keeps_inserted_and_forgets_deleted_keys():
     keys = np.unique(np.random.default_rng(1).integers(-(1 << 62), 1 << 62, 200_000))
     cuckoo = CuckooFilter()
