@@ -1,10 +1,10 @@
 """Remove passages that an earlier document holds already.
 
 Passages are compared as windows of ``length`` words, by hash; a longer passage is a run
-of them. Most windows stand in one document only, so a filter comes first: short
-prefixes, sampled so that each window contains one that depends on the window alone.
-Where two documents share such a prefix, the windows around it are spread over the tasks
-by their content. The smallest document with a window keeps its passage, and the others
+of them. Most windows stand in one document only, so shorter pieces are compared first:
+runs of a few words, sampled so that each window contains one that depends on the window
+alone. Only where two documents share such a piece, the windows around it are spread over
+the tasks by their content. The smallest document with a window keeps its passage, and the others
 lose it.
 """
 
@@ -13,33 +13,29 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.llm.spans import U64, WHITE_SPACE, find_spans, hash_spans, slices, whole_windows, window_hashes
+from campusflow.llm.spans import WHITE_SPACE, find_spans, hash_spans, slices, whole_windows, window_hashes
 
 LENGTH = 13
-PREFIX = 5
-#: Bits that number the sampled prefixes; their flags take an eighth as many bytes (16 MB) whatever the input.
-NODE_BITS = 27
-BLOCK_BITS = 15
+PIECE = 5
 LAST = (1 << 63) - 1
 
 
 def _windows(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each window: its text, its first word, its sampled prefix and its hash."""
+    """For each window: its text, its first word, the hash of its sampled piece and its own."""
     spans = find_spans(texts, WHITE_SPACE)
     words = hash_spans(spans)
     at = whole_windows(spans, length)
-    prefix = min(PREFIX, length)
-    least, reach, width = window_hashes(words, prefix), 1, length - prefix + 1
-    while reach < width:  # smallest prefix hash among those inside the window
+    piece = min(PIECE, length)
+    least, reach, width = window_hashes(words, piece), 1, length - piece + 1
+    while reach < width:  # smallest hash among the pieces inside the window
         step = min(reach, width - reach)
         least = np.minimum(least[:len(least) - step], least[step:])
         reach += step
-    return spans.row[at], at - spans.first[spans.row[at]], (least[at] & U64((1 << NODE_BITS) - 1)).astype(np.int64), window_hashes(words, length)[at].view(np.int64)
+    return spans.row[at], at - spans.first[spans.row[at]], least[at].view(np.int64), window_hashes(words, length)[at].view(np.int64)
 
 
 def _distinct(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,39 +46,53 @@ def _distinct(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndar
     return rows[new], values[new]
 
 
-def _branching(docs: DataFrame, length: int) -> np.ndarray:
-    """Packed flags of the sampled prefixes that two documents share."""
-    def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches):
-            rows, _, node, _ = _windows(piece.column("text"), length)
-            new = np.ones(len(node), bool)
-            new[1:] = (node[1:] != node[:-1]) | (rows[1:] != rows[:-1])
-            rows, node = _distinct(rows[new], node[new])
-            yield pa.record_batch({"node": node, "doc": piece.column("doc").take(pa.array(rows))})
+def _shared_pieces(docs: DataFrame, length: int) -> DataFrame:
+    """(doc, pieces): hashes of each document's sampled pieces that another row holds too."""
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            rows, _, piece, _ = _windows(part.column("text"), length)
+            new = np.ones(len(piece), bool)
+            new[1:] = (piece[1:] != piece[:-1]) | (rows[1:] != rows[:-1])
+            rows, piece = _distinct(rows[new], piece[new])
+            yield pa.record_batch({"piece": piece, "doc": part.column("doc").take(pa.array(rows))})
+
+    def met_twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come sorted by piece, so equal ones are neighbours; the last row waits for the next batch."""
+        held, before = None, None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = batch if held is None else pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+            piece = rows.column("piece").to_numpy()
+            same = np.concatenate([[piece[0] == before], piece[1:] == piece[:-1]])
+            yield rows.slice(0, len(piece) - 1).filter(pa.array(same[:-1] | same[1:]))
+            held, before = rows.slice(len(piece) - 1), piece[-2] if len(piece) > 1 else before
+        if held is not None and held.column("piece")[0].as_py() == before:
+            yield held
 
-    def pack(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        flags = np.zeros(1 << BLOCK_BITS, bool)
-        flags[group["node"].to_numpy() & ((1 << BLOCK_BITS) - 1)] = True
-        return pd.DataFrame({"block": [key[0]], "flags": [np.packbits(flags).tobytes()]})
+    pieces = docs.select("doc", "text").mapInArrow(sampled, "piece long, doc long").repartition("piece").sortWithinPartitions("piece")
+    return pieces.mapInArrow(met_twice, "piece long, doc long").groupBy("doc").agg(F.collect_list("piece").alias("pieces"))
 
-    shared = docs.mapInArrow(nodes, "node long, doc long").groupBy("node").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b")
-    blocks = shared.select(F.shiftright("node", BLOCK_BITS).alias("block"), "node").groupBy("block").applyInPandas(pack, "block long, flags binary")
-    flags = np.zeros((1 << (NODE_BITS - BLOCK_BITS), 1 << (BLOCK_BITS - 3)), np.uint8)
-    for r in blocks.collect():
-        flags[r.block] = np.frombuffer(r.flags, np.uint8)
-    return flags.reshape(-1)
+
+def _among(rows: np.ndarray, values: np.ndarray, lists: pa.Array) -> np.ndarray:
+    """Whether each value is in its row's list; ``rows`` ascend, and null lists are empty."""
+    found, bounds = np.zeros(len(values), bool), np.searchsorted(rows, np.arange(len(lists) + 1))
+    for i in np.flatnonzero(lists.is_valid().to_numpy(zero_copy_only=False)):
+        here = np.s_[bounds[i]:bounds[i + 1]]
+        found[here] = np.isin(values[here], lists[i].values.to_numpy())
+    return found
 
 
 def _repeated(docs: DataFrame, length: int) -> DataFrame:
     """(doc, windows): hashes of each document's windows that a smaller document holds too."""
-    flags = docs.sparkSession.sparkContext.broadcast(_branching(docs, length))
-
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches):
-            rows, _, node, window = _windows(piece.column("text"), length)
-            use = (flags.value[node >> 3] >> (7 - (node & 7)).astype(np.uint8)) & 1 == 1
+        for part in slices(batches):
+            if part.column("pieces").null_count == len(part):
+                continue
+            rows, _, piece, window = _windows(part.column("text"), length)
+            use = _among(rows, piece, part.column("pieces"))
             rows, window = _distinct(rows[use], window[use])
-            yield pa.record_batch({"window": window, "doc": piece.column("doc").take(pa.array(rows))})
+            yield pa.record_batch({"window": window, "doc": part.column("doc").take(pa.array(rows))})
 
     def later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted, so a window's smallest document is first, and only that is held."""
@@ -99,8 +109,10 @@ def _repeated(docs: DataFrame, length: int) -> DataFrame:
             held = window[-1], smallest[-1]
             yield batch.filter(pa.array(doc > smallest))
 
-    nodes = docs.mapInArrow(candidates, "window long, doc long").repartition("window").sortWithinPartitions("window", "doc")
-    return nodes.mapInArrow(later, "window long, doc long").groupBy("doc").agg(F.collect_list("window").alias("windows"))
+    # the same columns of docs are joined here and by the caller, so that Spark shuffles the texts once for both
+    near = docs.join(_shared_pieces(docs, length).hint("merge"), "doc", "left").select("doc_id", "doc", "text", "pieces")
+    windows = near.mapInArrow(candidates, "window long, doc long").repartition("window").sortWithinPartitions("window", "doc")
+    return windows.mapInArrow(later, "window long, doc long").groupBy("doc").agg(F.collect_list("window").alias("windows"))
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -112,17 +124,19 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches):
-            texts, rows = piece.column("text"), np.zeros(0, np.int64)
-            if piece.column("windows").null_count < len(piece):
+            texts, repeated = piece.column("text"), piece.column("windows")
+            rows = at = np.zeros(0, np.int64)
+            if repeated.null_count < len(piece):
                 rows, at, _, window = _windows(texts, length)
+                use = _among(rows, window, repeated)
+                rows, at = rows[use], at[use]
             bounds, kept, sizes, gone = np.searchsorted(rows, np.arange(len(texts) + 1)), [], [], []
-            for i, (text, repeated) in enumerate(zip(texts.cast(pa.binary()).to_pylist(), piece.column("windows"))):
+            for i, text in enumerate(texts.cast(pa.binary()).to_pylist()):
                 words = (text or b"").split()
                 sizes.append(len(words))
-                if repeated.is_valid:
-                    here = np.s_[bounds[i]:bounds[i + 1]]
+                start = at[bounds[i]:bounds[i + 1]]
+                if len(start):
                     edge = np.zeros(len(words) + 1, np.int64)
-                    start = at[here][np.isin(window[here], repeated.values.to_numpy())]
                     edge[start] += 1
                     edge[start + length] -= 1
                     words = [w for w, inside in zip(words, np.cumsum(edge[:-1]) > 0) if not inside]
@@ -132,7 +146,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                                    "n_words": np.array(sizes, np.int64), "n_removed": np.array(gone, np.int64)})
 
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc"), "text")
-    found = _repeated(rows.select("doc", "text"), length)
+    found = _repeated(rows, length)
     return rows.join(found.hint("merge"), "doc", "left").select("doc_id", "text", "windows").mapInArrow(cut, "doc_id long, text string, n_words long, n_removed long")
 
 

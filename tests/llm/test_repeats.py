@@ -31,6 +31,14 @@ def test_odd_rows(spark):
     assert sorted(map(tuple, without_repeats(docs).select("doc_id", "n_words", "n_removed", digest).collect()), key=str) == expected(rows)
     assert sorted(map(tuple, without_repeats(docs, 3).select("doc_id", "n_words", "n_removed", digest).collect()), key=str) == expected(rows, 3)
     assert without_repeats(docs.limit(0)).count() == 0
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 2)  # equal pieces and windows now lie in different batches
+    try:
+        got = without_repeats(docs.where("doc_id <> 6 or doc_id is null")).select("doc_id", "n_words", "n_removed", digest).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert sorted(map(tuple, got), key=str) == expected([r for r in rows if r[0] != 6])
 
 
 def test_every_document(spark, sf001):
