@@ -1,11 +1,16 @@
 """Remove passages that an earlier document holds already.
 
-Passages are compared as windows of ``length`` words, by hash; a longer passage is a run
-of them. Most windows stand in one document only, so shorter pieces are compared first:
-runs of a few words, sampled so that each window contains one that depends on the window
-alone. Only where two documents share such a piece, the windows around it are spread over
-the tasks by their content. The smallest document with a window keeps its passage, and the others
-lose it.
+A passage repeats where two suffixes of texts, read from any of their words, begin with the
+same ``length`` words: in a tree of all suffixes they meet at a node that deep. Longer
+passages are runs of such places. The tree is only built where it can have these nodes.
+Short pieces are compared first by hash, sampled so that each run of ``length`` words holds
+one that depends on the run alone, and then whole runs near shared pieces.
+
+The suffixes left are cut off at the depth that matters and dealt out by ranges of their
+order, so each task gets subtrees under prefixes as long as it takes to make tasks alike in
+size. Sorted suffixes are the leaves of their subtree from left to right: those below one
+deep node are neighbours, and their words are compared as they stream by. The smallest
+document below a node keeps its passage, and the others lose it.
 """
 
 from __future__ import annotations
@@ -46,32 +51,33 @@ def _distinct(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndar
     return rows[new], values[new]
 
 
-def _shared_pieces(docs: DataFrame, length: int) -> DataFrame:
-    """(doc, pieces): hashes of each document's sampled pieces that another row holds too."""
-    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            rows, _, piece, _ = _windows(part.column("text"), length)
-            new = np.ones(len(piece), bool)
-            new[1:] = (piece[1:] != piece[:-1]) | (rows[1:] != rows[:-1])
-            rows, piece = _distinct(rows[new], piece[new])
-            yield pa.record_batch({"piece": piece, "doc": part.column("doc").take(pa.array(rows))})
+def _listed(found: DataFrame) -> DataFrame:
+    """(doc, hashes) from rows (hash, doc)."""
+    return found.repartition("doc").groupBy("doc").agg(F.collect_list("hash").alias("hashes"))
+
 
+def _shared(hashes: DataFrame) -> DataFrame:
+    """(doc, hashes): the hashes of each document that other rows of (hash, doc) have too."""
     def met_twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by piece, so equal ones are neighbours; the last row waits for the next batch."""
+        """Rows come sorted, so equal ones are neighbours; the last row waits for the next batch."""
         held, before = None, None
         for batch in batches:
             if not batch.num_rows:
                 continue
             rows = batch if held is None else pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
-            piece = rows.column("piece").to_numpy()
-            same = np.concatenate([[piece[0] == before], piece[1:] == piece[:-1]])
-            yield rows.slice(0, len(piece) - 1).filter(pa.array(same[:-1] | same[1:]))
-            held, before = rows.slice(len(piece) - 1), piece[-2] if len(piece) > 1 else before
-        if held is not None and held.column("piece")[0].as_py() == before:
+            value = rows.column("hash").to_numpy()
+            same = np.concatenate([[value[0] == before], value[1:] == value[:-1]])
+            yield rows.slice(0, len(value) - 1).filter(pa.array(same[:-1] | same[1:]))
+            held, before = rows.slice(len(value) - 1), value[-2] if len(value) > 1 else before
+        if held is not None and held.column("hash")[0].as_py() == before:
             yield held
 
-    pieces = docs.select("doc", "text").mapInArrow(sampled, "piece long, doc long").repartition("piece").sortWithinPartitions("piece")
-    return pieces.mapInArrow(met_twice, "piece long, doc long").groupBy("doc").agg(F.collect_list("piece").alias("pieces"))
+    return _listed(hashes.repartition("hash").sortWithinPartitions("hash").mapInArrow(met_twice, "hash long, doc long"))
+
+
+def _with_hashes(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs`` with their ``hashes``. Always joined with the same columns, so that Spark shuffles the texts only once."""
+    return docs.join(found.hint("merge"), "doc", "left").select("doc_id", "doc", "text", "hashes")
 
 
 def _among(rows: np.ndarray, values: np.ndarray, lists: pa.Array) -> np.ndarray:
@@ -83,36 +89,62 @@ def _among(rows: np.ndarray, values: np.ndarray, lists: pa.Array) -> np.ndarray:
     return found
 
 
-def _repeated(docs: DataFrame, length: int) -> DataFrame:
-    """(doc, windows): hashes of each document's windows that a smaller document holds too."""
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _suffixes(docs: DataFrame, length: int) -> DataFrame:
+    """(suffix, doc): the first ``length`` words of each suffix that may begin like one of another document."""
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            if part.column("pieces").null_count == len(part):
+            rows, _, piece, _ = _windows(part.column("text"), length)
+            new = np.ones(len(piece), bool)
+            new[1:] = (piece[1:] != piece[:-1]) | (rows[1:] != rows[:-1])
+            rows, piece = _distinct(rows[new], piece[new])
+            yield pa.record_batch({"hash": piece, "doc": part.column("doc").take(pa.array(rows))})
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            if part.column("hashes").null_count < len(part):
+                rows, _, piece, window = _windows(part.column("text"), length)
+                use = _among(rows, piece, part.column("hashes"))
+                rows, window = _distinct(rows[use], window[use])
+                yield pa.record_batch({"hash": window, "doc": part.column("doc").take(pa.array(rows))})
+
+    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            part = part.filter(part.column("hashes").is_valid())
+            if not part.num_rows:
                 continue
-            rows, _, piece, window = _windows(part.column("text"), length)
-            use = _among(rows, piece, part.column("pieces"))
-            rows, window = _distinct(rows[use], window[use])
-            yield pa.record_batch({"window": window, "doc": part.column("doc").take(pa.array(rows))})
-
-    def later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted, so a window's smallest document is first, and only that is held."""
-        held = None
+            rows, at, _, window = _windows(part.column("text"), length)
+            use = _among(rows, window, part.column("hashes"))
+            rows, at = rows[use], at[use]
+            bounds = np.searchsorted(rows, np.arange(len(part) + 1))
+            for i, text in enumerate(part.column("text").cast(pa.binary())):
+                words = text.as_py().split()
+                found = list({b" ".join(words[k:k + length]) for k in at[bounds[i]:bounds[i + 1]].tolist()})
+                yield pa.record_batch({"suffix": pa.array(found, pa.binary()), "doc": pa.repeat(part.column("doc")[i], len(found))})
+
+    near = _shared(docs.select("doc", "text").mapInArrow(pieces, "hash long, doc long"))
+    alike = _shared(_with_hashes(docs, near).mapInArrow(windows, "hash long, doc long"))
+    return _with_hashes(docs, alike).mapInArrow(suffixes, "suffix binary, doc long")
+
+
+def _repeated(docs: DataFrame, length: int) -> DataFrame:
+    """(doc, hashes): each document's windows of ``length`` words that a smaller document holds too."""
+    def below_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Under each node the smallest document comes first, and only that is held."""
+        last, first_doc = None, 0
         for batch in batches:
             if not batch.num_rows:
                 continue
-            window, doc = batch.column("window").to_numpy(), batch.column("doc").to_numpy()
-            new = np.ones(len(window), bool)
-            new[1:] = window[1:] != window[:-1]
-            smallest = doc[np.maximum.accumulate(np.where(new, np.arange(len(window)), 0))]
-            if held is not None and held[0] == window[0]:
-                smallest[:np.searchsorted(window, window[0], side="right")] = held[1]
-            held = window[-1], smallest[-1]
-            yield batch.filter(pa.array(doc > smallest))
+            suffix, doc = batch.column("suffix").to_numpy(zero_copy_only=False), batch.column("doc").to_numpy()
+            new = np.append(suffix[0] != last, suffix[1:] != suffix[:-1]).astype(bool)
+            node = np.maximum.accumulate(np.where(new, np.arange(len(doc)), -1))
+            smallest = np.where(node < 0, first_doc, doc[node])
+            last, first_doc = suffix[-1], smallest[-1]
+            later = batch.filter(pa.array(doc > smallest))
+            if later.num_rows:
+                yield pa.record_batch({"hash": _windows(later.column("suffix"), length)[3], "doc": later.column("doc")})
 
-    # the same columns of docs are joined here and by the caller, so that Spark shuffles the texts once for both
-    near = docs.join(_shared_pieces(docs, length).hint("merge"), "doc", "left").select("doc_id", "doc", "text", "pieces")
-    windows = near.mapInArrow(candidates, "window long, doc long").repartition("window").sortWithinPartitions("window", "doc")
-    return windows.mapInArrow(later, "window long, doc long").groupBy("doc").agg(F.collect_list("window").alias("windows"))
+    subtrees = _suffixes(docs, length).repartitionByRange("suffix").sortWithinPartitions("suffix", "doc")
+    return _listed(subtrees.mapInArrow(below_nodes, "hash long, doc long"))
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -124,7 +156,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches):
-            texts, repeated = piece.column("text"), piece.column("windows")
+            texts, repeated = piece.column("text"), piece.column("hashes")
             rows = at = np.zeros(0, np.int64)
             if repeated.null_count < len(piece):
                 rows, at, _, window = _windows(texts, length)
@@ -146,8 +178,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                                    "n_words": np.array(sizes, np.int64), "n_removed": np.array(gone, np.int64)})
 
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc"), "text")
-    found = _repeated(rows, length)
-    return rows.join(found.hint("merge"), "doc", "left").select("doc_id", "text", "windows").mapInArrow(cut, "doc_id long, text string, n_words long, n_removed long")
+    return _with_hashes(rows, _repeated(rows, length)).mapInArrow(cut, "doc_id long, text string, n_words long, n_removed long")
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
