@@ -2,15 +2,15 @@
 
 A passage repeats where two suffixes of texts, read from any of their words, begin with the
 same ``length`` words: in a tree of all suffixes they meet at a node that deep. Longer
-passages are runs of such places. The tree is only built where it can have these nodes.
-Short pieces are compared first by hash, sampled so that each run of ``length`` words holds
-one that depends on the run alone, and then whole runs near shared pieces.
-
-The suffixes left are cut off at the depth that matters and dealt out by ranges of their
-order, so each task gets subtrees under prefixes as long as it takes to make tasks alike in
-size. Sorted suffixes are the leaves of their subtree from left to right: those below one
-deep node are neighbours, and their words are compared as they stream by. The smallest
-document below a node keeps its passage, and the others lose it.
+passages are runs of such places. The tree is only built where it can have these nodes:
+short pieces are compared first by hash, sampled so that each run of ``length`` words holds
+one that depends on the run alone.
+
+Suffixes with the same shared piece go to one task, where they are cut off at the depth that
+matters and sorted. Sorted suffixes are the leaves of their subtree from left to right: those
+below one deep node are neighbours, and their words are compared as they stream by. The
+smallest document below a node keeps its passage, and the others lose it. Suffixes that start
+at successive words share most of their words, so they travel as one stretch of text.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ def _distinct(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _listed(found: DataFrame) -> DataFrame:
     """(doc, hashes) from rows (hash, doc)."""
-    return found.repartition("doc").groupBy("doc").agg(F.collect_list("hash").alias("hashes"))
+    return found.groupBy("doc").agg(F.collect_list("hash").alias("hashes"))
 
 
 def _shared(hashes: DataFrame) -> DataFrame:
@@ -90,7 +90,10 @@ def _among(rows: np.ndarray, values: np.ndarray, lists: pa.Array) -> np.ndarray:
 
 
 def _suffixes(docs: DataFrame, length: int) -> DataFrame:
-    """(suffix, doc): the first ``length`` words of each suffix that may begin like one of another document."""
+    """(suffix, doc, hash): the first ``length`` words of each suffix that may begin like one of another document.
+
+    Equal suffixes are in one partition.
+    """
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             rows, _, piece, _ = _windows(part.column("text"), length)
@@ -99,31 +102,36 @@ def _suffixes(docs: DataFrame, length: int) -> DataFrame:
             rows, piece = _distinct(rows[new], piece[new])
             yield pa.record_batch({"hash": piece, "doc": part.column("doc").take(pa.array(rows))})
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            if part.column("hashes").null_count < len(part):
-                rows, _, piece, window = _windows(part.column("text"), length)
-                use = _among(rows, piece, part.column("hashes"))
-                rows, window = _distinct(rows[use], window[use])
-                yield pa.record_batch({"hash": window, "doc": part.column("doc").take(pa.array(rows))})
-
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Successive suffixes with the same piece, as the words that they begin with."""
         for part in slices(batches):
             part = part.filter(part.column("hashes").is_valid())
             if not part.num_rows:
                 continue
-            rows, at, _, window = _windows(part.column("text"), length)
-            use = _among(rows, window, part.column("hashes"))
-            rows, at = rows[use], at[use]
-            bounds = np.searchsorted(rows, np.arange(len(part) + 1))
+            rows, at, piece, _ = _windows(part.column("text"), length)
+            use = _among(rows, piece, part.column("hashes"))
+            rows, at, piece = rows[use], at[use], piece[use]
+            new = np.ones(len(rows), bool)
+            new[1:] = (rows[1:] != rows[:-1]) | (piece[1:] != piece[:-1]) | (at[1:] != at[:-1] + 1)
+            first = np.flatnonzero(new)
+            last = np.append(first[1:], len(rows))[:len(first)] - 1
+            bounds, found = np.searchsorted(rows[first], np.arange(len(part) + 1)), []
             for i, text in enumerate(part.column("text").cast(pa.binary())):
-                words = text.as_py().split()
-                found = list({b" ".join(words[k:k + length]) for k in at[bounds[i]:bounds[i + 1]].tolist()})
-                yield pa.record_batch({"suffix": pa.array(found, pa.binary()), "doc": pa.repeat(part.column("doc")[i], len(found))})
+                words, here = text.as_py().split(), np.s_[bounds[i]:bounds[i + 1]]
+                found += [b" ".join(words[a:b + length]) for a, b in zip(at[first[here]].tolist(), at[last[here]].tolist())]
+            yield pa.record_batch({"piece": piece[first], "doc": part.column("doc").take(pa.array(rows[first])), "words": pa.array(found, pa.binary())})
+
+    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "words"):
+            spans = find_spans(part.column("words"), WHITE_SPACE)
+            at, text = whole_windows(spans, length), spans.data.tobytes()
+            found = [text[a:b] for a, b in zip(spans.start[at].tolist(), spans.end[at + length - 1].tolist())]
+            yield pa.record_batch({"suffix": pa.array(found, pa.binary()), "doc": part.column("doc").take(pa.array(spans.row[at])),
+                                   "hash": window_hashes(hash_spans(spans), length)[at].view(np.int64)})
 
     near = _shared(docs.select("doc", "text").mapInArrow(pieces, "hash long, doc long"))
-    alike = _shared(_with_hashes(docs, near).mapInArrow(windows, "hash long, doc long"))
-    return _with_hashes(docs, alike).mapInArrow(suffixes, "suffix binary, doc long")
+    found = _with_hashes(docs, near).mapInArrow(stretches, "piece long, doc long, words binary")
+    return found.repartition("piece").mapInArrow(suffixes, "suffix binary, doc long, hash long")
 
 
 def _repeated(docs: DataFrame, length: int) -> DataFrame:
@@ -139,11 +147,9 @@ def _repeated(docs: DataFrame, length: int) -> DataFrame:
             node = np.maximum.accumulate(np.where(new, np.arange(len(doc)), -1))
             smallest = np.where(node < 0, first_doc, doc[node])
             last, first_doc = suffix[-1], smallest[-1]
-            later = batch.filter(pa.array(doc > smallest))
-            if later.num_rows:
-                yield pa.record_batch({"hash": _windows(later.column("suffix"), length)[3], "doc": later.column("doc")})
+            yield batch.select(["hash", "doc"]).filter(pa.array(doc > smallest))
 
-    subtrees = _suffixes(docs, length).repartitionByRange("suffix").sortWithinPartitions("suffix", "doc")
+    subtrees = _suffixes(docs, length).sortWithinPartitions("suffix", "doc")
     return _listed(subtrees.mapInArrow(below_nodes, "hash long, doc long"))
 
 
