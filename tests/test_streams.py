@@ -17,7 +17,7 @@ from campusflow.streaming.cards import current_cards, run_card_stream
 from campusflow.streaming.charges import exported_lines, run_charge_stream
 from campusflow.streaming.payroll import merged_rows, run_payroll_stream
 from campusflow.sources.sinks import read_csv_output
-from campusflow.streaming.sources import part_stream
+from campusflow.streaming.sources import part_stream, table_stream
 
 AS_OF = finance.FINANCE_AS_OF
 
@@ -78,6 +78,15 @@ def test_charge_stream_equals_batch_across_restart(spark, sf001, tmp_path):
     assert _bag(got) == _bag(finance.build_student_charges(trans, ledger, AS_OF))
 
 
+def test_charge_stream_takes_all_waiting_files_at_once(spark, sf001, tmp_path):
+    trans, log = spark.read.parquet(f"{sf001}/trans_hist.parquet"), spark.read.parquet(f"{sf001}/charge_log.parquet")
+    _write_parts(trans, str(tmp_path / "trans_hist.parquet"), (F.col("appid") % 4).cast("int"))
+    state = str(tmp_path / "state")
+    run_charge_stream(spark, table_stream(spark, str(tmp_path), "trans_hist"), log, state, str(tmp_path / "ckpt"), AS_OF)
+    assert len(committed_children(spark, f"{state}/batches", "batch_id=")) == 1
+    assert _bag(exported_lines(spark, state, trans)) == _bag(finance.build_student_charges(trans, log, AS_OF))
+
+
 def test_settled_batches_stay_exported(spark, sf001, tmp_path, monkeypatch):
     monkeypatch.setattr(ledger, "COMPACT_AFTER", 2)
     trans, log = spark.read.parquet(f"{sf001}/trans_hist.parquet"), spark.read.parquet(f"{sf001}/charge_log.parquet")
