@@ -8,7 +8,9 @@ earlier ones consumed), and stores its rows as
 the column layout it saw. Keeping rows as maps means column names that differ
 only in case never collide in storage; the merged view rebuilds the columns
 in first-seen order. Each micro-batch also writes its own merged CSV, named
-with the run date and the micro-batch id.
+with the run date and the micro-batch id. A micro-batch takes all files that are
+waiting: its jobs have as many tasks for one file as for many, and each task
+reports to the driver.
 
 Every write lands in a fresh attempt folder and counts once committed, and the
 list of consumed files is written last, so a micro-batch replayed after a

@@ -122,6 +122,15 @@ def test_payroll_stream_consumes_each_file_once(spark, sf001, tmp_path):
     assert written == want.count()
 
 
+def test_payroll_stream_takes_all_waiting_files_at_once(spark, sf001, tmp_path):
+    files = spark.read.parquet(f"{sf001}/landed_files.parquet")
+    _write_parts(files, str(tmp_path / "landed_files.parquet"), (F.col("file_id") % 4).cast("int"))
+    state = str(tmp_path / "state")
+    run_payroll_stream(spark, table_stream(spark, str(tmp_path), "landed_files"), state, str(tmp_path / "ckpt"))
+    assert len(committed_children(spark, f"{state}/consumed", "batch_id=")) == 1
+    assert _bag(merged_rows(spark, state)) == _bag(fl.merge_drops(fl.payroll_files(files)))
+
+
 def test_crashed_attempts_are_ignored(spark, tmp_path):
     # A made-up crash: an attempt folder holding a partial file and no _SUCCESS marker.
     root = str(tmp_path / "state")
