@@ -1,10 +1,13 @@
+import glob
 import random
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from campusflow.operators.changes import row_changes
 from campusflow.operators.relational import string_agg
+from campusflow.session import SHUFFLE_CLEANUP, stored
 
 
 def _brute_string_agg(rows, sep=", "):
@@ -50,3 +53,19 @@ def test_row_changes_match_brute_force(spark):
     got = [tuple(r) for r in row_changes(*tables, ["k"]).collect()]
     assert set(got) == want and len(got) == len(want) and {g[0] for g in got} == {"changed", "added", "removed"}
     assert row_changes(tables[0], tables[0], ["k"]).isEmpty()
+
+
+def test_stored_rows_leave_no_shuffle_files(spark):
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffles():
+        return {file for folder in folders for file in glob.glob(f"{folder}/*/shuffle_*.data")}
+
+    before, setting = shuffles(), spark.conf.get(SHUFFLE_CLEANUP)
+    rows = stored(spark.range(1000).repartition(4, "id"), "shuffled")
+    end = time.monotonic() + 20
+    while shuffles() - before and time.monotonic() < end:
+        time.sleep(0.2)
+    assert not shuffles() - before
+    assert rows.count() == 1000
+    assert spark.conf.get(SHUFFLE_CLEANUP) == setting
