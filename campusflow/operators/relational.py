@@ -7,13 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 
-def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
+def distinct_by_key(df: DataFrame, key: str, whole_rows: bool = False) -> DataFrame:
     """One row per key where rows with equal keys are known copies.
 
     Grouping on the key alone (instead of hashing every column) lets each task
     drop its local copies before the shuffle.
+
+    With ``whole_rows``, for results that keep all columns, copies are numbered
+    instead. Tasks still drop their local copies first, but rows are shuffled as
+    they are, whereas grouping adds a flag beside every column. Leave it out where
+    a join on the key follows: Spark moves that join ahead of a grouping only.
     """
-    return df.dropDuplicates([key])
+    if not whole_rows:
+        return df.dropDuplicates([key])
+    copies = Window.partitionBy(key).orderBy(key)  # numbering needs an order; any copy may come first
+    return df.withColumn("_copy", F.row_number().over(copies)).filter(F.col("_copy") == 1).drop("_copy")
 
 
 def string_agg(df: DataFrame, keys: list[str], values: Column, sep: str = ", ") -> DataFrame:

@@ -286,5 +286,5 @@ def ledger_import_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_transactions(spark: SparkSession, root: str) -> DataFrame:
     """The transaction history with re-extracted copies collapsed."""
-    return distinct_by_key(read_table(spark, root, "trans_hist"), "appid")
+    return distinct_by_key(read_table(spark, root, "trans_hist"), "appid", whole_rows=True)
 

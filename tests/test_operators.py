@@ -6,7 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from campusflow.operators.changes import row_changes
-from campusflow.operators.relational import string_agg
+from campusflow.operators.relational import distinct_by_key, string_agg
 from campusflow.session import SHUFFLE_CLEANUP, stored
 
 
@@ -41,6 +41,17 @@ def test_string_agg_on_plain_values(spark):
     assert got == {1: "a|b|b", 2: None}
 
 
+def test_distinct_by_key_keeps_one_whole_row_per_key(spark):
+    # Made-up rows: one key has most of them, some keys are NULL, and copies may differ.
+    rows = [(7 if i % 3 else i % 50, f"text {i}", None if i % 2 else i) for i in range(600)] + [(None, "a", 1), (None, None, None), (99, None, None)]
+    df = spark.createDataFrame(rows, "k long, text string, n int").repartition(4)
+    for whole_rows in (False, True):
+        got = [tuple(r) for r in distinct_by_key(df, "k", whole_rows).collect()]
+        assert Counter(r[0] for r in got) == Counter({r[0] for r in rows}) and set(got) <= set(rows)
+        none = distinct_by_key(df.limit(0), "k", whole_rows)
+        assert none.columns == df.columns and none.count() == 0
+
+
 def test_row_changes_match_brute_force(spark):
     # Made-up rows with repeats and NULL keys.
     rng = random.Random(11)

@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 from campusflow.plans import files, finance, identity
 
@@ -52,3 +53,12 @@ def test_charge_export_filters_the_ledger_while_it_is_read(spark, sf001):
     export = finance.student_charges_export(large, sf001)
     assert "might_contain" in _plan(export)
     assert export.collect() == finance.student_charges_export(spark, sf001).collect()
+
+
+def test_distinct_transactions_shuffles_the_rows_as_they_are(spark, sf001):
+    """One shuffle, of the table's own columns only, after each task has dropped its local copies."""
+    df = finance.distinct_transactions(spark, sf001)
+    plan = _plan(df)
+    assert re.findall(r"\) Exchange\nInput \[(\d+)\]", plan) == [str(len(df.columns))]
+    tree = plan.split("\n\n")[0]
+    assert tree.count("WindowGroupLimit") == 2 and "WindowGroupLimit" in tree[tree.index("Exchange"):]
