op5_line_dedup: clean texts where they are read instead of shuffling them

Symptom: op5_line_dedup shuffled 596 MB for 0.51 GB of documents, growing in proportion to the input.
Evidence: 563 MB of that was the texts themselves, joined by document id to the few common lines each one has.
Fix: the line filters already go to every task; now the rare lines they take for common by mistake are found first and sent along, so each task can decide exactly and no text moves. Where filters or mistakes are too many to send, texts are joined as before.
Effect: at 0.6 GB of input CPU 363 -> 321 s, shuffle 0.73 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 136 -> 42 MB; at 6 GB of input CPU 1592 -> 1258 s, shuffle 7.29 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 18.43 -> 18.43 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 0.6 GB of input CPU 272 -> 224 s, shuffle 0.21 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 69 -> 38 MB.

@@ -5,9 +5,11 @@ the limit are also marked in cuckoo filters, one for each shard of the key space
 documents raises counts and inserts lines that reach the limit; deleting documents lowers
 them and removes lines that fall below, so the store is as if they had never been there.
 To clean documents, the filters pick the few lines that may be common while the text is
-read, and the exact table decides on those. Where all filters together are too large to
-send to every task, lines travel to the filter of their shard instead. A store can be saved
-and opened again in another session.
+read, and the exact table decides on those. The rare lines that a filter takes for common by
+mistake are then sent along with the filters, so that texts are cleaned where they are read.
+Where all filters together are too large to send to every task, lines travel to the filter of
+their shard instead, and texts to their common lines. A store can be saved and opened again in
+another session.
 """
 
 from __future__ import annotations
@@ -29,6 +31,9 @@ MIN_DOCUMENTS = 10
 SHARD_KEYS = 180_000
 #: Filters are sent to the tasks up to this many bytes; beyond it lines are sent to the filters.
 SENT_BYTES = 64 << 20
+#: Lines that the filters take for common by mistake, at most about one in 10,000, are sent along up to this number;
+#: beyond it texts are joined to their common lines.
+SENT_MISTAKES = 1 << 20
 #: Tasks that share the lines of one filter's shard, since one line may stand in a large part of all documents.
 TASKS_PER_SHARD = 8
 
@@ -54,18 +59,23 @@ def line_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys, counts
 
 
+def _passes(keys: np.ndarray, filters: list[CuckooFilter]) -> np.ndarray:
+    """Which keys the filter of their shard lets pass; key 0 never does."""
+    use = keys != 0
+    shard = keys % len(filters)
+    for i in np.unique(shard[use]):
+        here = use & (shard == i)
+        use[here] = filters[i].contains(keys[here])
+    return use
+
+
 def _document_lines(docs: DataFrame, filters: list[CuckooFilter] | None = None) -> DataFrame:
     """(doc_id, key) for each distinct line of each document, of those the filters let pass."""
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches):
             keys, counts = line_keys(piece.column("text"))
             rows = np.repeat(np.arange(len(counts)), counts)
-            use = keys != 0
-            if filters is not None:
-                shard = keys % len(filters)
-                for i in np.unique(shard[use]):
-                    here = use & (shard == i)
-                    use[here] = filters[i].contains(keys[here])
+            use = keys != 0 if filters is None else _passes(keys, filters)
             pairs = np.unique(np.stack([rows[use], keys[use]], 1), axis=0)
             yield pa.record_batch({"doc_id": piece.column("doc_id").take(pa.array(pairs[:, 0])), "key": pairs[:, 1].copy()})
 
@@ -96,6 +106,15 @@ def _passing(lines: DataFrame, filters: DataFrame, shards: int) -> DataFrame:
             .mapInArrow(look_up, "doc_id long, key long"))
 
 
+def _without(piece: pa.RecordBatch, counts: np.ndarray, common: np.ndarray) -> pa.RecordBatch:
+    """The documents of ``piece`` without the lines marked in ``common``, which follows the lines of all texts."""
+    texts, dropped = [], []
+    for text, out in zip(piece.column("text").to_pylist(), np.split(common, np.cumsum(counts)[:-1])):
+        dropped.append(int(out.sum()))
+        texts.append("\n".join(x for x, gone in zip(text.split("\n"), out) if not gone) if dropped[-1] else text or "")
+    return pa.record_batch({"doc_id": piece.column("doc_id"), "text": pa.array(texts, pa.string()), "n_lines": counts.astype(np.int64), "n_dropped": np.array(dropped, np.int64)})
+
+
 @dataclass
 class LineStore:
     counts: DataFrame   # key, n_docs
@@ -152,37 +171,56 @@ class LineStore:
         filters = old.groupBy("shard").cogroup(new.groupBy("shard")).applyInPandas(update, "shard long, cells binary")
         return LineStore(merged.where("n_docs > 0").select("key", "n_docs"), stored(filters, "line-filters"), shards, self.min_docs)
 
-    def common_lines(self, docs: DataFrame) -> DataFrame:
-        """(doc_id, keys): the common lines of each document that has any."""
-        if self.shards * CuckooFilter().cells.nbytes <= SENT_BYTES:
-            filters = [CuckooFilter(1) for _ in range(self.shards)]
-            for r in self.filters.collect():
-                filters[r.shard] = CuckooFilter(cells=bytes(r.cells))
-            lines = _document_lines(docs, filters)
-        else:
-            lines = _passing(_document_lines(docs), self.filters, self.shards)
+    def sent_filters(self) -> list[CuckooFilter] | None:
+        """The filters of all shards, or None where they are too large to send to every task."""
+        if self.shards * CuckooFilter().cells.nbytes > SENT_BYTES:
+            return None
+        filters = [CuckooFilter(1) for _ in range(self.shards)]
+        for r in self.filters.collect():
+            filters[r.shard] = CuckooFilter(cells=bytes(r.cells))
+        return filters
+
+    def common_lines(self, docs: DataFrame, mistaken_by: list[CuckooFilter] | None = None) -> DataFrame:
+        """(doc_id, keys): the common lines of each document that has any.
+
+        With ``mistaken_by``, instead the lines that these filters take for common although they are not.
+        """
+        filters = mistaken_by or self.sent_filters()
+        lines = _document_lines(docs, filters) if filters else _passing(_document_lines(docs), self.filters, self.shards)
         common = self.counts.where(F.col("n_docs") >= self.min_docs)
-        return lines.join(common, "key").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+        return lines.join(common, "key", "left_anti" if mistaken_by else "inner").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
 
     def clean(self, docs: DataFrame) -> DataFrame:
         """``docs`` (doc_id, text) without common lines: doc_id, text, n_lines (before) and n_dropped.
 
         Null text is one empty line, and lines of white space alone are never dropped.
         """
-        def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        docs = docs.select(F.col("doc_id").cast("long"), "text")
+        schema = "doc_id long, text string, n_lines long, n_dropped long"
+        filters = self.sent_filters()
+        if filters:
+            mistaken = stored(self.common_lines(docs, mistaken_by=filters).select(F.explode("keys").alias("key")).distinct(), "mistaken-lines")
+            if mistaken.count() <= SENT_MISTAKES:
+                wrong = mistaken.toPandas()["key"].to_numpy(np.int64)
+
+                def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                    for piece in slices(batches):
+                        keys, counts = line_keys(piece.column("text"))
+                        common = _passes(keys, filters)
+                        common[common] = ~np.isin(keys[common], wrong)
+                        yield _without(piece, counts, common)
+
+                return docs.mapInArrow(drop, schema)
+
+        def drop_found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for piece in slices(batches):
                 keys, counts = line_keys(piece.column("text"))
-                texts, dropped = [], []
-                for text, own, common in zip(piece.column("text").to_pylist(), np.split(keys, np.cumsum(counts)[:-1]), piece.column("keys").to_pylist()):
-                    out = np.isin(own, np.array(common or [], np.int64))
-                    dropped.append(int(out.sum()))
-                    texts.append("\n".join(x for x, gone in zip(text.split("\n"), out) if not gone) if dropped[-1] else text or "")
-                yield pa.record_batch({"doc_id": piece.column("doc_id"), "text": pa.array(texts, pa.string()), "n_lines": counts.astype(np.int64), "n_dropped": np.array(dropped, np.int64)})
+                lines = zip(np.split(keys, np.cumsum(counts)[:-1]), piece.column("keys").to_pylist())
+                yield _without(piece, counts, np.concatenate([np.isin(own, np.array(common or [], np.int64)) for own, common in lines]))
 
-        docs = docs.select(F.col("doc_id").cast("long"), "text")
         found = self.common_lines(docs).withColumnRenamed("doc_id", "found_id")
         return (docs.join(found.hint("merge"), F.col("doc_id").eqNullSafe(F.col("found_id")), "left").select("doc_id", "text", "keys")
-                .mapInArrow(drop, "doc_id long, text string, n_lines long, n_dropped long"))
+                .mapInArrow(drop_found, schema))
 
 
 def document_lines_cleaned(spark: SparkSession, root: str) -> DataFrame:

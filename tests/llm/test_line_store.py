@@ -3,6 +3,7 @@
 import hashlib
 import re
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 
@@ -63,6 +64,21 @@ def test_many_filters_and_a_saved_store(spark, monkeypatch, tmp_path):
     assert digests(store.delete(docs.where("doc_id in (12, 13)")).clean(rest)) == expected(left, 2) != expected(ROWS, 2)
 
 
+def test_texts_are_cleaned_where_they_are_read(spark, monkeypatch):
+    """No text is shuffled, and lines that a filter takes for common by mistake stay."""
+    docs = spark.createDataFrame(ROWS, "doc_id long, text string")
+    store = LineStore.empty(spark, 3).add(docs)
+    cuckoo = CuckooFilter(cells=bytes(store.filters.first().cells))
+    rare = np.array([r.key for r in store.counts.where("n_docs < 3").collect()], np.int64)
+    assert len(rare) and cuckoo.insert(rare)
+    store = replace(store, filters=spark.createDataFrame([(0, cuckoo.cells.tobytes())], "shard long, cells binary"))
+    cleaned = store.clean(docs)
+    assert "Exchange" not in cleaned._jdf.queryExecution().executedPlan().toString()
+    assert digests(cleaned) == expected(ROWS, 3)
+    monkeypatch.setattr(line_store, "SENT_MISTAKES", 0)
+    assert digests(store.clean(docs)) == expected(ROWS, 3)
+
+
 def test_filter_keeps_inserted_and_forgets_deleted_keys():
     keys = np.unique(np.random.default_rng(1).integers(-(1 << 62), 1 << 62, 200_000))
     cuckoo = CuckooFilter()
